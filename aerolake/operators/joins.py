@@ -1,16 +1,17 @@
 """Join building blocks that hold up under hot keys and NULL keys.
 
 Spark's adaptive execution splits a skewed partition only for inner joins, for the
-preserved side of a left or right outer join and for semi and anti joins; it cannot
-split either side of a FULL OUTER join, and NULL keys all hash into one partition.
-``full_outer_join`` therefore rewrites the full join as
+preserved side of a left or right outer join and for the left side of semi and anti
+joins; it cannot split either side of a FULL OUTER join.  ``full_outer_join``
+therefore rewrites the full join as
 
     matched pairs (inner)  +  left rows without a match (anti)  +  right rows without a match (anti)
 
-with rows whose key holds a NULL routed around the joins altogether.  The anti joins
-compare against the *distinct* keys of the other side, so a key held by a third of
-all rows arrives at the anti join as a single row.  The shuffles of the two inputs
-are shared between the inner and the anti joins (reused exchanges).
+The anti joins compare against the *distinct* keys of the other side, so a key held
+by a third of all rows arrives there as a single row, while the preserved side of
+every part is splittable.  Rows whose key holds a NULL never match: the inner part
+drops them and the anti parts keep them, as a full outer join does.  Each input is
+scanned and shuffled once for its inner and anti parts (the exchanges are reused).
 """
 
 from __future__ import annotations
@@ -32,10 +33,6 @@ def broadcast_if_bounded(df: DataFrame, max_rows: int) -> DataFrame:
     return F.broadcast(df) if n <= max_rows else df
 
 
-def _any_null(cols: Sequence[str]) -> Column:
-    return reduce(lambda a, b: a | b, [F.col(c).isNull() for c in cols])
-
-
 def full_outer_join(
     left: DataFrame,
     right: DataFrame,
@@ -51,41 +48,27 @@ def full_outer_join(
     the DataFrame to project (with both sides' columns for the matched part).
     Key columns on the two sides must have distinct names.
     """
-    cond = reduce(lambda a, b: a & b, [left[l] == right[r] for l, r in zip(left_keys, right_keys)])
-    left_ok = left.filter(~_any_null(left_keys))
-    right_ok = right.filter(~_any_null(right_keys))
-    matched = select_matched(left_ok.join(right_ok, cond, "inner"))
-
-    right_distinct = right_ok.select(*right_keys).distinct()
-    left_distinct = left_ok.select(*left_keys).distinct()
-    lcond = reduce(lambda a, b: a & b, [left_ok[l] == right_distinct[r] for l, r in zip(left_keys, right_keys)])
-    rcond = reduce(lambda a, b: a & b, [right_ok[r] == left_distinct[l] for l, r in zip(left_keys, right_keys)])
-    left_alone = left_ok.join(right_distinct, lcond, "left_anti")
-    right_alone = right_ok.join(left_distinct, rcond, "left_anti")
-
-    left_null = left.filter(_any_null(left_keys))
-    right_null = right.filter(_any_null(right_keys))
-    return (
-        matched.unionByName(select_left(left_alone))
-        .unionByName(select_left(left_null))
-        .unionByName(select_right(right_alone))
-        .unionByName(select_right(right_null))
-    )
-
-
-def left_join_nonnull(
-    left: DataFrame,
-    right: DataFrame,
-    key: str,
-    right_key: str,
-    right_cols: Sequence[str],
-) -> DataFrame:
-    """Left outer equi-join on one key where rows with a NULL key skip the join and
-    get NULL right columns directly (they could never match, and would otherwise all
-    land in one task)."""
-    r = right.filter(F.col(right_key).isNotNull()).select(F.col(right_key).alias("__rk"), *right_cols)
-    ok = left.filter(F.col(key).isNotNull()).join(r, F.col(key) == F.col("__rk"), "left").drop("__rk")
-    lone = left.filter(F.col(key).isNull())
-    types = dict((f.name, f.dataType) for f in right.schema.fields)
-    lone = lone.select("*", *[F.lit(None).cast(types[c]).alias(c) for c in right_cols])
-    return ok.unionByName(lone)
+    pairs = list(zip(left_keys, right_keys))
+    cond = reduce(lambda a, b: a & b, [left[lk] == right[rk] for lk, rk in pairs])
+    matched = select_matched(left.join(right, cond, "inner"))
+
+    right_distinct = right.select(*right_keys).distinct()
+    left_distinct = left.select(*left_keys).distinct()
+    lcond = reduce(lambda a, b: a & b, [left[lk] == right_distinct[rk] for lk, rk in pairs])
+    rcond = reduce(lambda a, b: a & b, [right[rk] == left_distinct[lk] for lk, rk in pairs])
+    left_alone = left.join(right_distinct, lcond, "left_anti")
+    right_alone = right.join(left_distinct, rcond, "left_anti")
+    return matched.unionByName(select_left(left_alone)).unionByName(select_right(right_alone))
+
+
+def spread_thin_input(df: DataFrame) -> DataFrame:
+    """Spread an input that arrives in fewer splits than the cluster has cores.
+
+    A large input already comes in many splits and is returned unchanged; a small
+    one held in a single file or row group would otherwise be parsed by one task.
+    """
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)

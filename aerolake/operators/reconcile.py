@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerolake.functions.instants import parse_instant
-from aerolake.operators.joins import full_outer_join, left_join_nonnull
+from aerolake.operators.joins import full_outer_join
 
 OUTPUT = ("passenger_id", "name", "flight_id", "origin", "destination", "ticket_price", "created_at")
 
@@ -114,9 +114,8 @@ def reconcile(checkins: DataFrame, tickets: DataFrame, on: Sequence[str] = ("pas
 
 def attach_weather(reconciled: DataFrame, weather: DataFrame) -> DataFrame:
     """Silver rows: every reconciled row with every weather record of its flight."""
-    joined = left_join_nonnull(
-        reconciled, weather, "flight_id", "flight_id", ["weather_conditions", "updated_at"]
-    )
+    w = weather.select(F.col("flight_id").alias("_w_flight"), "weather_conditions", "updated_at")
+    joined = reconciled.join(w, F.col("flight_id") == F.col("_w_flight"), "left")
     return joined.select(
         "flight_id",
         "passenger_id",
@@ -132,8 +131,8 @@ def attach_weather(reconciled: DataFrame, weather: DataFrame) -> DataFrame:
 
 def flight_conflicts(checkins: DataFrame, tickets: DataFrame) -> DataFrame:
     """Matched pairs whose check-in flight overrides a different, non-NULL ticket flight."""
-    c = conform_checkins(checkins).filter(F.col("c_passenger_id").isNotNull())
-    t = conform_tickets(tickets).filter(F.col("t_passenger_id").isNotNull())
+    c = conform_checkins(checkins)
+    t = conform_tickets(tickets)
     pairs = c.join(t, F.col("c_passenger_id") == F.col("t_passenger_id"), "inner")
     return pairs.filter(
         F.col("c_flight_id").isNotNull()

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aerolake import specs
-from aerolake.operators.watermarks import watermark_micros
+from aerolake.operators.watermarks import latest_watermarks, watermark_micros
 from aerolake.sinks.layers import BATCH_COLUMN
 from aerolake.sinks.paths import fresh_dir, path_exists
 
@@ -100,7 +100,15 @@ def current_mark(spark: SparkSession, lake: Lake, source: str) -> int:
     return watermark_micros(read_control(spark, lake), source)
 
 
-def read_bronze(spark: SparkSession, lake: Lake, source: str) -> DataFrame:
+def current_marks(spark: SparkSession, lake: Lake) -> dict[str, int]:
+    """Marks of every known source from one read of the control log."""
+    rows = latest_watermarks(read_control(spark, lake)).select(
+        "fuente", F.unix_micros("watermark").alias("m")
+    ).collect()
+    return {r["fuente"]: int(r["m"]) for r in rows}
+
+
+def read_bronze(spark: SparkSession, lake: Lake, source: str, marks: dict[str, int] | None = None) -> DataFrame:
     """All committed batches of a source's bronze layer, in full.
 
     A source that never delivered a row has no folder; it reads as an empty table
@@ -110,7 +118,7 @@ def read_bronze(spark: SparkSession, lake: Lake, source: str) -> DataFrame:
     path = lake.bronze(source)
     if not path_exists(spark, path):
         return _empty(spark, schema)
-    mark = current_mark(spark, lake, source)
+    mark = marks[source] if marks is not None else current_mark(spark, lake, source)
     full = T.StructType(schema.fields + [T.StructField(BATCH_COLUMN, T.LongType(), True)])
     df = spark.read.schema(full).parquet(path)
     return df.filter(F.col(BATCH_COLUMN) < F.lit(mark)).select(*schema.fieldNames())

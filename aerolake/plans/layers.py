@@ -22,17 +22,23 @@ from aerolake import specs
 from aerolake.functions.instants import utc_date
 from aerolake.operators.reconcile import attach_weather, conform_weather, reconcile
 from aerolake.operators.stats import flight_stats
-from aerolake.plans.lake import Lake, read_bronze, read_gold, read_silver
+from aerolake.plans.lake import Lake, current_marks, read_bronze, read_gold, read_silver
 from aerolake.sinks.layers import create_table, insert_into, overwrite_layer, publish
 
 
-def reconciled_from_bronze(spark: SparkSession, lake: Lake, on: Sequence[str] = ("passenger_id",)) -> DataFrame:
-    return reconcile(read_bronze(spark, lake, specs.SOURCE_CSV), read_bronze(spark, lake, specs.SOURCE_SQL), on)
+def reconciled_from_bronze(
+    spark: SparkSession, lake: Lake, on: Sequence[str] = ("passenger_id",), marks: dict[str, int] | None = None
+) -> DataFrame:
+    marks = marks if marks is not None else current_marks(spark, lake)
+    return reconcile(
+        read_bronze(spark, lake, specs.SOURCE_CSV, marks), read_bronze(spark, lake, specs.SOURCE_SQL, marks), on
+    )
 
 
 def silver_plan(spark: SparkSession, lake: Lake) -> DataFrame:
-    weather = conform_weather(read_bronze(spark, lake, specs.SOURCE_API))
-    return attach_weather(reconciled_from_bronze(spark, lake), weather)
+    marks = current_marks(spark, lake)
+    weather = conform_weather(read_bronze(spark, lake, specs.SOURCE_API, marks))
+    return attach_weather(reconciled_from_bronze(spark, lake, marks=marks), weather)
 
 
 def build_silver(spark: SparkSession, lake: Lake) -> DataFrame:

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerolake.functions.instants import parse_instant, utc_date
-from aerolake.operators.joins import left_join_nonnull
 
 
 def checkin_rejects(scan: DataFrame, mark_micros: int) -> DataFrame:
@@ -37,10 +36,8 @@ def future_dated(rows: DataFrame, run_time: dt.datetime) -> DataFrame:
 def unmatched_weather(records: DataFrame, reconciled: DataFrame) -> DataFrame:
     """Weather records whose flight no reconciled row holds (or with no flight)."""
     flights = reconciled.filter(F.col("flight_id").isNotNull()).select("flight_id").distinct()
-    keyed = records.filter(F.col("flight_id").isNotNull()).join(flights, "flight_id", "left_anti")
-    lone = records.filter(F.col("flight_id").isNull())
     cols = ["response_id", "record_no", "flight_id", "weather_conditions", "updated_at"]
-    return keyed.select(*cols).unionByName(lone.select(*cols))
+    return records.join(flights, "flight_id", "left_anti").select(*cols)
 
 
 def fare_overcount(gold: DataFrame, reconciled: DataFrame) -> DataFrame:
@@ -55,8 +52,7 @@ def fare_overcount(gold: DataFrame, reconciled: DataFrame) -> DataFrame:
         .groupBy("fecha")
         .agg(F.count(F.lit(1)).alias("reconciled_rows"), F.sum(price).cast("double").alias("reconciled_fare_sum"))
     )
-    joined = left_join_nonnull(g, r, "fecha", "fecha", ["reconciled_rows", "reconciled_fare_sum"])
-    return joined.select(
+    return g.join(r, "fecha", "left").select(
         "fecha",
         "gold_rows",
         F.coalesce(F.col("reconciled_rows"), F.lit(0)).cast("long").alias("reconciled_rows"),

@@ -10,19 +10,20 @@ rest of the library sees stable types.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aerolake import specs
+from aerolake.operators.joins import spread_thin_input
 
 
 def read_table(spark: SparkSession, folder: str, name: str, schema: T.StructType) -> DataFrame:
-    df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    """Read one feed with its declared schema (no inference pass over the files)."""
+    return spark.read.schema(schema).parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
 def checkin_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "checkin_lines", specs.CHECKIN_LINES)
+    """Lines are parsed with CPU-heavy expressions, so a thin input is spread first."""
+    return spread_thin_input(read_table(spark, folder, "checkin_lines", specs.CHECKIN_LINES))
 
 
 def checkin_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -34,7 +35,8 @@ def tickets(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def weather_pages(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "weather_pages", specs.WEATHER_PAGES)
+    """Bodies are parsed as JSON, so a thin input is spread first."""
+    return spread_thin_input(read_table(spark, folder, "weather_pages", specs.WEATHER_PAGES))
 
 
 def ingest_control(spark: SparkSession, folder: str) -> DataFrame:
