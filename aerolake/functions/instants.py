@@ -34,7 +34,9 @@ def parse_instant(text: Column | str) -> Column:
     canonical = F.concat(
         date,
         F.lit(" "),
-        F.when(clock == "", F.lit("00:00")).otherwise(clock),
+        F.when(clock == "", F.lit("00:00:00"))
+        .when(F.length(clock) == 5, F.concat(clock, F.lit(":00")))
+        .otherwise(clock),
         F.when(zone == "", F.lit("Z")).otherwise(zone),
     )
     return F.when(t.rlike(INSTANT_PATTERN), canonical.try_cast("timestamp"))

@@ -21,7 +21,8 @@ def _instant(x: str) -> str:
     return (
         f"(CASE WHEN regexp_full_match({t}, '{_TIME_PATTERN}') THEN timezone('UTC', TRY_CAST("
         f"regexp_extract({t}, '^(\\d{{4}}-\\d{{2}}-\\d{{2}})', 1) || ' ' || "
-        f"coalesce(nullif(regexp_extract({t}, '^\\d{{4}}-\\d{{2}}-\\d{{2}}[ T](\\d{{2}}:\\d{{2}}(?::\\d{{2}}(?:\\.\\d+)?)?)', 1), ''), '00:00') || "
+        f"coalesce(nullif(regexp_extract({t}, '^\\d{{4}}-\\d{{2}}-\\d{{2}}[ T](\\d{{2}}:\\d{{2}})', 1), ''), '00:00') || "
+        f"coalesce(nullif(regexp_extract({t}, '^\\d{{4}}-\\d{{2}}-\\d{{2}}[ T]\\d{{2}}:\\d{{2}}(:\\d{{2}}(?:\\.\\d+)?)', 1), ''), ':00') || "
         f"coalesce(nullif(regexp_extract({t}, '(Z|[+-]\\d{{2}}:\\d{{2}})$', 1), ''), '+00:00') AS TIMESTAMPTZ)) END)"
     )
 
