@@ -10,8 +10,9 @@ therefore rewrites the full join as
 The anti joins compare against the *distinct* keys of the other side, so a key held
 by a third of all rows arrives there as a single row, while the preserved side of
 every part is splittable.  Rows whose key holds a NULL never match: the inner part
-drops them and the anti parts keep them, as a full outer join does.  Each input is
-scanned and shuffled once for its inner and anti parts (the exchanges are reused).
+is never joined: those rows are split off at the inputs and kept as they are, as a
+full outer join keeps them.  Each input is scanned and shuffled once for its inner
+and anti parts (the exchanges are reused).
 """
 
 from __future__ import annotations
@@ -49,16 +50,32 @@ def full_outer_join(
     Key columns on the two sides must have distinct names.
     """
     pairs = list(zip(left_keys, right_keys))
-    cond = reduce(lambda a, b: a & b, [left[lk] == right[rk] for lk, rk in pairs])
-    matched = select_matched(left.join(right, cond, "inner"))
-
-    right_distinct = right.select(*right_keys).distinct()
-    left_distinct = left.select(*left_keys).distinct()
-    lcond = reduce(lambda a, b: a & b, [left[lk] == right_distinct[rk] for lk, rk in pairs])
-    rcond = reduce(lambda a, b: a & b, [right[rk] == left_distinct[lk] for lk, rk in pairs])
-    left_alone = left.join(right_distinct, lcond, "left_anti")
-    right_alone = right.join(left_distinct, rcond, "left_anti")
-    return matched.unionByName(select_left(left_alone)).unionByName(select_right(right_alone))
+    left_ok = left.filter(_all_present(left_keys))
+    right_ok = right.filter(_all_present(right_keys))
+    cond = reduce(lambda a, b: a & b, [left_ok[lk] == right_ok[rk] for lk, rk in pairs])
+    matched = select_matched(left_ok.join(right_ok, cond, "inner"))
+
+    right_distinct = right_ok.select(*right_keys).distinct()
+    left_distinct = left_ok.select(*left_keys).distinct()
+    lcond = reduce(lambda a, b: a & b, [left_ok[lk] == right_distinct[rk] for lk, rk in pairs])
+    rcond = reduce(lambda a, b: a & b, [right_ok[rk] == left_distinct[lk] for lk, rk in pairs])
+    left_alone = left_ok.join(right_distinct, lcond, "left_anti")
+    right_alone = right_ok.join(left_distinct, rcond, "left_anti")
+
+    # Rows with a NULL key bypass the joins (filtered at the scan, so the inputs of
+    # the inner and anti parts stay identical and their shuffles are shared).
+    left_null = left.filter(~_all_present(left_keys))
+    right_null = right.filter(~_all_present(right_keys))
+    return (
+        matched.unionByName(select_left(left_alone))
+        .unionByName(select_left(left_null))
+        .unionByName(select_right(right_alone))
+        .unionByName(select_right(right_null))
+    )
+
+
+def _all_present(cols: Sequence[str]):
+    return reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols])
 
 
 def spread_thin_input(df: DataFrame) -> DataFrame:

@@ -131,12 +131,20 @@ def ingest_weather(
     """Incremental weather load.
 
     ``pages`` is a DataFrame of API responses, or a function that fetches them given
-    the mark (sent to the API as ``updated_after``).  Records are re-filtered by the
+    the mark (sent to the API as ``updated_after``); fetched responses are first
+    captured in the lake's landing area, so parsing and retries see one answer.  Records are re-filtered by the
     mark after parsing, since the server's filter is not trusted.  If any requested
     page has no accepted response the load fails before writing anything.
     """
     low = current_mark(spark, lake, specs.SOURCE_API)
-    responses = pages(low) if callable(pages) else pages
+    if callable(pages):
+        # A live API answers differently every time it is asked: capture the
+        # responses of this run once, then parse what was captured.
+        landed = lake.landing("weather_pages", low)
+        pages(low).write.mode("overwrite").parquet(landed)
+        responses = spark.read.schema(specs.WEATHER_PAGES).parquet(landed)
+    else:
+        responses = pages
     scope = responses
     if fetched_until is not None:
         scope = responses.filter(F.col("fetched_at") <= F.lit(fetched_until))

@@ -6,6 +6,7 @@ Layout under a root folder::
     bronze/checkins/batch=<low>/      one folder per committed batch of a source,
     bronze/tickets/batch=<low>/       named after the mark the batch started from
     bronze/weather/batch=<low>/
+    landing/weather_pages/batch=<low>/ API responses captured by a live load
     quarantine/checkin_headers/       files refused for their header
     quarantine/weather_pages/         API responses that carried no records
     silver/passengers/                snapshot, replaced by every silver run
@@ -56,6 +57,9 @@ class Lake:
     def bronze(self, source: str) -> str:
         return f"{self.root}/bronze/{LAYER_OF_SOURCE[source]}"
 
+    def landing(self, name: str, batch_id: int) -> str:
+        return f"{self.root}/landing/{name}/batch={batch_id}"
+
     def quarantine(self, name: str) -> str:
         return f"{self.root}/quarantine/{name}"
 
