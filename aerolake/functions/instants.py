@@ -16,30 +16,32 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# group 1: date, group 2: optional time (HH:MM[:SS[.fraction]]), group 5: optional zone
-INSTANT_PATTERN = (
-    r"^(\d{4}-\d{2}-\d{2})"
-    r"(?:[ T](\d{2}:\d{2}(:\d{2}(\.\d+)?)?))?"
-    r"(Z|[+-]\d{2}:\d{2})?\z"
+_DATE = r"\d{4}-\d{2}-\d{2}"
+_ZONE = r"(?:Z|[+-]\d{2}:\d{2})"
+# The whole accepted grammar: date, optional clock (HH:MM[:SS[.fraction]]), optional zone.
+INSTANT_PATTERN = rf"{_DATE}(?:[ T]\d{{2}}:\d{{2}}(?::\d{{2}}(?:\.\d+)?)?)?{_ZONE}?"
+
+# Rewrites applied in order; each one reads the previous result once, so the input
+# expression (often itself a parse of a CSV line) appears once in the plan.
+_REWRITES = (
+    # text outside the grammar becomes unreadable
+    (rf"(?s)^(?!{INSTANT_PATTERN}\z).*", "unreadable"),
+    # a bare date is midnight
+    (rf"^({_DATE})({_ZONE})?\z", "$1 00:00:00$2"),
+    # HH:MM gets its seconds
+    (rf"^({_DATE})[ T](\d{{2}}:\d{{2}})({_ZONE})?\z", "$1 $2:00$3"),
+    # no zone means UTC
+    (rf"^({_DATE}[ T]\d{{2}}:\d{{2}}:\d{{2}}(?:\.\d+)?)\z", "$1Z"),
 )
 
 
 def parse_instant(text: Column | str) -> Column:
     """Parse ``text`` under the time rule into a ``TIMESTAMP`` (UTC instant) or null."""
     c = F.col(text) if isinstance(text, str) else text
-    t = F.trim(c)
-    date = F.regexp_extract(t, INSTANT_PATTERN, 1)
-    clock = F.regexp_extract(t, INSTANT_PATTERN, 2)
-    zone = F.regexp_extract(t, INSTANT_PATTERN, 5)
-    canonical = F.concat(
-        date,
-        F.lit(" "),
-        F.when(clock == "", F.lit("00:00:00"))
-        .when(F.length(clock) == 5, F.concat(clock, F.lit(":00")))
-        .otherwise(clock),
-        F.when(zone == "", F.lit("Z")).otherwise(zone),
-    )
-    return F.when(t.rlike(INSTANT_PATTERN), canonical.try_cast("timestamp"))
+    s = F.trim(c)
+    for pattern, replacement in _REWRITES:
+        s = F.regexp_replace(s, pattern, replacement)
+    return s.try_cast("timestamp")
 
 
 _MICROS_PER_DAY = 86_400_000_000

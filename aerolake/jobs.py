@@ -27,7 +27,6 @@ from aerolake.plans.bronze import (
     ingest_checkins,
     ingest_tickets,
     ingest_weather,
-    weather_rows,
 )
 from aerolake.plans.lake import Lake, read_bronze, read_control, seed_control
 from aerolake.plans.layers import (
@@ -83,16 +82,19 @@ def _first_loads(spark: SparkSession, folder: str, name: str, tickets: bool = Tr
     return lake
 
 
-def _first_load_checkins_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return newer_than(checkin_rows(feeds.checkin_lines(spark, folder)), "created_at", specs.EPOCH_MICROS)
-
-
-def _first_load_ticket_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return newer_than(feeds.tickets(spark, folder), "fecha_actualizacion", specs.EPOCH_MICROS)
+def _first_load_lake(spark: SparkSession, folder: str, name: str) -> Lake:
+    """A fresh lake holding the first loads of check-ins and tickets."""
+    f = _feeds(spark, folder)
+    lake = Lake.fresh(spark, name)
+    ingest_checkins(spark, f.checkin_lines, lake)
+    ingest_tickets(spark, f.tickets, lake)
+    return lake
 
 
 def _reconciled(spark: SparkSession, folder: str, on=("passenger_id",)) -> DataFrame:
-    return reconcile(_first_load_checkins_rows(spark, folder), _first_load_ticket_rows(spark, folder), on)
+    """Reconciled rows of the first-load bronze layers (parsed once, read from Parquet)."""
+    lake = _first_load_lake(spark, folder, "reconcile")
+    return reconciled_from_bronze(spark, lake, on)
 
 
 def _rows_with_arrival(spark: SparkSession, folder: str) -> DataFrame:
@@ -317,13 +319,14 @@ def future_dated_checkins(spark: SparkSession, folder: str) -> DataFrame:
 
 def fare_flight_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """Matched pairs where the check-in flight overrides a different ticket flight."""
-    return flight_conflicts(_first_load_checkins_rows(spark, folder), _first_load_ticket_rows(spark, folder))
+    lake = _first_load_lake(spark, folder, "conflicts")
+    return flight_conflicts(read_bronze(spark, lake, specs.SOURCE_CSV), read_bronze(spark, lake, specs.SOURCE_SQL))
 
 
 def unmatched_weather_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Loaded weather records that no reconciled passenger row's flight matches."""
-    records = newer_than(weather_rows(feeds.weather_pages(spark, folder)), "_instant", specs.EPOCH_MICROS)
-    return unmatched_weather(records, _reconciled(spark, folder))
+    lake = _first_loads(spark, folder, "unmatched")
+    return unmatched_weather(read_bronze(spark, lake, specs.SOURCE_API), reconciled_from_bronze(spark, lake))
 
 
 def gold_fare_overcount(spark: SparkSession, folder: str) -> DataFrame:

@@ -76,16 +76,3 @@ def full_outer_join(
 
 def _all_present(cols: Sequence[str]):
     return reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols])
-
-
-def spread_thin_input(df: DataFrame) -> DataFrame:
-    """Spread an input that arrives in fewer splits than the cluster has cores.
-
-    A large input already comes in many splits and is returned unchanged; a small
-    one held in a single file or row group would otherwise be parsed by one task.
-    """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)

@@ -1,0 +1,26 @@
+"""Spreading small inputs over the cores before CPU-heavy parsing."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+from aerolake.sinks.paths import content_bytes
+
+
+def spread_small_input(df: DataFrame, path: str, keys: Sequence[str]) -> DataFrame:
+    """Hash-spread ``df`` over the cores when the data at ``path`` is small.
+
+    Parquet splits at row-group boundaries, so a small table held in one row group
+    is read (and then parsed) by a single task however many cores there are.  Below
+    ``cores x spark.sql.files.maxPartitionBytes`` the rows are hash-partitioned on
+    ``keys`` (deterministic, no sort needed); larger inputs already arrive in many
+    splits and are returned unchanged.
+    """
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    split = int(str(spark.conf.get("spark.sql.files.maxPartitionBytes", "134217728")).rstrip("b"))
+    if content_bytes(spark, path) >= cores * split:
+        return df
+    return df.repartition(cores, *keys)

@@ -60,9 +60,9 @@ def _finish(spark: SparkSession, lake: Lake, source: str, low: int, written: Wri
     return Batch(source, low, written.n_rows, written.max_change_micros, True)
 
 
-def checkin_rows(lines: DataFrame) -> DataFrame:
+def checkin_rows(lines: DataFrame, refused: DataFrame | None = None) -> DataFrame:
     """Scanned check-in rows with ``created_at`` parsed under the time rule."""
-    scan = scan_checkin_lines(lines)
+    scan = scan_checkin_lines(lines, refused)
     return scan.select(
         "file_name",
         "line_no",
@@ -93,8 +93,10 @@ def ingest_checkins(
     contribute no row.
     """
     low = current_mark(spark, lake, specs.SOURCE_CSV)
-    header_report(lines).write.mode("overwrite").parquet(lake.quarantine("checkin_headers"))
-    batch = newer_than(checkin_rows(lines), "created_at", low)
+    quarantine = lake.quarantine("checkin_headers")
+    header_report(lines).write.mode("overwrite").parquet(quarantine)
+    refused = spark.read.schema("file_name string, header string, n_lines long").parquet(quarantine)
+    batch = newer_than(checkin_rows(lines, refused), "created_at", low)
     written = append_batch(batch, lake.bronze(specs.SOURCE_CSV), low, "created_at")
     return _finish(spark, lake, specs.SOURCE_CSV, low, written, before_commit)
 

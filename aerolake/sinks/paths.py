@@ -21,6 +21,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def content_bytes(spark: SparkSession, path: str) -> int:
+    """Total size in bytes of the files under ``path``."""
+    fs, p = _fs_path(spark, path)
+    return int(fs.getContentSummary(p).getLength())
+
+
 def remove_own_tree(spark: SparkSession, path: str) -> None:
     """Remove a directory this run created itself (never call it on a caller's path)."""
     fs, p = _fs_path(spark, path)

@@ -59,15 +59,25 @@ def _fields(lines: DataFrame) -> DataFrame:
     )
 
 
-def scan_checkin_lines(lines: DataFrame, max_broadcast_files: int = MAX_BROADCAST_FILES) -> DataFrame:
+def scan_checkin_lines(
+    lines: DataFrame,
+    refused: DataFrame | None = None,
+    max_broadcast_files: int = MAX_BROADCAST_FILES,
+) -> DataFrame:
     """Scan rows of every accepted file from a DataFrame of lines.
 
-    The accepted-file list has one row per file; it is broadcast when its size is
-    under ``max_broadcast_files`` and shuffle-joined otherwise.  Lines are never
-    grouped per file.
+    Without ``refused``, the accepted files are found from the first lines and
+    semi-joined to the scan.  With ``refused`` (the files of a header report already
+    written, usually a handful), the scan anti-joins that list instead and needs no
+    extra pass over the lines.  Either file list is broadcast when its size is under
+    ``max_broadcast_files`` and shuffle-joined otherwise; lines are never grouped
+    per file.
     """
-    good = broadcast_if_bounded(accepted_files(lines), max_broadcast_files)
-    return _fields(lines.join(good, "file_name", "left_semi"))
+    if refused is None:
+        good = broadcast_if_bounded(accepted_files(lines), max_broadcast_files)
+        return _fields(lines.join(good, "file_name", "left_semi"))
+    bad = broadcast_if_bounded(refused.select("file_name"), max_broadcast_files)
+    return _fields(lines.join(bad, "file_name", "left_anti"))
 
 
 def split_file_text(files: DataFrame, text_col: str = "value") -> DataFrame:

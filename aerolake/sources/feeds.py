@@ -13,17 +13,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from aerolake import specs
-from aerolake.operators.joins import spread_thin_input
+from aerolake.operators.partitioning import spread_small_input
+
+
+def _path(folder: str, name: str) -> str:
+    return f"{folder.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, folder: str, name: str, schema: T.StructType) -> DataFrame:
     """Read one feed with its declared schema (no inference pass over the files)."""
-    return spark.read.schema(schema).parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    return spark.read.schema(schema).parquet(_path(folder, name))
 
 
 def checkin_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Lines are parsed with CPU-heavy expressions, so a thin input is spread first."""
-    return spread_thin_input(read_table(spark, folder, "checkin_lines", specs.CHECKIN_LINES))
+    df = read_table(spark, folder, "checkin_lines", specs.CHECKIN_LINES)
+    return spread_small_input(df, _path(folder, "checkin_lines"), ["file_name", "line_no"])
 
 
 def checkin_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -36,7 +41,8 @@ def tickets(spark: SparkSession, folder: str) -> DataFrame:
 
 def weather_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Bodies are parsed as JSON, so a thin input is spread first."""
-    return spread_thin_input(read_table(spark, folder, "weather_pages", specs.WEATHER_PAGES))
+    df = read_table(spark, folder, "weather_pages", specs.WEATHER_PAGES)
+    return spread_small_input(df, _path(folder, "weather_pages"), ["response_id"])
 
 
 def ingest_control(spark: SparkSession, folder: str) -> DataFrame:
