@@ -42,16 +42,20 @@ def full_outer_join(
     select_matched,
     select_left,
     select_right,
+    left_null_keys: Sequence[str] | None = None,
+    right_null_keys: Sequence[str] | None = None,
 ) -> DataFrame:
     """Full outer equi-join where NULL keys never match, expressed skew-safely.
 
     ``select_*`` map the joined (or lone) rows to the output columns; they receive
     the DataFrame to project (with both sides' columns for the matched part).
-    Key columns on the two sides must have distinct names.
+    Column names of the two sides must not overlap.  ``*_null_keys`` name columns
+    that are NULL exactly when a key is (for instance the raw column a key was cast
+    from), so the NULL split can be pushed into the scan.
     """
     pairs = list(zip(left_keys, right_keys))
-    left_ok = left.filter(_all_present(left_keys))
-    right_ok = right.filter(_all_present(right_keys))
+    left_ok = left.filter(_all_present(list(left_null_keys or []) + list(left_keys)))
+    right_ok = right.filter(_all_present(list(right_null_keys or []) + list(right_keys)))
     cond = reduce(lambda a, b: a & b, [left_ok[lk] == right_ok[rk] for lk, rk in pairs])
     matched = select_matched(left_ok.join(right_ok, cond, "inner"))
 
@@ -64,8 +68,8 @@ def full_outer_join(
 
     # Rows with a NULL key bypass the joins (filtered at the scan, so the inputs of
     # the inner and anti parts stay identical and their shuffles are shared).
-    left_null = left.filter(~_all_present(left_keys))
-    right_null = right.filter(~_all_present(right_keys))
+    left_null = left.filter(~_all_present(left_null_keys or left_keys))
+    right_null = right.filter(~_all_present(right_null_keys or right_keys))
     return (
         matched.unionByName(select_left(left_alone))
         .unionByName(select_left(left_null))

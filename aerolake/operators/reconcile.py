@@ -27,23 +27,27 @@ OUTPUT = ("passenger_id", "name", "flight_id", "origin", "destination", "ticket_
 
 
 def conform_checkins(bronze: DataFrame) -> DataFrame:
+    """Check-in side of the reconciliation (names kept, so the scan and shuffle of
+    the matched and unmatched parts are the same plan)."""
     return bronze.select(
-        F.col("passenger_id").cast("string").alias("c_passenger_id"),
-        F.col("name").alias("c_name"),
-        F.col("flight_id").alias("c_flight_id"),
-        F.col("origin").alias("c_origin"),
-        F.col("destination").alias("c_destination"),
-        F.col("created_at").cast("timestamp").alias("c_created_at"),
+        F.col("passenger_id").cast("string").alias("passenger_id"),
+        "name",
+        "flight_id",
+        "origin",
+        "destination",
+        F.col("created_at").cast("timestamp").alias("created_at"),
     )
 
 
 def conform_tickets(bronze: DataFrame) -> DataFrame:
+    """Ticket side: the id compared as its decimal text, the fare as a double."""
     return bronze.select(
         F.col("passenger_id").cast("string").alias("t_passenger_id"),
         F.col("name").alias("t_name"),
         F.col("flight_id").alias("t_flight_id"),
         F.col("ticket_price").cast("double").alias("t_ticket_price"),
         F.col("fecha_actualizacion").cast("timestamp").alias("t_created_at"),
+        F.col("passenger_id").alias("t_raw_passenger_id"),
     )
 
 
@@ -58,25 +62,25 @@ def conform_weather(bronze: DataFrame) -> DataFrame:
 
 def _matched(df: DataFrame) -> DataFrame:
     return df.select(
-        F.coalesce("c_passenger_id", "t_passenger_id").alias("passenger_id"),
-        F.coalesce("c_name", "t_name").alias("name"),
-        F.coalesce("c_flight_id", "t_flight_id").alias("flight_id"),
-        F.col("c_origin").alias("origin"),
-        F.col("c_destination").alias("destination"),
+        F.coalesce("passenger_id", "t_passenger_id").alias("passenger_id"),
+        F.coalesce("name", "t_name").alias("name"),
+        F.coalesce("flight_id", "t_flight_id").alias("flight_id"),
+        "origin",
+        "destination",
         F.col("t_ticket_price").alias("ticket_price"),
-        F.coalesce("c_created_at", "t_created_at").alias("created_at"),
+        F.coalesce("created_at", "t_created_at").alias("created_at"),
     )
 
 
 def _checkin_alone(df: DataFrame) -> DataFrame:
     return df.select(
-        F.col("c_passenger_id").alias("passenger_id"),
-        F.col("c_name").alias("name"),
-        F.col("c_flight_id").alias("flight_id"),
-        F.col("c_origin").alias("origin"),
-        F.col("c_destination").alias("destination"),
+        "passenger_id",
+        "name",
+        "flight_id",
+        "origin",
+        "destination",
         F.lit(None).cast("double").alias("ticket_price"),
-        F.col("c_created_at").alias("created_at"),
+        "created_at",
     )
 
 
@@ -101,14 +105,16 @@ def reconcile(checkins: DataFrame, tickets: DataFrame, on: Sequence[str] = ("pas
     """
     c = conform_checkins(checkins)
     t = conform_tickets(tickets)
+    raw = {"passenger_id": "t_raw_passenger_id"}
     return full_outer_join(
         c,
         t,
-        [f"c_{k}" for k in on],
+        list(on),
         [f"t_{k}" for k in on],
         _matched,
         _checkin_alone,
         _ticket_alone,
+        right_null_keys=[raw.get(k, f"t_{k}") for k in on],
     ).select(*OUTPUT)
 
 
@@ -133,14 +139,14 @@ def flight_conflicts(checkins: DataFrame, tickets: DataFrame) -> DataFrame:
     """Matched pairs whose check-in flight overrides a different, non-NULL ticket flight."""
     c = conform_checkins(checkins)
     t = conform_tickets(tickets)
-    pairs = c.join(t, F.col("c_passenger_id") == F.col("t_passenger_id"), "inner")
+    pairs = c.join(t, F.col("passenger_id") == F.col("t_passenger_id"), "inner")
     return pairs.filter(
-        F.col("c_flight_id").isNotNull()
+        F.col("flight_id").isNotNull()
         & F.col("t_flight_id").isNotNull()
-        & (F.col("c_flight_id") != F.col("t_flight_id"))
+        & (F.col("flight_id") != F.col("t_flight_id"))
     ).select(
-        F.col("c_passenger_id").alias("passenger_id"),
-        F.col("c_flight_id").alias("checkin_flight_id"),
+        "passenger_id",
+        F.col("flight_id").alias("checkin_flight_id"),
         F.col("t_flight_id").alias("ticket_flight_id"),
         F.col("t_ticket_price").alias("ticket_price"),
         F.col("t_created_at").alias("ticket_time"),

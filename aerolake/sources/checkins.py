@@ -29,12 +29,14 @@ MAX_BROADCAST_FILES = 250_000
 
 def header_report(lines: DataFrame) -> DataFrame:
     """One row per file whose first line is not the expected header (or that has no
-    first line): ``file_name, header, n_lines``."""
-    per_file = lines.groupBy("file_name").agg(
-        F.max(F.when(F.col("line_no") == 1, F.col("line"))).alias("header"),
-        F.count(F.lit(1)).alias("n_lines"),
-    )
-    return per_file.filter(
+    first line): ``file_name, header, n_lines``.
+
+    Lines are counted per file with a hash aggregate (combined map-side) and the
+    first lines are picked by a filter, so no line is ever sorted or grouped whole.
+    """
+    counts = lines.groupBy("file_name").agg(F.count(F.lit(1)).alias("n_lines"))
+    headers = lines.filter(F.col("line_no") == 1).select("file_name", F.col("line").alias("header"))
+    return counts.join(headers, "file_name", "left").filter(
         F.col("header").isNull() | (F.col("header") != F.lit(specs.CHECKIN_HEADER))
     ).select("file_name", "header", "n_lines")
 

@@ -14,6 +14,7 @@ from aerolake.operators.reconcile import reconcile
 from aerolake.plans.bronze import ingest_checkins, ingest_tickets, ingest_weather
 from aerolake.plans.lake import Lake, read_bronze
 from aerolake.plans.layers import build_silver, publish_gold, read_gold_day
+from aerolake.sources.checkins import header_report
 from aerolake.sources.tickets import TableTicketSource, changed_between
 from tests.lakefixtures import GOLDEN_CHECKINS, GOLDEN_TICKETS, GOLDEN_WEATHER, PAGE_URL, lines_df, pages_df, tickets_df
 
@@ -69,10 +70,18 @@ def test_reconcile_has_no_full_outer_join_and_reuses_exchanges(spark, lake):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
         spark.conf.set("spark.sql.adaptive.enabled", adaptive)
     assert "FullOuter" not in plan
-    assert "ReusedExchange" in plan
+    # both inputs are shuffled once and shared by the matched and unmatched parts
+    assert plan.count("ReusedExchange (") >= 2
     assert "LeftAnti" in plan and "Inner" in plan
 
 
+def test_header_report_never_sorts_lines(spark):
+    lines = lines_df(spark, {"g.csv": GOLDEN_CHECKINS, "bad.csv": ["a,b", "1,2"]})
+    plan = plan_of(header_report(lines))
+    assert "SortAggregate" not in plan
+    assert [r["file_name"] for r in header_report(lines).collect()] == ["bad.csv"]
+
+
 def test_silver_scan_reads_only_needed_columns(spark, lake):
     df = read_bronze(spark, lake, specs.SOURCE_SQL).select("passenger_id")
     plan = plan_of(df)
