@@ -16,7 +16,13 @@ from pyspark.sql import functions as F
 
 from aerolake import specs
 from aerolake.operators.joins import broadcast_if_bounded
-from aerolake.operators.reconcile import flight_conflicts, reconcile
+from aerolake.operators.reconcile import (
+    conform_checkins,
+    conform_tickets,
+    conform_weather,
+    flight_conflicts,
+    reconcile,
+)
 from aerolake.operators.replay import replay_loaded, replay_lost
 from aerolake.operators.watermarks import latest_watermarks as marks_of_sources
 from aerolake.operators.watermarks import newer_than, watermark_micros
@@ -72,22 +78,17 @@ def _seeded_lake(spark: SparkSession, folder: str, name: str) -> Lake:
 
 
 def _first_loads(spark: SparkSession, folder: str, name: str, tickets: bool = True) -> Lake:
-    """A fresh lake with the first (full) load of each feed."""
-    f = _feeds(spark, folder)
+    """A fresh lake with the first (full) load of each feed, loaded in parallel."""
     lake = Lake.fresh(spark, name)
-    ingest_checkins(spark, f.checkin_lines, lake)
-    if tickets:
-        ingest_tickets(spark, f.tickets, lake)
-    ingest_weather(spark, f.weather_pages, lake)
+    sources = specs.SOURCES if tickets else (specs.SOURCE_CSV, specs.SOURCE_API)
+    daily.load_all(spark, _feeds(spark, folder), lake, sources=sources)
     return lake
 
 
 def _first_load_lake(spark: SparkSession, folder: str, name: str) -> Lake:
     """A fresh lake holding the first loads of check-ins and tickets."""
-    f = _feeds(spark, folder)
     lake = Lake.fresh(spark, name)
-    ingest_checkins(spark, f.checkin_lines, lake)
-    ingest_tickets(spark, f.tickets, lake)
+    daily.load_all(spark, _feeds(spark, folder), lake, sources=(specs.SOURCE_CSV, specs.SOURCE_SQL))
     return lake
 
 
@@ -346,3 +347,39 @@ def lost_late_checkins(spark: SparkSession, folder: str) -> DataFrame:
     """Late check-ins the daily strict-mark replay never loads."""
     lost = replay_lost(_rows_with_arrival(spark, folder), REPLAY_FIRST_RUN)
     return lost.select("file_name", "line_no", "created_at", "arrived_at", "mark_at_arrival")
+
+
+# --- single steps ------------------------------------------------------------
+
+
+def parsed_checkins(spark: SparkSession, folder: str) -> DataFrame:
+    """Every scanned check-in row with created_at read under the time rule (NULL when
+    unreadable), before any mark filter."""
+    return checkin_rows(feeds.checkin_lines(spark, folder))
+
+
+def conformed_checkins(spark: SparkSession, folder: str) -> DataFrame:
+    """The check-in side of the reconciliation, from first-load bronze."""
+    lake = _first_load_lake(spark, folder, "conform-checkins")
+    return conform_checkins(read_bronze(spark, lake, specs.SOURCE_CSV))
+
+
+def conformed_tickets(spark: SparkSession, folder: str) -> DataFrame:
+    """The ticket side of the reconciliation, from first-load bronze: id as text,
+    name and flight kept apart, fare as a double, change time as created_at."""
+    lake = _first_load_lake(spark, folder, "conform-tickets")
+    t = conform_tickets(read_bronze(spark, lake, specs.SOURCE_SQL))
+    return t.select(
+        F.col("t_passenger_id").alias("passenger_id"),
+        F.col("t_name").alias("sql_name"),
+        F.col("t_flight_id").alias("sql_flight_id"),
+        F.col("t_ticket_price").alias("ticket_price"),
+        F.col("t_created_at").alias("created_at"),
+    )
+
+
+def conformed_weather(spark: SparkSession, folder: str) -> DataFrame:
+    """Weather records as silver attaches them: flight, conditions, parsed instant."""
+    lake = Lake.fresh(spark, "conform-weather")
+    ingest_weather(spark, feeds.weather_pages(spark, folder), lake)
+    return conform_weather(read_bronze(spark, lake, specs.SOURCE_API))

@@ -40,8 +40,14 @@ class DailyRun:
     gold: DataFrame
 
 
-def load_all(spark: SparkSession, feeds: Feeds, lake: Lake, as_of: dt.datetime | None = None) -> dict[str, Batch]:
-    """Run the three incremental loads in parallel; raise the first failure."""
+def load_all(
+    spark: SparkSession,
+    feeds: Feeds,
+    lake: Lake,
+    as_of: dt.datetime | None = None,
+    sources: tuple[str, ...] = specs.SOURCES,
+) -> dict[str, Batch]:
+    """Run the incremental loads of ``sources`` in parallel; raise the first failure."""
     lines = feeds.checkin_lines
     tickets = feeds.tickets
     if as_of is not None:
@@ -55,6 +61,7 @@ def load_all(spark: SparkSession, feeds: Feeds, lake: Lake, as_of: dt.datetime |
         specs.SOURCE_SQL: lambda: ingest_tickets(spark, tickets, lake),
         specs.SOURCE_API: lambda: ingest_weather(spark, feeds.weather_pages, lake, fetched_until=as_of),
     }
+    jobs = {src: fn for src, fn in jobs.items() if src in sources}
     with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
         futures = {src: pool.submit(fn) for src, fn in jobs.items()}
     errors = [f.exception() for f in futures.values() if f.exception() is not None]

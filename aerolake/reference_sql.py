@@ -348,3 +348,17 @@ all_api AS (SELECT * FROM run1_api UNION ALL SELECT * FROM run2_api),
 {_gold_cte('gold', 'silver')}
 SELECT * FROM gold
 """
+
+PARSED_CHECKINS = f"WITH {CTE_SCAN}\nSELECT * EXCLUDE (created_text) FROM timed"
+
+CONFORMED_CHECKINS = (
+    f"WITH {CTE_SCAN}\nSELECT passenger_id, name, flight_id, origin, destination, created_at FROM first_checkins"
+)
+
+CONFORMED_TICKETS = f"""WITH {CTE_TICKETS}
+SELECT CAST(passenger_id AS VARCHAR) AS passenger_id, name AS sql_name, flight_id AS sql_flight_id,
+       CAST(ticket_price AS DOUBLE) AS ticket_price, fecha_actualizacion AS created_at
+FROM first_tickets
+"""
+
+CONFORMED_WEATHER = f"WITH {CTE_WEATHER}\nSELECT flight_id, weather_conditions, instant AS updated_at FROM first_weather"

@@ -42,6 +42,10 @@ CASES = {
     "retry_after_failed_commit": (jobs.retry_after_failed_commit, ref.INGEST_CHECKINS_AFTER_MARK),
     "replay_daily_ingest": (jobs.replay_daily_ingest, ref.REPLAY_DAILY_INGEST),
     "lost_late_checkins": (jobs.lost_late_checkins, ref.LOST_LATE_CHECKINS),
+    "parsed_checkins": (jobs.parsed_checkins, ref.PARSED_CHECKINS),
+    "conformed_checkins": (jobs.conformed_checkins, ref.CONFORMED_CHECKINS),
+    "conformed_tickets": (jobs.conformed_tickets, ref.CONFORMED_TICKETS),
+    "conformed_weather": (jobs.conformed_weather, ref.CONFORMED_WEATHER),
 }
 
 
