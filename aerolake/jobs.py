@@ -23,7 +23,7 @@ from aerolake.operators.reconcile import (
     flight_conflicts,
     reconcile,
 )
-from aerolake.operators.replay import replay_loaded, replay_lost
+from aerolake.operators.replay import replay_lost
 from aerolake.operators.watermarks import latest_watermarks as marks_of_sources
 from aerolake.operators.watermarks import newer_than, watermark_micros
 from aerolake.plans import daily
@@ -44,6 +44,7 @@ from aerolake.plans.layers import (
     read_gold_day,
     reconciled_from_bronze,
 )
+from aerolake.plans.replay import replay_checkin_loads
 from aerolake.plans.reports import checkin_rejects as rejects_report
 from aerolake.plans.reports import fare_overcount, future_dated, unmatched_weather
 from aerolake.sources import feeds
@@ -338,9 +339,10 @@ def gold_fare_overcount(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def replay_daily_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows each daily strict-mark run would load, replayed over the whole span."""
-    loaded = replay_loaded(_rows_with_arrival(spark, folder), REPLAY_FIRST_RUN)
-    return loaded.select("run_date", "file_name", "line_no", "passenger_id", "created_at")
+    """The daily strict-mark check-in load replayed over the whole span into a fresh
+    lake: the rows each run loads, with the date of the run."""
+    lake = Lake.fresh(spark, "replay")
+    return replay_checkin_loads(spark, _rows_with_arrival(spark, folder), lake, REPLAY_FIRST_RUN)
 
 
 def lost_late_checkins(spark: SparkSession, folder: str) -> DataFrame:

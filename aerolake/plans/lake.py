@@ -112,7 +112,13 @@ def current_marks(spark: SparkSession, lake: Lake) -> dict[str, int]:
     return {r["fuente"]: int(r["m"]) for r in rows}
 
 
-def read_bronze(spark: SparkSession, lake: Lake, source: str, marks: dict[str, int] | None = None) -> DataFrame:
+def read_bronze(
+    spark: SparkSession,
+    lake: Lake,
+    source: str,
+    marks: dict[str, int] | None = None,
+    keep_batch: bool = False,
+) -> DataFrame:
     """All committed batches of a source's bronze layer, in full.
 
     A source that never delivered a row has no folder; it reads as an empty table
@@ -120,12 +126,21 @@ def read_bronze(spark: SparkSession, lake: Lake, source: str, marks: dict[str, i
     """
     schema = SCHEMA_OF_SOURCE[source]
     path = lake.bronze(source)
+    full = T.StructType(schema.fields + [T.StructField(BATCH_COLUMN, T.LongType(), True)])
+    keep = schema.fieldNames() + ([BATCH_COLUMN] if keep_batch else [])
     if not path_exists(spark, path):
-        return _empty(spark, schema)
+        return _empty(spark, full).select(*keep)
     mark = marks[source] if marks is not None else current_mark(spark, lake, source)
-    full = T.StructType(schema.fields + [T.StructField(BATCH_COLUMN, T.LongType(), True)])
     df = spark.read.schema(full).parquet(path)
-    return df.filter(F.col(BATCH_COLUMN) < F.lit(mark)).select(*schema.fieldNames())
+    return df.filter(F.col(BATCH_COLUMN) < F.lit(mark)).select(*keep)
+
+
+def commit_watermarks(spark: SparkSession, lake: Lake, source: str, marks_micros: list[int]) -> None:
+    """Append several commits of one source at once (one row per committed run)."""
+    rows = spark.createDataFrame([(int(m),) for m in marks_micros], "m long").select(
+        F.timestamp_micros("m").alias("ultima_fecha")
+    )
+    rows.coalesce(1).write.mode("append").parquet(f"{lake.control}/fuente={source}")
 
 
 def read_silver(spark: SparkSession, lake: Lake) -> DataFrame:

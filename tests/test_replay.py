@@ -70,3 +70,25 @@ def test_lost_rows_are_the_valid_rows_never_loaded(spark):
     assert all(r["mark_at_arrival"] >= r["created_at"] for r in lost)
     assert {(r["file_name"], r["line_no"]) for r in lost} == {("b.csv", 2), ("g.csv", 2)}
     assert scan_checkin_lines(lines).filter(F.col("file_name") == "h.csv").count() == 0
+
+
+def test_replayed_lake_equals_day_by_day_lake(spark):
+    from aerolake.plans.lake import read_control
+    from aerolake.plans.replay import replay_checkin_loads
+
+    lines, manifest = feeds(spark)
+    daily_lake = Lake.fresh(spark, "replay-daily")
+    day = dt.datetime(2024, 1, 2, tzinfo=dt.timezone.utc)
+    while day <= dt.datetime(2024, 1, 7, tzinfo=dt.timezone.utc):
+        ingest_checkins(spark, visible_lines(lines, manifest, day, inclusive=False), daily_lake)
+        day += dt.timedelta(days=1)
+    one_plan_lake = Lake.fresh(spark, "replay-plan")
+    rows = checkin_rows(lines).join(manifest, "file_name")
+    replay_checkin_loads(spark, rows, one_plan_lake, dt.date(2024, 1, 2))
+
+    def state(lake):
+        bronze = sorted(tuple(r) for r in read_bronze(spark, lake, specs.SOURCE_CSV, keep_batch=True).collect())
+        marks = sorted(r["ultima_fecha"] for r in read_control(spark, lake).collect())
+        return bronze, marks
+
+    assert state(one_plan_lake) == state(daily_lake)
