@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from aerolake.functions.instants import parse_instant
-from aerolake.sources.checkins import scan_checkin_texts
+from aerolake.sources.checkins import folder_header_report, scan_checkin_texts
 
 OUTPUT = (
     "file_name",
@@ -61,6 +61,14 @@ def checkin_file_stream(
     return rows.withColumn("created_at", parse_instant("created_at")).select(*OUTPUT)
 
 
+def _raw_files(spark: SparkSession, folder: str, max_files_per_trigger: int | None) -> DataFrame:
+    reader = spark.readStream.format("text").option("wholetext", "true")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    raw = reader.schema("value string").load(folder)
+    return raw.select(F.col("_metadata.file_name").alias("file_name"), "value")
+
+
 def start_checkin_stream(
     spark: SparkSession,
     folder: str,
@@ -81,6 +89,25 @@ def start_checkin_stream(
     )
 
 
+def start_quarantine_stream(
+    spark: SparkSession,
+    folder: str,
+    quarantine: str,
+    checkpoint: str,
+    max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Start listing refused files (``file_name, header, n_lines``) at ``quarantine``."""
+    report = folder_header_report(_raw_files(spark, folder, max_files_per_trigger))
+    return (
+        report.writeStream.format("parquet")
+        .option("path", quarantine)
+        .option("checkpointLocation", checkpoint)
+        .outputMode("append")
+        .trigger(availableNow=True)
+        .start()
+    )
+
+
 def run_checkin_stream(
     spark: SparkSession,
     folder: str,
@@ -88,9 +115,21 @@ def run_checkin_stream(
     checkpoint: str,
     arrivals: DataFrame | None = None,
     max_files_per_trigger: int | None = None,
+    quarantine: str | None = None,
 ) -> None:
-    """Process every file available now, then stop."""
-    q = start_checkin_stream(spark, folder, target, checkpoint, arrivals, max_files_per_trigger)
-    q.awaitTermination()
-    if q.exception() is not None:
-        raise q.exception()
+    """Process every file available now, then stop.
+
+    With ``quarantine``, a second query over the same folder (with its own
+    checkpoint next to ``checkpoint``) lists the files refused for their header.
+    """
+    queries = [start_checkin_stream(spark, folder, target, checkpoint, arrivals, max_files_per_trigger)]
+    if quarantine is not None:
+        queries.append(
+            start_quarantine_stream(spark, folder, quarantine, checkpoint.rstrip("/") + "_quarantine",
+                                    max_files_per_trigger)
+        )
+    for q in queries:
+        q.awaitTermination()
+    for q in queries:
+        if q.exception() is not None:
+            raise q.exception()
