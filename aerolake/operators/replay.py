@@ -32,25 +32,38 @@ def first_run_day(arrived_at, first_run: dt.date):
     return F.greatest(nxt, F.lit(first_run))
 
 
-def replay_marks(rows: DataFrame, first_run: dt.date) -> DataFrame:
-    """Rows ``(…, created_at, arrived_at)`` with ``run_date`` (the first run seeing the
-    file) and ``mark_at_arrival`` (the mark that run starts from)."""
-    staged = rows.withColumn("run_date", first_run_day(F.col("arrived_at"), first_run))
-    per_day = staged.groupBy("run_date").agg(F.max(F.unix_micros("created_at")).alias("day_max"))
-    # one row per run day: the span bounds this window and the broadcast below
+def with_run_date(rows: DataFrame, first_run: dt.date) -> DataFrame:
+    """Rows with ``run_date``: the first run that sees their file."""
+    return rows.withColumn("run_date", first_run_day(F.col("arrived_at"), first_run))
+
+
+def run_marks(staged: DataFrame) -> DataFrame:
+    """One row per run day: ``run_date, mark_at_arrival`` (the mark that run starts
+    from).  Its size is bounded by the number of days in the span."""
+    per_day = staged.filter(F.col("created_at").isNotNull()).groupBy("run_date").agg(
+        F.max(F.unix_micros("created_at")).alias("day_max")
+    )
     before = Window.orderBy("run_date").rowsBetween(Window.unboundedPreceding, -1)
-    marks = per_day.select(
+    epoch = F.lit(specs.EPOCH_MICROS)
+    return per_day.select(
         "run_date",
-        F.timestamp_micros(
-            F.greatest(F.coalesce(F.max("day_max").over(before), F.lit(specs.EPOCH_MICROS)), F.lit(specs.EPOCH_MICROS))
-        ).alias("mark_at_arrival"),
+        F.timestamp_micros(F.greatest(F.coalesce(F.max("day_max").over(before), epoch), epoch)).alias(
+            "mark_at_arrival"
+        ),
     )
+
+
+def replay_marks(rows: DataFrame, first_run: dt.date, marks: DataFrame | None = None) -> DataFrame:
+    """Rows ``(…, created_at, arrived_at)`` with ``run_date`` (the first run seeing the
+    file) and ``mark_at_arrival`` (the mark that run starts from)."""
+    staged = with_run_date(rows, first_run)
+    marks = run_marks(staged) if marks is None else marks
     return staged.join(F.broadcast(marks), "run_date", "inner")
 
 
-def replay_loaded(rows: DataFrame, first_run: dt.date) -> DataFrame:
+def replay_loaded(rows: DataFrame, first_run: dt.date, marks: DataFrame | None = None) -> DataFrame:
     """Rows the day-by-day replay loads, with the ``run_date`` that loads them."""
-    m = replay_marks(rows.filter(F.col("created_at").isNotNull()), first_run)
+    m = replay_marks(rows.filter(F.col("created_at").isNotNull()), first_run, marks)
     return m.filter(F.col("created_at") > F.col("mark_at_arrival"))
 
 

@@ -15,37 +15,36 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolake import specs
-from aerolake.operators.replay import replay_loaded
+from aerolake.operators.replay import replay_loaded, run_marks, with_run_date
 from aerolake.plans.lake import Lake, commit_watermarks, read_bronze
 from aerolake.sinks.layers import BATCH_COLUMN
 
-# The replay's commits travel through the driver: one row per run day.
 RUN_COLUMNS = ("run_date", "file_name", "line_no", "passenger_id", "created_at")
 
 
 def replay_checkin_loads(spark: SparkSession, rows: DataFrame, lake: Lake, first_run: dt.date) -> DataFrame:
     """Load ``rows`` (scanned check-ins with ``arrived_at``) as the daily runs from
     ``first_run`` on would, into ``lake``; return the loaded rows with their run date."""
-    loaded = replay_loaded(rows, first_run).withColumn(BATCH_COLUMN, F.unix_micros("mark_at_arrival"))
-    bronze_cols = specs.BRONZE_CHECKINS.fieldNames()
+    # one row per run day, stored once and broadcast to the row pass
+    marks = run_marks(with_run_date(rows, first_run)).checkpoint(eager=True)
+    loaded = replay_loaded(rows, first_run, marks).withColumn(BATCH_COLUMN, F.unix_micros("mark_at_arrival"))
+    path = lake.bronze(specs.SOURCE_CSV)
     (
-        loaded.select(*bronze_cols, BATCH_COLUMN)
+        loaded.select(*specs.BRONZE_CHECKINS.fieldNames(), BATCH_COLUMN)
         .repartition(BATCH_COLUMN)
         .write.partitionBy(BATCH_COLUMN)
         .mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .parquet(lake.bronze(specs.SOURCE_CSV))
+        .parquet(path)
     )
-    runs = (
-        loaded.groupBy("run_date", BATCH_COLUMN)
-        .agg(F.max(F.unix_micros("created_at")).alias("mark"))
-        .orderBy("run_date")
-        .collect()
+    # the commits are read off what was written: one row per loading run
+    written = spark.read.parquet(path)
+    commits = written.groupBy(BATCH_COLUMN).agg(F.max(F.unix_micros("created_at")).alias("m")).collect()
+    if commits:
+        commit_watermarks(spark, lake, specs.SOURCE_CSV, [r["m"] for r in commits])
+    # the rows of a batch come from the last run that started from its mark
+    run_of_batch = marks.groupBy(F.unix_micros("mark_at_arrival").alias(BATCH_COLUMN)).agg(
+        F.max("run_date").alias("run_date")
     )
-    if runs:
-        commit_watermarks(spark, lake, specs.SOURCE_CSV, [r["mark"] for r in runs])
-    run_of_batch = spark.createDataFrame(
-        [(r[BATCH_COLUMN], r["run_date"]) for r in runs], f"{BATCH_COLUMN} long, run_date date"
-    )
-    written = read_bronze(spark, lake, specs.SOURCE_CSV, keep_batch=True)
-    return written.join(F.broadcast(run_of_batch), BATCH_COLUMN).select(*RUN_COLUMNS)
+    committed = read_bronze(spark, lake, specs.SOURCE_CSV, keep_batch=True)
+    return committed.join(F.broadcast(run_of_batch), BATCH_COLUMN).select(*RUN_COLUMNS)
