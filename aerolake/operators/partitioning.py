@@ -9,6 +9,17 @@ from pyspark.sql import DataFrame
 from aerolake.sinks.paths import content_bytes
 
 
+_UNITS = {"": 1, "b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20, "g": 1 << 30, "gb": 1 << 30,
+          "t": 1 << 40, "tb": 1 << 40}
+
+
+def byte_size(text: str) -> int:
+    """Bytes of a Spark size setting such as ``134217728``, ``128m`` or ``128MB``."""
+    t = str(text).strip().lower()
+    digits = t.rstrip("kmgtb")
+    return int(digits) * _UNITS[t[len(digits):]]
+
+
 def spread_small_input(df: DataFrame, path: str, keys: Sequence[str]) -> DataFrame:
     """Hash-spread ``df`` over the cores when the data at ``path`` is small.
 
@@ -20,7 +31,7 @@ def spread_small_input(df: DataFrame, path: str, keys: Sequence[str]) -> DataFra
     """
     spark = df.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    split = int(str(spark.conf.get("spark.sql.files.maxPartitionBytes", "134217728")).rstrip("b"))
+    split = byte_size(spark.conf.get("spark.sql.files.maxPartitionBytes", "128m"))
     if content_bytes(spark, path) >= cores * split:
         return df
     return df.repartition(cores, *keys)

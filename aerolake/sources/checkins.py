@@ -118,6 +118,24 @@ def read_checkin_folder(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def read_checkin_folder_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line of every file in a landing folder as ``(file_name, line_no, line)``,
+    the shape the incremental load and the header check take.  A trailing newline
+    does not make an extra line."""
+    files = read_checkin_folder(spark, folder).select("file_name", "value")
+    arr = F.split(F.regexp_replace("value", "\n\z", ""), "\n")
+    return files.select("file_name", F.posexplode(arr).alias("pos", "raw")).select(
+        "file_name",
+        (F.col("pos") + 1).cast("int").alias("line_no"),
+        F.regexp_replace("raw", "\r$", "").alias("line"),
+    )
+
+
+def read_checkin_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Scan rows of every accepted CSV file in a landing folder."""
+    return scan_checkin_texts(read_checkin_folder(spark, folder).drop("arrived_at"))
+
+
 def folder_header_report(files: DataFrame, text_col: str = "value") -> DataFrame:
     """``header_report`` for whole-file rows."""
     arr = F.split(F.col(text_col), "\n")
