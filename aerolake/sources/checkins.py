@@ -123,7 +123,7 @@ def read_checkin_folder_lines(spark: SparkSession, folder: str) -> DataFrame:
     the shape the incremental load and the header check take.  A trailing newline
     does not make an extra line."""
     files = read_checkin_folder(spark, folder).select("file_name", "value")
-    arr = F.split(F.regexp_replace("value", "\n\z", ""), "\n")
+    arr = F.split(F.regexp_replace("value", r"\n\z", ""), "\n")
     return files.select("file_name", F.posexplode(arr).alias("pos", "raw")).select(
         "file_name",
         (F.col("pos") + 1).cast("int").alias("line_no"),
