@@ -305,15 +305,15 @@ marks AS (
     FROM m WHERE m.d < (SELECT max(d) FROM runs))
   SELECT * FROM m),
 first_seen AS (SELECT a.*, (SELECT min(r.d) FROM runs r WHERE a.arrived_at < r.d) AS first_run FROM arrived a),
-judged AS (SELECT f.*, m.mark_before FROM first_seen f JOIN marks m ON m.d = f.first_run)"""
+with_marks AS (SELECT f.*, m.mark_before FROM first_seen f JOIN marks m ON m.d = f.first_run)"""
 
 REPLAY_DAILY_INGEST = f"""WITH {_REPLAY}
-SELECT first_run AS run_date, file_name, line_no, passenger_id, created_at FROM judged
+SELECT first_run AS run_date, file_name, line_no, passenger_id, created_at FROM with_marks
 WHERE created_at > mark_before
 """
 
 LOST_LATE_CHECKINS = f"""WITH {_REPLAY}
-SELECT file_name, line_no, created_at, arrived_at, mark_before AS mark_at_arrival FROM judged
+SELECT file_name, line_no, created_at, arrived_at, mark_before AS mark_at_arrival FROM with_marks
 WHERE created_at > {EPOCH} AND created_at <= mark_before
 """
 
