@@ -29,7 +29,7 @@ from aerolake.operators.watermarks import newer_than
 from aerolake.plans.lake import Lake, commit_watermark, current_mark
 from aerolake.sinks.layers import WrittenBatch, append_batch
 from aerolake.sources.checkins import header_report, scan_checkin_lines
-from aerolake.sources.weather import page_rejects, parse_weather_pages, unrecovered_pages
+from aerolake.sources.weather import page_rejects, parse_weather_pages
 
 
 class PagesNotRecovered(RuntimeError):
@@ -147,16 +147,22 @@ def ingest_weather(
         responses = spark.read.schema(specs.WEATHER_PAGES).parquet(landed)
     else:
         responses = pages
-    scope = responses
+    # Unusable responses go to the quarantine; a page none of whose attempts was
+    # accepted (recovered is false) fails the load before anything is appended.
+    rejects = page_rejects(responses)
     if fetched_until is not None:
-        scope = responses.filter(F.col("fetched_at") <= F.lit(fetched_until))
-    lost = unrecovered_pages(responses).join(scope.select("request_url").distinct(), "request_url", "left_semi")
-    missing = lost.limit(20).collect()
+        rejects = rejects.join(
+            responses.filter(F.col("fetched_at") <= F.lit(fetched_until)).select("response_id"),
+            "response_id",
+            "left_semi",
+        )
+    quarantine = lake.quarantine("weather_pages")
+    rejects.write.mode("overwrite").parquet(quarantine)
+    missing = spark.read.parquet(quarantine).filter(~F.col("recovered")).select("request_url").limit(20).collect()
     if missing:
         raise PagesNotRecovered(
-            f"{len(missing)}+ weather page(s) have no accepted response, e.g. {missing[0]['request_url']}"
+            f"weather page(s) without an accepted response, e.g. {missing[0]['request_url']}"
         )
-    page_rejects(scope).write.mode("overwrite").parquet(lake.quarantine("weather_pages"))
     records = newer_than(weather_rows(responses, fetched_until), "_instant", low)
     written = append_batch(records.drop("_instant"), lake.bronze(specs.SOURCE_API), low,
                            parse_instant("updated_at"))

@@ -41,13 +41,6 @@ def accepted_responses(pages: DataFrame) -> DataFrame:
     return pick.select("request_url", "pick.response_id", "pick.fetched_at")
 
 
-def unrecovered_pages(pages: DataFrame) -> DataFrame:
-    """Pages (``request_url``) none of whose attempts was accepted."""
-    return pages.select("request_url").distinct().join(
-        accepted_responses(pages).select("request_url"), "request_url", "left_anti"
-    )
-
-
 def parse_weather_pages(pages: DataFrame, fetched_until: dt.datetime | None = None) -> DataFrame:
     """Records of every page's accepted response.
 
