@@ -29,6 +29,7 @@ from aerolake.operators.watermarks import newer_than
 from aerolake.plans.lake import Lake, commit_watermark, current_mark
 from aerolake.sinks.layers import WrittenBatch, append_batch
 from aerolake.sources.checkins import header_report, scan_checkin_lines
+from aerolake.sources.tickets import TicketSource
 from aerolake.sources.weather import page_rejects, parse_weather_pages
 
 
@@ -50,8 +51,14 @@ class Batch:
 BeforeCommit = Callable[[WrittenBatch], None]
 
 
-def _finish(spark: SparkSession, lake: Lake, source: str, low: int, written: WrittenBatch,
-            before_commit: BeforeCommit | None) -> Batch:
+def _finish(
+    spark: SparkSession,
+    lake: Lake,
+    source: str,
+    low: int,
+    written: WrittenBatch,
+    before_commit: BeforeCommit | None,
+) -> Batch:
     if written.n_rows == 0:
         return Batch(source, low, 0, None, False)
     if before_commit is not None:
@@ -101,7 +108,12 @@ def ingest_checkins(
     return _finish(spark, lake, specs.SOURCE_CSV, low, written, before_commit)
 
 
-def ingest_tickets(spark: SparkSession, source, lake: Lake, before_commit: BeforeCommit | None = None) -> Batch:
+def ingest_tickets(
+    spark: SparkSession,
+    source: TicketSource,
+    lake: Lake,
+    before_commit: BeforeCommit | None = None,
+) -> Batch:
     """Incremental ticket load from a ticket source (JDBC or table)."""
     low = current_mark(spark, lake, specs.SOURCE_SQL)
     high = source.cutoff_micros(spark)
@@ -134,9 +146,10 @@ def ingest_weather(
 
     ``pages`` is a DataFrame of API responses, or a function that fetches them given
     the mark (sent to the API as ``updated_after``); fetched responses are first
-    captured in the lake's landing area, so parsing and retries see one answer.  Records are re-filtered by the
-    mark after parsing, since the server's filter is not trusted.  If any requested
-    page has no accepted response the load fails before writing anything.
+    captured in the lake's landing area, so parsing and retries see one answer.
+    Records are re-filtered by the mark after parsing, since the server's filter is
+    not trusted.  If any requested page has no accepted response the load fails
+    before anything is appended to bronze or the control log.
     """
     low = current_mark(spark, lake, specs.SOURCE_API)
     if callable(pages):
@@ -164,6 +177,7 @@ def ingest_weather(
             f"weather page(s) without an accepted response, e.g. {missing[0]['request_url']}"
         )
     records = newer_than(weather_rows(responses, fetched_until), "_instant", low)
-    written = append_batch(records.drop("_instant"), lake.bronze(specs.SOURCE_API), low,
-                           parse_instant("updated_at"))
+    written = append_batch(
+        records.drop("_instant"), lake.bronze(specs.SOURCE_API), low, parse_instant("updated_at")
+    )
     return _finish(spark, lake, specs.SOURCE_API, low, written, before_commit)

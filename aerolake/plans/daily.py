@@ -21,7 +21,7 @@ from aerolake import specs
 from aerolake.plans.bronze import Batch, ingest_checkins, ingest_tickets, ingest_weather, visible_lines
 from aerolake.plans.lake import Lake
 from aerolake.plans.layers import build_silver, publish_gold
-from aerolake.sources.tickets import TableTicketSource
+from aerolake.sources.tickets import TableTicketSource, TicketSource
 
 
 @dataclass
@@ -29,7 +29,7 @@ class Feeds:
     """Where a daily run takes its inputs from."""
 
     checkin_lines: DataFrame
-    tickets: object
+    tickets: TicketSource
     weather_pages: DataFrame
     checkin_files: DataFrame | None = None
 

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass, field
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,6 +41,16 @@ def changed_between(df: DataFrame, low_micros: int, high_micros: int | None, ts_
     return df.filter(cond)
 
 
+class TicketSource(Protocol):
+    """What a ticket load needs from its source."""
+
+    def cutoff_micros(self, spark: SparkSession) -> int | None:
+        """Greatest change time present before the read (the read's upper bound)."""
+
+    def read(self, spark: SparkSession, low_micros: int, high_micros: int | None) -> DataFrame:
+        """Rows with ``low < fecha_actualizacion <= high`` in the declared columns."""
+
+
 @dataclass
 class TableTicketSource:
     """Tickets served from a DataFrame of the table."""
