@@ -101,7 +101,7 @@ def _reconciled(spark: SparkSession, folder: str, on=("passenger_id",)) -> DataF
 def _rows_with_arrival(spark: SparkSession, folder: str) -> DataFrame:
     rows = checkin_rows(feeds.checkin_lines(spark, folder))
     manifest = broadcast_if_bounded(
-        feeds.checkin_files(spark, folder).select("file_name", "arrived_at"), MAX_BROADCAST_FILES
+        feeds.checkin_files(spark, folder).select("file_name", "arrived_at"), MAX_BROADCAST_FILES, stored=True
     )
     return rows.join(manifest, "file_name", "inner")
 

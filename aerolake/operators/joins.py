@@ -24,17 +24,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def broadcast_if_bounded(df: DataFrame, max_rows: int) -> DataFrame:
+def broadcast_if_bounded(df: DataFrame, max_rows: int, stored: bool = False) -> DataFrame:
     """Mark ``df`` for broadcast only when it has at most ``max_rows`` rows.
 
-    The side is computed once and checkpointed into the cluster's shared checkpoint
-    folder, so the size check and the join read the stored rows instead of running
-    the plan (often a full scan) again.  Beyond the bound the join is left to a
-    shuffle and to adaptive execution.
+    Unless ``df`` is already a stored table (``stored``), it is computed once and
+    checkpointed into the cluster's shared checkpoint folder, so the size check and
+    the join read the stored rows instead of running the plan (often a full scan)
+    again.  Beyond the bound the join is left to a shuffle and to adaptive execution.
     """
-    stored = df.checkpoint(eager=True)
-    n = stored.limit(max_rows + 1).count()
-    return F.broadcast(stored) if n <= max_rows else stored
+    if not stored:
+        df = df.checkpoint(eager=True)
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
 
 
 def full_outer_join(

@@ -69,16 +69,16 @@ def scan_checkin_lines(
     """Scan rows of every accepted file from a DataFrame of lines.
 
     Without ``refused``, the accepted files are found from the first lines and
-    semi-joined to the scan.  With ``refused`` (the files of a header report already
-    written, usually a handful), the scan anti-joins that list instead and needs no
-    extra pass over the lines.  Either file list is broadcast when its size is under
+    semi-joined to the scan.  With ``refused`` (a stored header report, usually a
+    handful of files), the scan anti-joins that list instead and needs no extra pass
+    over the lines.  Either file list is broadcast when its size is under
     ``max_broadcast_files`` and shuffle-joined otherwise; lines are never grouped
     per file.
     """
     if refused is None:
         good = broadcast_if_bounded(accepted_files(lines), max_broadcast_files)
         return _fields(lines.join(good, "file_name", "left_semi"))
-    bad = broadcast_if_bounded(refused.select("file_name"), max_broadcast_files)
+    bad = broadcast_if_bounded(refused.select("file_name"), max_broadcast_files, stored=True)
     return _fields(lines.join(bad, "file_name", "left_anti"))
 
 
