@@ -45,7 +45,7 @@ from aerolake.plans.layers import (
 )
 from aerolake.plans.replay import replay_checkin_loads
 from aerolake.plans.reports import checkin_rejects as rejects_report
-from aerolake.plans.reports import fare_overcount, future_dated, unmatched_weather
+from aerolake.plans.reports import fare_overcount, future_dated, key_concentration, unmatched_weather
 from aerolake.sources import feeds
 from aerolake.sources.checkins import header_report, scan_checkin_lines
 from aerolake.sources.tickets import TableTicketSource
@@ -384,3 +384,9 @@ def conformed_weather(spark: SparkSession, folder: str) -> DataFrame:
     lake = Lake.fresh(spark, "conform-weather")
     ingest_weather(spark, feeds.weather_pages(spark, folder), lake)
     return conform_weather(read_bronze(spark, lake, specs.SOURCE_API))
+
+
+def passenger_key_concentration(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 passenger ids producing the most reconciled rows in the first loads."""
+    lake = _first_load_lake(spark, folder, "key-concentration")
+    return key_concentration(read_bronze(spark, lake, specs.SOURCE_CSV), read_bronze(spark, lake, specs.SOURCE_SQL))

@@ -59,3 +59,31 @@ def fare_overcount(gold: DataFrame, reconciled: DataFrame) -> DataFrame:
         "gold_fare_sum",
         "reconciled_fare_sum",
     )
+
+
+def key_concentration(checkins: DataFrame, tickets: DataFrame, top: int = 20) -> DataFrame:
+    """The passenger ids that produce the most reconciled rows: ``passenger_id,
+    checkins, tickets, reconciled_rows`` (``m x n`` when both sides hold the id,
+    else the side's count), the ``top`` largest, ties by id.
+
+    Both sides are counted per id first (combined map-side), so the join sees one row
+    per id and side however hot an id is.  This is the list to watch when a single
+    id (such as a group booking holder) starts to dominate the reconciliation.
+    """
+    c = checkins.filter(F.col("passenger_id").isNotNull()).groupBy(
+        F.col("passenger_id").cast("string").alias("passenger_id")
+    ).agg(F.count(F.lit(1)).alias("checkins"))
+    t = tickets.filter(F.col("passenger_id").isNotNull()).groupBy(
+        F.col("passenger_id").cast("string").alias("passenger_id")
+    ).agg(F.count(F.lit(1)).alias("tickets"))
+    both = c.join(t, "passenger_id", "full").select(
+        "passenger_id",
+        F.coalesce("checkins", F.lit(0)).cast("long").alias("checkins"),
+        F.coalesce("tickets", F.lit(0)).cast("long").alias("tickets"),
+    )
+    rows = F.when((F.col("checkins") > 0) & (F.col("tickets") > 0), F.col("checkins") * F.col("tickets")).otherwise(
+        F.col("checkins") + F.col("tickets")
+    )
+    return both.withColumn("reconciled_rows", rows.cast("long")).orderBy(
+        F.desc("reconciled_rows"), F.asc("passenger_id")
+    ).limit(top)

@@ -362,3 +362,16 @@ FROM first_tickets
 """
 
 CONFORMED_WEATHER = f"WITH {CTE_WEATHER}\nSELECT flight_id, weather_conditions, instant AS updated_at FROM first_weather"
+
+PASSENGER_KEY_CONCENTRATION = f"""WITH {CTE_SCAN},
+{CTE_TICKETS},
+c AS (SELECT passenger_id, count(*) AS checkins FROM first_checkins WHERE passenger_id IS NOT NULL GROUP BY 1),
+t AS (SELECT CAST(passenger_id AS VARCHAR) AS passenger_id, count(*) AS tickets FROM first_tickets
+      WHERE passenger_id IS NOT NULL GROUP BY 1),
+both_sides AS (SELECT coalesce(c.passenger_id, t.passenger_id) AS passenger_id,
+                      coalesce(c.checkins, 0) AS checkins, coalesce(t.tickets, 0) AS tickets
+               FROM c FULL OUTER JOIN t ON c.passenger_id = t.passenger_id)
+SELECT passenger_id, checkins, tickets,
+       CASE WHEN checkins > 0 AND tickets > 0 THEN checkins * tickets ELSE checkins + tickets END AS reconciled_rows
+FROM both_sides ORDER BY reconciled_rows DESC, passenger_id ASC LIMIT 20
+"""

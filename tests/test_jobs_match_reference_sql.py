@@ -46,6 +46,7 @@ CASES = {
     "conformed_checkins": (jobs.conformed_checkins, ref.CONFORMED_CHECKINS),
     "conformed_tickets": (jobs.conformed_tickets, ref.CONFORMED_TICKETS),
     "conformed_weather": (jobs.conformed_weather, ref.CONFORMED_WEATHER),
+    "passenger_key_concentration": (jobs.passenger_key_concentration, ref.PASSENGER_KEY_CONCENTRATION),
 }
 
 
