@@ -135,6 +135,34 @@ def attach_weather(reconciled: DataFrame, weather: DataFrame) -> DataFrame:
     )
 
 
+def attach_weather_split(reconciled: DataFrame, weather: DataFrame) -> DataFrame:
+    """``attach_weather`` for a *stored* reconciled table, safe for hot flights on
+    both sides.
+
+    Matched pairs come from an inner join (adaptive execution can split either side,
+    so neither a flight with very many passengers nor one with very many reports
+    lands in one task), rows whose flight has no report from an anti join against
+    the distinct reported flights, and rows without a flight from a scan filter.
+    ``reconciled`` should be a stored table: it is read by each part (the matched
+    and unreported parts share one shuffle), not recomputed.
+    """
+    w = weather.filter(F.col("flight_id").isNotNull()).select(
+        F.col("flight_id").alias("_w_flight"), "weather_conditions", "updated_at"
+    )
+    flights = w.select("_w_flight").distinct()
+    with_flight = reconciled.filter(F.col("flight_id").isNotNull())
+    matched = with_flight.join(w, F.col("flight_id") == F.col("_w_flight"), "inner")
+    unreported = with_flight.join(flights, F.col("flight_id") == F.col("_w_flight"), "left_anti")
+    no_flight = reconciled.filter(F.col("flight_id").isNull())
+    cols = ["flight_id", "passenger_id", "name", "origin", "destination", "ticket_price", "created_at"]
+    empty = [F.lit(None).cast("string").alias("weather_conditions"), F.lit(None).cast("timestamp").alias("updated_at")]
+    return (
+        matched.select(*cols, "weather_conditions", "updated_at")
+        .unionByName(unreported.select(*cols, *empty))
+        .unionByName(no_flight.select(*cols, *empty))
+    )
+
+
 def flight_conflicts(checkins: DataFrame, tickets: DataFrame) -> DataFrame:
     """Matched pairs whose check-in flight overrides a different, non-NULL ticket flight."""
     c = conform_checkins(checkins)

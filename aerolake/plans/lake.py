@@ -9,6 +9,7 @@ Layout under a root folder::
     landing/weather_pages/batch=<low>/ API responses captured by a live load
     quarantine/checkin_headers/       files refused for their header
     quarantine/weather_pages/         API responses that carried no records
+    work/reconciled/                  reconciled rows of the last silver run
     silver/passengers/                snapshot, replaced by every silver run
     gold/passenger_summary/           partitioned by fecha
     warehouse/<table>/                declared tables
@@ -63,6 +64,10 @@ class Lake:
     def quarantine(self, name: str) -> str:
         return f"{self.root}/quarantine/{name}"
 
+    def work(self, name: str) -> str:
+        """Intermediate tables a run stores and replaces (never read by other runs)."""
+        return f"{self.root}/work/{name}"
+
     @property
     def silver(self) -> str:
         return f"{self.root}/silver/passengers"

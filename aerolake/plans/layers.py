@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from aerolake import specs
 from aerolake.functions.instants import utc_date
-from aerolake.operators.reconcile import attach_weather, conform_weather, reconcile
+from aerolake.operators.reconcile import attach_weather, attach_weather_split, conform_weather, reconcile
 from aerolake.operators.stats import flight_stats
 from aerolake.plans.lake import Lake, current_marks, read_bronze, read_gold, read_silver
 from aerolake.sinks.layers import create_table, insert_into, overwrite_layer, publish
@@ -36,14 +36,26 @@ def reconciled_from_bronze(
 
 
 def silver_plan(spark: SparkSession, lake: Lake) -> DataFrame:
+    """Silver as one plan (a single left join for the weather), without storing the
+    reconciled rows first."""
     marks = current_marks(spark, lake)
     weather = conform_weather(read_bronze(spark, lake, specs.SOURCE_API, marks))
     return attach_weather(reconciled_from_bronze(spark, lake, marks=marks), weather)
 
 
 def build_silver(spark: SparkSession, lake: Lake) -> DataFrame:
-    """Rebuild silver from all of bronze and return the written table."""
-    overwrite_layer(silver_plan(spark, lake), lake.silver)
+    """Rebuild silver from all of bronze and return the written table.
+
+    The reconciled rows are stored once in the lake's work area, and the weather
+    records are attached from that table with joins that stay balanced when one
+    flight holds a large share of the passengers or of the reports.
+    """
+    marks = current_marks(spark, lake)
+    work = lake.work("reconciled")
+    overwrite_layer(reconciled_from_bronze(spark, lake, marks=marks), work)
+    reconciled = spark.read.schema(specs.RECONCILED).parquet(work)
+    weather = conform_weather(read_bronze(spark, lake, specs.SOURCE_API, marks))
+    overwrite_layer(attach_weather_split(reconciled, weather), lake.silver)
     return read_silver(spark, lake)
 
 
