@@ -91,3 +91,21 @@ def test_silver_scan_reads_only_needed_columns(spark, lake):
 def test_bronze_scan_pushes_the_null_split(spark, lake):
     plan = plan_of(reconcile(read_bronze(spark, lake, specs.SOURCE_CSV), read_bronze(spark, lake, specs.SOURCE_SQL)))
     assert "PushedFilters: [IsNull(passenger_id)]" in plan
+
+
+def test_weather_enrichment_is_balanced_on_both_sides(spark, lake):
+    from aerolake.operators.reconcile import attach_weather_split, conform_weather
+
+    reconciled = spark.read.schema(specs.RECONCILED).parquet(lake.work("reconciled"))
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = plan_of(attach_weather_split(reconciled, conform_weather(read_bronze(spark, lake, specs.SOURCE_API))))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert "LeftOuter" not in plan
+    assert "ReusedExchange (" in plan
+    assert "PushedFilters: [IsNull(flight_id)]" in plan
