@@ -8,14 +8,15 @@ occurrence.  The automaton's size follows the benchmark alone, never the corpus.
 
 from __future__ import annotations
 
-import hashlib
+import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from itertools import groupby
 
-import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WINDOW_WORDS = 13
@@ -28,6 +29,8 @@ AUTOMATON_WORDS = 2_000_000
 #: All bytes of other characters stay, so they are parts of words.
 _FOLD = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
 
+_WORD = re.compile(rb"[0-9A-Za-z\x80-\xff]+")
+
 
 def words(text: bytes) -> list[bytes]:
     return text.translate(_FOLD).split()
@@ -158,22 +161,18 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WO
     One row for each row of ``docs``.  Null and empty texts have no words; null and repeated
     benchmark items are allowed, and an empty benchmark finds nothing.
     """
-    listed = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("binary")).filter("text is not null").distinct()
-    automata = _automata(((r.item_id or "", words(bytes(r.text))) for r in listed.toLocalIterator()), window)
-    shared = docs.sparkSession.sparkContext.broadcast(automata)
+    shared = _shared_automata(benchmark, window)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            n, spans, items = [], [], []
-            for text in batch.column("text").to_pylist():
-                found = words(text or b"")
-                n.append(len(found))
-                hits = [hit for automaton in shared.value for hit in automaton.occurrences(found)]
-                spans.append([{"first": a, "after": b} for a, b in merged((a, b) for a, b, _ in hits)])
-                items.append(sorted(set().union(*(names for _, _, names in hits))))
+            rows = [search(shared.value, t) for t in batch.column("text").to_pylist()]
+            spans = [[{"first": a, "after": b} for a, b in found] for _, found, _ in rows]
             span = pa.list_(pa.struct([("first", pa.int64()), ("after", pa.int64())]))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(n, pa.int64()), pa.array(spans, span), pa.array(items, pa.list_(pa.string()))],
+                [
+                    batch.column("doc_id"), pa.array([n for n, _, _ in rows], pa.int64()), pa.array(spans, span),
+                    pa.array([items for _, _, items in rows], pa.list_(pa.string())),
+                ],
                 ["doc_id", "n_words", "spans", "items"],
             )
 
@@ -182,6 +181,53 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WO
     )
 
 
+def without_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> Column:
+    """The column ``text`` of ``docs`` without benchmark passages.
+
+    They are cut from documents in which they cover one word in ``COVERAGE_ONE_IN`` or more; other
+    texts, null ones included, stay as they are.
+    """
+    shared = _shared_automata(benchmark, window)
+
+    def clean(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for some in texts:
+            yield pd.Series([cut_passages(shared.value, t) for t in some], dtype=object)
+
+    return F.pandas_udf(clean, "string", F.PandasUDFType.SCALAR_ITER)("text")
+
+
+def search(automata: list[PassageAutomaton], text: bytes | None) -> tuple[int, list[tuple[int, int]], list[str]]:
+    """Number of words, merged spans and sorted items of one text."""
+    found = words(text or b"")
+    hits = [hit for automaton in automata for hit in automaton.occurrences(found)]
+    return len(found), merged((a, b) for a, b, _ in hits), sorted(set().union(*(names for _, _, names in hits)))
+
+
+def contaminated(n_words: int, spans: list[tuple[int, int]]) -> bool:
+    return bool(spans) and COVERAGE_ONE_IN * sum(b - a for a, b in spans) >= n_words
+
+
+def cut_passages(automata: list[PassageAutomaton], text: str | None) -> str | None:
+    """Each cut leaves a line break.  Words that a cut brings together are searched again."""
+    while text:
+        whole = text.encode()
+        n, spans, _ = search(automata, whole)
+        if not contaminated(n, spans):
+            break
+        places, kept, at = [m.span() for m in _WORD.finditer(whole)], [], 0
+        for a, b in spans:
+            kept.append(whole[at : places[a][0]])
+            at = places[b - 1][1]
+        text = b"\n".join([*kept, whole[at:]]).decode()
+    return text
+
+
+def _shared_automata(benchmark: DataFrame, window: int) -> Broadcast[list[PassageAutomaton]]:
+    listed = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("binary")).filter("text is not null").distinct()
+    automata = _automata(((r.item_id or "", words(bytes(r.text))) for r in listed.toLocalIterator()), window)
+    return benchmark.sparkSession.sparkContext.broadcast(automata)
+
+
 def _automata(items: Iterable[tuple[str, list[bytes]]], window: int) -> list[PassageAutomaton]:
     total = 0
 

@@ -12,6 +12,7 @@ import json
 import os
 import re
 from array import array
+from functools import lru_cache
 
 from tokenizers import Tokenizer
 
@@ -91,3 +92,9 @@ class TextEncoder(dict):
             front = self[space]
         symbols = letters.encode().decode("latin-1").translate(self._letters)
         return front + array("I", [t.id for t in self.tokenizer.model.tokenize(symbols)]).tobytes() + self._marks[marks]
+
+
+@lru_cache(maxsize=1)
+def shared_encoder(path: str) -> TextEncoder:
+    """One encoder for all tasks that a Python worker runs, so known words stay known."""
+    return TextEncoder(path)
