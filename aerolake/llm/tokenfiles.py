@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolake.llm.encoding import TextEncoder
+from aerolake.llm.encoding import shared_encoder
 from aerolake.llm.storage import make_folder, mapped, open_for_writing
 
 _WRITTEN = "part int, name string, documents long, unnamed long, tokens long"
@@ -85,7 +85,7 @@ def _width(vocabulary_size: int, end_id: int) -> str:
 
 
 def _write_part(batches: Iterator[pa.RecordBatch], folder: str, tokenizer: str, end_id: int) -> Iterator[pa.RecordBatch]:
-    encoder = TextEncoder(tokenizer)
+    encoder = shared_encoder(tokenizer)
     width = _width(encoder.vocabulary_size, end_id)
     end = np.array([end_id], "<u4").tobytes()
     part, unnamed, at = TaskContext.get().partitionId(), 0, 0
