@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolake.llm import language, quality, toxicity
+from aerolake.llm import language, maintext, quality, toxicity
 from aerolake.llm.contamination import COVERAGE_ONE_IN, find_passages
 from aerolake.llm.encoding import default_tokenizer
 from aerolake.llm.nearest import nearest_vectors
@@ -87,6 +87,12 @@ def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every page and its length in characters."""
+    pages = _table(spark, folder, "pages")
+    return maintext.main_text(pages, maintext.train(pages)).withColumn("n_chars", F.char_length("text").cast("long"))
+
+
 def token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Write the corpus as binary token files and describe every document as read from them."""
     files = fresh_dir(spark, "token-files")

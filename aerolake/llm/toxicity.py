@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aerolake.llm.logistic import fit_logistic, probability
 from aerolake.llm.words import labelled_sample, letter_words
 
 #: Labelled documents that the chain learns from: toxic ones and others.
@@ -38,30 +39,6 @@ def beginnings(words: set[bytes]) -> set[bytes]:
     return {w[:n] + b"*" for w in words for n in _BEGINNINGS if len(w) > n}
 
 
-def fit_logistic(x: np.ndarray, y: np.ndarray, n: np.ndarray, penalty: float = 0.3, steps: int = 20) -> np.ndarray:
-    """Weights, the intercept last, of a logistic regression over rows that count ``n`` times, with
-    an L2 penalty, by Newton steps."""
-    x = np.hstack([x, np.ones((len(x), 1))])
-    w, ridge = np.zeros(x.shape[1]), np.full(x.shape[1], penalty)
-    ridge[-1] = 1e-3
-    for _ in range(steps):
-        p = _sigmoid(x @ w)
-        curvature = (x * (n * p * (1 - p))[:, None]).T @ x + np.diag(ridge)
-        step = np.linalg.solve(curvature, x.T @ (n * (y - p)) - ridge * w)
-        w += step
-        if np.abs(step).max() < 1e-3:
-            break
-    return w
-
-
-def _sigmoid(z: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-np.clip(z, -35, 35)))
-
-
-def _predict(x: np.ndarray, w: np.ndarray) -> np.ndarray:
-    return _sigmoid(x @ w[:-1] + w[-1])
-
-
 @dataclass
 class ToxicityChain:
     """``models[k]`` takes the features and the probabilities of the first k categories."""
@@ -83,7 +60,7 @@ class ToxicityChain:
             unseen = np.zeros(len(rows))
             for f in range(FOLDS):
                 rest = fold != f
-                unseen[~rest] = _predict(x[~rest], fit_logistic(x[rest], labels[rest, k], n[rest]))
+                unseen[~rest] = probability(x[~rest], fit_logistic(x[rest], labels[rest, k], n[rest]))
             models.append(fit_logistic(x, labels[:, k], n))
             x = np.hstack([x, unseen[:, None]])
         return cls(columns, categories, models)
@@ -100,7 +77,7 @@ class ToxicityChain:
             x[row, self.held(text)] = 1
         first = x.shape[1]
         for w in self.models:
-            x = np.hstack([x, _predict(x, w)[:, None]])
+            x = np.hstack([x, probability(x, w)[:, None]])
         return x[:, first:]
 
 
@@ -165,7 +142,8 @@ def _list_features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             found = set(letter_words(text))
             counts[int(toxic)].update(found | beginnings(found))
     names = list(counts[0] | counts[1])
-    yield pd.DataFrame({"feature": names, "toxic": [counts[1][f] for f in names], "other": [counts[0][f] for f in names]})
+    if names:
+        yield pd.DataFrame({"feature": names, "toxic": [counts[1][f] for f in names], "other": [counts[0][f] for f in names]})
 
 
 def toxicity(model: ToxicityChain, docs: DataFrame) -> Column:
