@@ -50,4 +50,7 @@ _MICROS_PER_DAY = 86_400_000_000
 def utc_date(ts: Column | str) -> Column:
     """Calendar date of an instant in UTC, whatever the session time zone."""
     c = F.col(ts) if isinstance(ts, str) else ts
-    return F.date_from_unix_date(F.floor(F.unix_micros(c) / F.lit(_MICROS_PER_DAY)).cast("int"))
+    micros = F.unix_micros(c)
+    midnight = micros - F.pmod(micros, F.lit(_MICROS_PER_DAY))
+    # An exact integer division: a floating-point one rounds the last moments of far-future days up.
+    return F.date_from_unix_date(F.call_function("div", midnight, F.lit(_MICROS_PER_DAY)).cast("int"))

@@ -1,6 +1,7 @@
 """Reading JSON response bodies of the weather API with Spark's VARIANT type.
 
-A body is accepted when it parses as a JSON array.  Each element that is a JSON
+A body is accepted when the whole of it is one valid JSON array; repeated keys in an
+object are valid, and the last one counts.  Each element that is a JSON
 object is one record; ``flight_id``, ``weather_conditions`` and ``updated_at`` take the
 value as sent (a non-string value gives its JSON text, missing or null gives null)
 and ``delay_minutes`` is a JSON number as a double (anything else gives null).
@@ -9,7 +10,7 @@ Parsing happens on the executors, one body at a time, never on the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 TEXT_FIELDS = ("flight_id", "weather_conditions", "updated_at")
@@ -20,11 +21,28 @@ _NUMERIC_VARIANT = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 
 
 def json_array_elements(body: Column | str) -> Column:
-    """``array<variant>`` of the body's elements, or null when it is not a JSON array."""
+    """``array<variant>`` of an accepted body's elements (null when it is not a JSON array)."""
     c = F.col(body) if isinstance(body, str) else body
     return F.try_variant_get(F.try_parse_json(c), "$", "array<variant>")
 
 
+def is_json_array(body: Column | str) -> Column:
+    """True when the whole body is one valid JSON array.
+
+    The parser stops behind the first complete value, so text that follows an array would pass
+    unseen.  As the first of two elements of another array, a body has to be one value.
+    """
+    c = F.col(body) if isinstance(body, str) else body
+    pair = F.try_parse_json(F.concat(F.lit("["), c, F.lit(",0]")))
+    two = F.size(F.try_variant_get(pair, "$", "array<variant>")) == 2
+    return F.coalesce(two & F.try_variant_get(pair, "$[0]", "array<variant>").isNotNull(), F.lit(False))
+
+
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """Let the session parse JSON objects with repeated keys, which the API sends at times."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def is_json_object(element: Column) -> Column:
     return F.schema_of_variant(element).startswith("OBJECT")
 

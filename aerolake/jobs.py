@@ -32,6 +32,7 @@ from aerolake.plans.bronze import (
     ingest_checkins,
     ingest_tickets,
     ingest_weather,
+    recover_checkins,
 )
 from aerolake.plans.lake import Lake, read_bronze, read_control, seed_control
 from aerolake.plans.layers import (
@@ -40,25 +41,33 @@ from aerolake.plans.layers import (
     publish_declared_summary,
     publish_flight_stats,
     publish_gold,
+    publish_gold_day,
+    publish_gold_until,
+    publish_named_tables,
     read_gold_day,
+    read_reconciled,
     reconciled_from_bronze,
 )
 from aerolake.plans.replay import replay_checkin_loads
 from aerolake.plans.reports import checkin_rejects as rejects_report
-from aerolake.plans.reports import fare_overcount, future_dated, key_concentration, unmatched_weather
+from aerolake.plans.reports import fare_overcount, future_dated, key_concentration, unmatched_weather, weather_delays
+from aerolake.plans.reports import flight_revenue as revenue_report
 from aerolake.sources import feeds
 from aerolake.sources.checkins import header_report, scan_checkin_lines
+from aerolake.sources.rest import RecordedWeatherApi, fetch_every_page
 from aerolake.sources.tickets import TableTicketSource
-from aerolake.sources.weather import page_rejects, parse_weather_pages as parse_pages
+from aerolake.sources.weather import judge_responses, page_rejects, parse_weather_pages as parse_pages
 
 UTC = dt.timezone.utc
 # Run parameters of the published reports.
 STATS_PROCESSED_AT = dt.datetime(2024, 4, 1, tzinfo=UTC)
 FUTURE_RUN_TIME = dt.datetime(2024, 4, 1, tzinfo=UTC)
 GOLD_DAY = dt.date(2024, 2, 15)
+GOLD_LAST_DAY = dt.date(2024, 3, 31)
 REPLAY_FIRST_RUN = dt.date(2024, 1, 2)
 TWO_RUNS_SPLIT = dt.datetime(2024, 2, 1, tzinfo=UTC)
 MAX_BROADCAST_FILES = 250_000
+TICKET_RANGES = 8
 
 
 def _feeds(spark: SparkSession, folder: str) -> daily.Feeds:
@@ -85,10 +94,10 @@ def _first_loads(spark: SparkSession, folder: str, name: str, tickets: bool = Tr
     return lake
 
 
-def _first_load_lake(spark: SparkSession, folder: str, name: str) -> Lake:
-    """A fresh lake holding the first loads of check-ins and tickets."""
+def _first_load_lake(spark: SparkSession, folder: str, name: str, *sources: str) -> Lake:
+    """A fresh lake holding the first loads of some sources (check-ins and tickets by default)."""
     lake = Lake.fresh(spark, name)
-    daily.load_all(spark, _feeds(spark, folder), lake, sources=(specs.SOURCE_CSV, specs.SOURCE_SQL))
+    daily.load_all(spark, _feeds(spark, folder), lake, sources=sources or (specs.SOURCE_CSV, specs.SOURCE_SQL))
     return lake
 
 
@@ -128,7 +137,7 @@ def weather_page_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Unusable API responses, written to the quarantine next to bronze weather."""
     lake = Lake.fresh(spark, "rejects")
     path = lake.quarantine("weather_pages")
-    page_rejects(feeds.weather_pages(spark, folder)).write.mode("overwrite").parquet(path)
+    page_rejects(judge_responses(feeds.weather_pages(spark, folder))).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -163,6 +172,11 @@ def ingest_checkins_csv(spark: SparkSession, folder: str) -> DataFrame:
     return read_bronze(spark, lake, specs.SOURCE_CSV)
 
 
+def recover_quarantined_checkins(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of the files that were quarantined only for the order of their columns."""
+    return recover_checkins(spark, feeds.checkin_lines(spark, folder), Lake.fresh(spark, "recover"))
+
+
 def ingest_tickets_db(spark: SparkSession, folder: str) -> DataFrame:
     """The ticket batch loaded under the given control log."""
     lake = _seeded_lake(spark, folder, "ingest-tickets")
@@ -170,6 +184,13 @@ def ingest_tickets_db(spark: SparkSession, folder: str) -> DataFrame:
     return read_bronze(spark, lake, specs.SOURCE_SQL)
 
 
+def ingest_tickets_partitioned_read(spark: SparkSession, folder: str) -> DataFrame:
+    """The same ticket batch, read in ranges of the change time."""
+    lake = _seeded_lake(spark, folder, "ingest-ticket-ranges")
+    ingest_tickets(spark, TableTicketSource(feeds.tickets(spark, folder), num_ranges=TICKET_RANGES), lake)
+    return read_bronze(spark, lake, specs.SOURCE_SQL)
+
+
 def ingest_weather_api(spark: SparkSession, folder: str) -> DataFrame:
     """The weather batch loaded under the given control log."""
     lake = _seeded_lake(spark, folder, "ingest-weather")
@@ -177,6 +198,23 @@ def ingest_weather_api(spark: SparkSession, folder: str) -> DataFrame:
     return read_bronze(spark, lake, specs.SOURCE_API)
 
 
+def weather_api_live_fetch(spark: SparkSession, folder: str) -> DataFrame:
+    """The weather batch of a load that requests every page of every endpoint itself."""
+    lake = _seeded_lake(spark, folder, "live-weather")
+    answers, fetched = feeds.weather_api(spark, folder), []
+    endpoints = [r.endpoint for r in answers.select("endpoint").distinct().collect()]
+
+    def fetch(mark: int, landing: str) -> DataFrame:
+        fetched.append(fetch_every_page(spark, RecordedWeatherApi(answers), endpoints, mark, landing))
+        return fetched[0]
+
+    ingest_weather(spark, fetch, lake)
+    loaded = read_bronze(spark, lake, specs.SOURCE_API)
+    return loaded.join(fetched[0].select("response_id", "endpoint", "page"), "response_id").select(
+        "endpoint", "page", "record_no", "flight_id", "weather_conditions", "updated_at", "delay_minutes"
+    )
+
+
 def _batch_rows(spark: SparkSession, batches: dict[str, Batch]) -> DataFrame:
     rows = [(b.source, b.low_micros, b.n_rows, b.max_change_micros) for b in batches.values()]
     df = spark.createDataFrame(rows, "fuente string, low long, n long, mx long")
@@ -268,6 +306,15 @@ def passenger_summary_declared(spark: SparkSession, folder: str) -> DataFrame:
     return publish_declared_summary(spark, lake)
 
 
+def gold_append_second_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Gold with every day before the last one, after that day was published twice."""
+    lake = _first_loads(spark, folder, "gold-second-day")
+    build_silver(spark, lake)
+    publish_gold_until(spark, lake, GOLD_LAST_DAY)
+    publish_gold_day(spark, lake, GOLD_LAST_DAY)
+    return publish_gold_day(spark, lake, GOLD_LAST_DAY)
+
+
 def gold_one_day(spark: SparkSession, folder: str) -> DataFrame:
     """One date partition of gold."""
     lake = _gold_lake(spark, folder, "gold-day")
@@ -307,6 +354,18 @@ def incremental_two_runs(spark: SparkSession, folder: str) -> DataFrame:
 # --- reports -----------------------------------------------------------------
 
 
+def flight_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Seats, check-ins and revenue per flight, every booking counted once."""
+    lake = _first_load_lake(spark, folder, "revenue")
+    return revenue_report(read_bronze(spark, lake, specs.SOURCE_CSV), read_bronze(spark, lake, specs.SOURCE_SQL))
+
+
+def warehouse_weather_delays(spark: SparkSession, folder: str) -> DataFrame:
+    """How late flights ran under each weather condition, from the two warehouse tables."""
+    lake = _gold_lake(spark, folder, "warehouse")
+    return weather_delays(*publish_named_tables(spark, lake, STATS_PROCESSED_AT))
+
+
 def checkin_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Scanned check-in rows the incremental load leaves out, with the reason."""
     mark = watermark_micros(feeds.ingest_control(spark, folder), specs.SOURCE_CSV)
@@ -334,7 +393,7 @@ def gold_fare_overcount(spark: SparkSession, folder: str) -> DataFrame:
     """Per date: how much summing fares over gold overstates them."""
     lake = _gold_lake(spark, folder, "overcount")
     gold = spark.read.parquet(lake.gold)
-    return fare_overcount(gold, reconciled_from_bronze(spark, lake))
+    return fare_overcount(gold, read_reconciled(spark, lake))
 
 
 def replay_daily_ingest(spark: SparkSession, folder: str) -> DataFrame:
@@ -361,14 +420,14 @@ def parsed_checkins(spark: SparkSession, folder: str) -> DataFrame:
 
 def conformed_checkins(spark: SparkSession, folder: str) -> DataFrame:
     """The check-in side of the reconciliation, from first-load bronze."""
-    lake = _first_load_lake(spark, folder, "conform-checkins")
+    lake = _first_load_lake(spark, folder, "conform-checkins", specs.SOURCE_CSV)
     return conform_checkins(read_bronze(spark, lake, specs.SOURCE_CSV))
 
 
 def conformed_tickets(spark: SparkSession, folder: str) -> DataFrame:
     """The ticket side of the reconciliation, from first-load bronze: id as text,
     name and flight kept apart, fare as a double, change time as created_at."""
-    lake = _first_load_lake(spark, folder, "conform-tickets")
+    lake = _first_load_lake(spark, folder, "conform-tickets", specs.SOURCE_SQL)
     t = conform_tickets(read_bronze(spark, lake, specs.SOURCE_SQL))
     return t.select(
         F.col("t_passenger_id").alias("passenger_id"),

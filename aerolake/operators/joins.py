@@ -8,8 +8,9 @@ therefore rewrites the full join as
     matched pairs (inner)  +  left rows without a match (anti)  +  right rows without a match (anti)
 
 The anti joins compare against the *distinct* keys of the other side, so a key held
-by a third of all rows arrives there as a single row, while the preserved side of
-every part is splittable.  Rows whose key holds a NULL never match: the inner part
+by a third of all rows arrives there as a single row.  Those keys are stored first:
+adaptive execution splits no join that has an aggregate on one side, but it does split
+one between two plain inputs, so the preserved side of every part is splittable.  Rows whose key holds a NULL never match: the inner part
 is never joined: those rows are split off at the inputs and kept as they are, as a
 full outer join keeps them.  Each input is scanned and shuffled once for its inner
 and anti parts (the exchanges are reused).
@@ -34,10 +35,16 @@ def broadcast_if_bounded(df: DataFrame, max_rows: int, stored: bool = False) ->
     """
     if not stored:
         df = df.checkpoint(eager=True)
-    n = df.limit(max_rows + 1).count()
+    n = df.count()
     return F.broadcast(df) if n <= max_rows else df
 
 
+def stored_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Distinct keys of ``df``, checkpointed to shared storage, as the filter side of a
+    semi or anti join that adaptive execution can split."""
+    return df.select(*keys).distinct().checkpoint()
+
+
 def full_outer_join(
     left: DataFrame,
     right: DataFrame,
@@ -63,8 +70,8 @@ def full_outer_join(
     cond = reduce(lambda a, b: a & b, [left_ok[lk] == right_ok[rk] for lk, rk in pairs])
     matched = select_matched(left_ok.join(right_ok, cond, "inner"))
 
-    right_distinct = right_ok.select(*right_keys).distinct()
-    left_distinct = left_ok.select(*left_keys).distinct()
+    right_distinct = stored_keys(right_ok, right_keys)
+    left_distinct = stored_keys(left_ok, left_keys)
     lcond = reduce(lambda a, b: a & b, [left_ok[lk] == right_distinct[rk] for lk, rk in pairs])
     rcond = reduce(lambda a, b: a & b, [right_ok[rk] == left_distinct[lk] for lk, rk in pairs])
     left_alone = left_ok.join(right_distinct, lcond, "left_anti")

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerolake.functions.instants import parse_instant
-from aerolake.operators.joins import full_outer_join
+from aerolake.operators.joins import full_outer_join, stored_keys
 
 OUTPUT = ("passenger_id", "name", "flight_id", "origin", "destination", "ticket_price", "created_at")
 
@@ -119,37 +119,20 @@ def reconcile(checkins: DataFrame, tickets: DataFrame, on: Sequence[str] = ("pas
 
 
 def attach_weather(reconciled: DataFrame, weather: DataFrame) -> DataFrame:
-    """Silver rows: every reconciled row with every weather record of its flight."""
-    w = weather.select(F.col("flight_id").alias("_w_flight"), "weather_conditions", "updated_at")
-    joined = reconciled.join(w, F.col("flight_id") == F.col("_w_flight"), "left")
-    return joined.select(
-        "flight_id",
-        "passenger_id",
-        "name",
-        "origin",
-        "destination",
-        "ticket_price",
-        "created_at",
-        "weather_conditions",
-        "updated_at",
-    )
-
-
-def attach_weather_split(reconciled: DataFrame, weather: DataFrame) -> DataFrame:
-    """``attach_weather`` for a *stored* reconciled table, safe for hot flights on
-    both sides.
+    """Silver rows: every row of a *stored* reconciled table with every weather record of
+    its flight, safe for hot flights on both sides.
 
     Matched pairs come from an inner join (adaptive execution can split either side,
     so neither a flight with very many passengers nor one with very many reports
     lands in one task), rows whose flight has no report from an anti join against
-    the distinct reported flights, and rows without a flight from a scan filter.
+    the stored distinct reported flights, and rows without a flight from a scan filter.
     ``reconciled`` should be a stored table: it is read by each part (the matched
     and unreported parts share one shuffle), not recomputed.
     """
     w = weather.filter(F.col("flight_id").isNotNull()).select(
         F.col("flight_id").alias("_w_flight"), "weather_conditions", "updated_at"
     )
-    flights = w.select("_w_flight").distinct()
+    flights = stored_keys(w, ["_w_flight"])
     with_flight = reconciled.filter(F.col("flight_id").isNotNull())
     matched = with_flight.join(w, F.col("flight_id") == F.col("_w_flight"), "inner")
     unreported = with_flight.join(flights, F.col("flight_id") == F.col("_w_flight"), "left_anti")

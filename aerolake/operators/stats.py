@@ -7,9 +7,9 @@ of the flight (repeats included), NULL when none reports a delay.
 
 The exact distinct count is planned by Spark as a two-level aggregate (first on the
 group keys plus the passenger id, then on the group keys), so one very large flight
-is spread over many tasks.  The estimated variant uses HyperLogLog++ sketches,
-which are combined map-side and shuffled once per group.  The delay mean sums
-decimals, so the result does not depend on the order of summation.
+is spread over many tasks.  The estimated variant uses HyperLogLog sketches, which are
+combined map-side and shuffled once per group.  A sketch starts as a short list of ids, so
+one of a small flight takes a few bytes and counts exactly.
 """
 
 from __future__ import annotations
@@ -21,18 +21,16 @@ from pyspark.sql import functions as F
 
 GROUP = ("flight_id", "origin", "destination")
 
-# Relative standard deviation of the estimated passenger count: an error of 5% is
-# five standard deviations away.
-APPROX_RSD = 0.01
+# A sketch of 2^14 registers has a relative standard deviation of about 0.7%, so an
+# error of 5% is seven standard deviations away.
+SKETCH_LOG2_REGISTERS = 14
 
 
 def mean_delay_per_flight(weather_records: DataFrame) -> DataFrame:
-    d = F.col("delay_minutes")
     return (
         weather_records.filter(F.col("flight_id").isNotNull())
         .groupBy("flight_id")
-        .agg((F.sum(d.cast("decimal(30,6)")).cast("double") / F.count(d)).alias("average_delay_minutes"))
-        .select("flight_id", "average_delay_minutes")
+        .agg(F.avg("delay_minutes").alias("average_delay_minutes"))
     )
 
 
@@ -42,9 +40,10 @@ def flight_stats(
     processed_at: dt.datetime,
     approximate: bool = False,
 ) -> DataFrame:
-    passengers = (
-        F.approx_count_distinct("passenger_id", APPROX_RSD) if approximate else F.countDistinct("passenger_id")
-    )
+    passengers = F.countDistinct("passenger_id")
+    if approximate:
+        sketch = F.hll_sketch_agg("passenger_id", F.lit(SKETCH_LOG2_REGISTERS))
+        passengers = F.coalesce(F.hll_sketch_estimate(sketch), F.lit(0))
     groups = (
         silver.filter(F.col("flight_id").isNotNull())
         .groupBy(*GROUP)

@@ -26,11 +26,15 @@ from pyspark.sql import functions as F
 from aerolake import specs
 from aerolake.functions.instants import parse_instant
 from aerolake.operators.watermarks import newer_than
-from aerolake.plans.lake import Lake, commit_watermark, current_mark
-from aerolake.sinks.layers import WrittenBatch, append_batch
-from aerolake.sources.checkins import header_report, scan_checkin_lines
+from aerolake.plans.lake import Lake, commit_watermark, current_mark, read_bronze
+from aerolake.sinks.layers import BATCH_COLUMN, WrittenBatch, append_batch
+from aerolake.sources.checkins import header_report, recoverable_files, scan_checkin_lines, scan_reordered_lines
 from aerolake.sources.tickets import TicketSource
-from aerolake.sources.weather import page_rejects, parse_weather_pages
+from aerolake.sources.weather import judge_responses, page_rejects, parse_weather_pages
+
+
+#: Batch of the rows recovered from quarantined files; marks start at the epoch, 0.
+RECOVERED_BATCH = -1
 
 
 class PagesNotRecovered(RuntimeError):
@@ -108,6 +112,20 @@ def ingest_checkins(
     return _finish(spark, lake, specs.SOURCE_CSV, low, written, before_commit)
 
 
+def recover_checkins(spark: SparkSession, lines: DataFrame, lake: Lake) -> DataFrame:
+    """Bring quarantined files with reordered columns into bronze and return their rows.
+
+    They form a batch of their own below every mark, so the csv mark stays, the batch is visible
+    at once, and a repeated recovery replaces it.
+    """
+    quarantine = lake.quarantine("checkin_headers")
+    header_report(lines).write.mode("overwrite").parquet(quarantine)
+    files = recoverable_files(spark.read.schema("file_name string, header string, n_lines long").parquet(quarantine))
+    rows = scan_reordered_lines(lines, files).withColumn("created_at", parse_instant("created_at"))
+    append_batch(newer_than(rows, "created_at", 0), lake.bronze(specs.SOURCE_CSV), RECOVERED_BATCH, "created_at")
+    return read_bronze(spark, lake, specs.SOURCE_CSV, keep_batch=True).filter(F.col(BATCH_COLUMN) == RECOVERED_BATCH).drop(BATCH_COLUMN)
+
+
 def ingest_tickets(
     spark: SparkSession,
     source: TicketSource,
@@ -122,9 +140,9 @@ def ingest_tickets(
     return _finish(spark, lake, specs.SOURCE_SQL, low, written, before_commit)
 
 
-def weather_rows(pages: DataFrame, fetched_until: dt.datetime | None = None) -> DataFrame:
+def weather_rows(pages: DataFrame, judged: DataFrame, fetched_until: dt.datetime | None = None) -> DataFrame:
     """Records of the accepted responses with their parsed ``updated_at`` instant."""
-    return parse_weather_pages(pages, fetched_until).select(
+    return parse_weather_pages(pages, judged, fetched_until).select(
         "response_id",
         "record_no",
         "flight_id",
@@ -137,16 +155,16 @@ def weather_rows(pages: DataFrame, fetched_until: dt.datetime | None = None) ->
 
 def ingest_weather(
     spark: SparkSession,
-    pages: DataFrame | Callable[[int], DataFrame],
+    pages: DataFrame | Callable[[int, str], DataFrame],
     lake: Lake,
     fetched_until: dt.datetime | None = None,
     before_commit: BeforeCommit | None = None,
 ) -> Batch:
     """Incremental weather load.
 
-    ``pages`` is a DataFrame of API responses, or a function that fetches them given
-    the mark (sent to the API as ``updated_after``); fetched responses are first
-    captured in the lake's landing area, so parsing and retries see one answer.
+    ``pages`` is a DataFrame of API responses, or a function that takes the mark (sent to
+    the API as ``updated_after``) and a folder of the lake's landing area, and returns the
+    responses it has stored there, so parsing and retries see one answer.
     Records are re-filtered by the mark after parsing, since the server's filter is
     not trusted.  If any requested page has no accepted response the load fails
     before anything is appended to bronze or the control log.
@@ -155,20 +173,18 @@ def ingest_weather(
     if callable(pages):
         # A live API answers differently every time it is asked: capture the
         # responses of this run once, then parse what was captured.
-        landed = lake.landing("weather_pages", low)
-        pages(low).write.mode("overwrite").parquet(landed)
-        responses = spark.read.schema(specs.WEATHER_PAGES).parquet(landed)
+        responses = pages(low, lake.landing("weather_pages", low))
     else:
         responses = pages
     # Unusable responses go to the quarantine; a page none of whose attempts was
     # accepted (recovered is false) fails the load before anything is appended.
-    rejects = page_rejects(responses)
+    work = lake.work("judged_responses")
+    judge_responses(responses).write.mode("overwrite").parquet(work)
+    judged = spark.read.parquet(work)
+    rejects = page_rejects(judged)
     if fetched_until is not None:
-        rejects = rejects.join(
-            responses.filter(F.col("fetched_at") <= F.lit(fetched_until)).select("response_id"),
-            "response_id",
-            "left_semi",
-        )
+        seen = judged.filter(F.col("fetched_at") <= F.lit(fetched_until)).select("response_id")
+        rejects = rejects.join(seen, "response_id", "left_semi")
     quarantine = lake.quarantine("weather_pages")
     rejects.write.mode("overwrite").parquet(quarantine)
     missing = spark.read.parquet(quarantine).filter(~F.col("recovered")).select("request_url").limit(20).collect()
@@ -176,7 +192,7 @@ def ingest_weather(
         raise PagesNotRecovered(
             f"weather page(s) without an accepted response, e.g. {missing[0]['request_url']}"
         )
-    records = newer_than(weather_rows(responses, fetched_until), "_instant", low)
+    records = newer_than(weather_rows(responses, judged, fetched_until), "_instant", low)
     written = append_batch(
         records.drop("_instant"), lake.bronze(specs.SOURCE_API), low, parse_instant("updated_at")
     )

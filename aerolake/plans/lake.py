@@ -2,14 +2,17 @@
 
 Layout under a root folder::
 
-    control/fuente=<source>/          control log, one folder per source
+    control/log=<source>/             control log, one folder per source
+    control/log=given/                control log that the lake started from
     bronze/checkins/batch=<low>/      one folder per committed batch of a source,
     bronze/tickets/batch=<low>/       named after the mark the batch started from
     bronze/weather/batch=<low>/
+    bronze/checkins_stream/           check-in rows that the file stream appended
     landing/weather_pages/batch=<low>/ API responses captured by a live load
     quarantine/checkin_headers/       files refused for their header
     quarantine/weather_pages/         API responses that carried no records
     work/reconciled/                  reconciled rows of the last silver run
+    work/judged_responses/            which API responses the last weather load could use
     silver/passengers/                snapshot, replaced by every silver run
     gold/passenger_summary/           partitioned by fecha
     warehouse/<table>/                declared tables
@@ -24,6 +27,7 @@ retry (which starts from the same mark) replaces that folder instead of adding t
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,6 +62,11 @@ class Lake:
     def bronze(self, source: str) -> str:
         return f"{self.root}/bronze/{LAYER_OF_SOURCE[source]}"
 
+    @property
+    def streamed_checkins(self) -> str:
+        """Where the file stream appends; part of the check-in layer."""
+        return f"{self.root}/bronze/checkins_stream"
+
     def landing(self, name: str, batch_id: int) -> str:
         return f"{self.root}/landing/{name}/batch={batch_id}"
 
@@ -88,21 +97,18 @@ def read_control(spark: SparkSession, lake: Lake) -> DataFrame:
     """The control log; a lake that never committed has an empty one."""
     if not path_exists(spark, lake.control):
         return _empty(spark, specs.CONTROL)
-    df = spark.read.schema("ultima_fecha timestamp, fuente string").parquet(lake.control)
+    df = spark.read.schema("fuente string, ultima_fecha timestamp").parquet(lake.control)
     return df.select("fuente", "ultima_fecha")
 
 
 def seed_control(control: DataFrame, lake: Lake) -> None:
-    """Copy an existing control log into the lake (repeats and NULL marks included)."""
-    control.select("ultima_fecha", "fuente").write.mode("append").partitionBy("fuente").parquet(lake.control)
+    """Copy an existing control log into the lake, every row as it is."""
+    control.select("fuente", "ultima_fecha").write.mode("append").parquet(f"{lake.control}/log=given")
 
 
 def commit_watermark(spark: SparkSession, lake: Lake, source: str, mark_micros: int) -> None:
     """Append ``(source, mark)`` to the control log: the commit of a batch."""
-    row = spark.createDataFrame([(int(mark_micros),)], "m long").select(
-        F.timestamp_micros("m").alias("ultima_fecha")
-    )
-    row.coalesce(1).write.mode("append").parquet(f"{lake.control}/fuente={source}")
+    commit_watermarks(spark, lake, source, [mark_micros])
 
 
 def current_mark(spark: SparkSession, lake: Lake, source: str) -> int:
@@ -124,7 +130,7 @@ def read_bronze(
     marks: dict[str, int] | None = None,
     keep_batch: bool = False,
 ) -> DataFrame:
-    """All committed batches of a source's bronze layer, in full.
+    """All committed batches of a source's bronze layer, and streamed check-ins, in full.
 
     A source that never delivered a row has no folder; it reads as an empty table
     of the layer's declared columns.
@@ -133,19 +139,22 @@ def read_bronze(
     path = lake.bronze(source)
     full = T.StructType(schema.fields + [T.StructField(BATCH_COLUMN, T.LongType(), True)])
     keep = schema.fieldNames() + ([BATCH_COLUMN] if keep_batch else [])
-    if not path_exists(spark, path):
-        return _empty(spark, full).select(*keep)
-    mark = marks[source] if marks is not None else current_mark(spark, lake, source)
-    df = spark.read.schema(full).parquet(path)
-    return df.filter(F.col(BATCH_COLUMN) < F.lit(mark)).select(*keep)
+    parts = []
+    if path_exists(spark, path):
+        mark = marks[source] if marks is not None else current_mark(spark, lake, source)
+        parts.append(spark.read.schema(full).parquet(path).filter(F.col(BATCH_COLUMN) < F.lit(mark)).select(*keep))
+    if source == specs.SOURCE_CSV and path_exists(spark, lake.streamed_checkins):
+        streamed = spark.read.schema(schema).parquet(lake.streamed_checkins)
+        parts.append(streamed.withColumn(BATCH_COLUMN, F.lit(None).cast("long")).select(*keep))
+    return reduce(DataFrame.unionAll, parts) if parts else _empty(spark, full).select(*keep)
 
 
 def commit_watermarks(spark: SparkSession, lake: Lake, source: str, marks_micros: list[int]) -> None:
     """Append several commits of one source at once (one row per committed run)."""
-    rows = spark.createDataFrame([(int(m),) for m in marks_micros], "m long").select(
-        F.timestamp_micros("m").alias("ultima_fecha")
+    rows = spark.createDataFrame([(source, int(m)) for m in marks_micros], "fuente string, m long").select(
+        "fuente", F.timestamp_micros("m").alias("ultima_fecha")
     )
-    rows.coalesce(1).write.mode("append").parquet(f"{lake.control}/fuente={source}")
+    rows.coalesce(1).write.mode("append").parquet(f"{lake.control}/log={source}")
 
 
 def read_silver(spark: SparkSession, lake: Lake) -> DataFrame:

@@ -5,7 +5,7 @@
   weather record of the resulting flight.  The snapshot is replaced in full.
 * ``publish_gold`` publishes silver with ``fecha``, the UTC calendar date of
   ``created_at``, partitioned by that date.  Nothing is aggregated: it is a row-level
-  copy, and ``overwrite`` replaces the whole table.
+  copy that replaces the whole table; ``publish_gold_day`` adds a further day instead.
 * ``publish_declared_summary`` and ``publish_flight_stats`` fill the warehouse tables
   as their DDL declares them.
 """
@@ -20,10 +20,10 @@ from pyspark.sql import functions as F
 
 from aerolake import specs
 from aerolake.functions.instants import utc_date
-from aerolake.operators.reconcile import attach_weather, attach_weather_split, conform_weather, reconcile
+from aerolake.operators.reconcile import attach_weather, conform_weather, reconcile
 from aerolake.operators.stats import flight_stats
 from aerolake.plans.lake import Lake, current_marks, read_bronze, read_gold, read_silver
-from aerolake.sinks.layers import create_table, insert_into, overwrite_layer, publish
+from aerolake.sinks.layers import create_table, insert_into, overwrite_layer, publish, replace_named_table
 
 
 def reconciled_from_bronze(
@@ -35,12 +35,9 @@ def reconciled_from_bronze(
     )
 
 
-def silver_plan(spark: SparkSession, lake: Lake) -> DataFrame:
-    """Silver as one plan (a single left join for the weather), without storing the
-    reconciled rows first."""
-    marks = current_marks(spark, lake)
-    weather = conform_weather(read_bronze(spark, lake, specs.SOURCE_API, marks))
-    return attach_weather(reconciled_from_bronze(spark, lake, marks=marks), weather)
+def read_reconciled(spark: SparkSession, lake: Lake) -> DataFrame:
+    """Reconciled rows as the last silver run stored them, before weather was attached."""
+    return spark.read.schema(specs.RECONCILED).parquet(lake.work("reconciled"))
 
 
 def build_silver(spark: SparkSession, lake: Lake) -> DataFrame:
@@ -53,9 +50,9 @@ def build_silver(spark: SparkSession, lake: Lake) -> DataFrame:
     marks = current_marks(spark, lake)
     work = lake.work("reconciled")
     overwrite_layer(reconciled_from_bronze(spark, lake, marks=marks), work)
-    reconciled = spark.read.schema(specs.RECONCILED).parquet(work)
+    reconciled = read_reconciled(spark, lake)
     weather = conform_weather(read_bronze(spark, lake, specs.SOURCE_API, marks))
-    overwrite_layer(attach_weather_split(reconciled, weather), lake.silver)
+    overwrite_layer(attach_weather(reconciled, weather), lake.silver)
     return read_silver(spark, lake)
 
 
@@ -63,9 +60,26 @@ def with_record_date(df: DataFrame, ts_col: str = "created_at", out: str = "fech
     return df.withColumn(out, utc_date(ts_col))
 
 
-def publish_gold(spark: SparkSession, lake: Lake, mode: str = "overwrite") -> DataFrame:
+def publish_gold(spark: SparkSession, lake: Lake) -> DataFrame:
     """Publish silver as gold ``passenger_summary`` partitioned by ``fecha``."""
-    publish(with_record_date(read_silver(spark, lake)), lake.gold, "fecha", mode=mode)
+    publish(with_record_date(read_silver(spark, lake)), lake.gold, "fecha")
+    return read_gold(spark, lake)
+
+
+def publish_gold_day(spark: SparkSession, lake: Lake, day: dt.date) -> DataFrame:
+    """Publish one day of silver into the existing gold table.
+
+    Only that day's partition is written, and it is replaced, so a repeated run adds no row
+    twice.  Without rows of that day gold stays as it is.
+    """
+    rows = with_record_date(read_silver(spark, lake)).filter(F.col("fecha") == F.lit(day))
+    publish(rows, lake.gold, "fecha", mode="replace")
+    return read_gold(spark, lake)
+
+
+def publish_gold_until(spark: SparkSession, lake: Lake, day: dt.date) -> DataFrame:
+    """Publish the rows of silver dated before ``day`` as the whole gold table."""
+    publish(with_record_date(read_silver(spark, lake)).filter(F.col("fecha") < F.lit(day)), lake.gold, "fecha")
     return read_gold(spark, lake)
 
 
@@ -101,6 +115,18 @@ def publish_declared_summary(spark: SparkSession, lake: Lake) -> DataFrame:
     return spark.read.schema(specs.PASSENGER_SUMMARY).parquet(path)
 
 
+def publish_named_tables(spark: SparkSession, lake: Lake, processed_at: dt.datetime) -> tuple[DataFrame, DataFrame]:
+    """Fill the catalog tables ``passenger_summary`` and ``flight_stats``, replacing their rows,
+    and return both as read by name."""
+    stats = flight_stats(read_silver(spark, lake), read_bronze(spark, lake, specs.SOURCE_API), processed_at)
+    return (
+        replace_named_table(
+            declared_summary(read_gold(spark, lake)), "passenger_summary", specs.PASSENGER_SUMMARY, lake.warehouse("passenger_summary")
+        ),
+        replace_named_table(stats, "flight_stats", specs.FLIGHT_STATS, lake.warehouse("flight_stats")),
+    )
+
+
 def publish_flight_stats(
     spark: SparkSession, lake: Lake, processed_at: dt.datetime, approximate: bool = False
 ) -> DataFrame:

@@ -31,7 +31,7 @@ def replay_checkin_loads(spark: SparkSession, rows: DataFrame, lake: Lake, first
     path = lake.bronze(specs.SOURCE_CSV)
     (
         loaded.select(*specs.BRONZE_CHECKINS.fieldNames(), BATCH_COLUMN)
-        .repartition(BATCH_COLUMN)
+        .hint("rebalance", BATCH_COLUMN)
         .write.partitionBy(BATCH_COLUMN)
         .mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerolake.functions.instants import parse_instant, utc_date
+from aerolake.operators.joins import stored_keys
 
 
 def checkin_rejects(scan: DataFrame, mark_micros: int) -> DataFrame:
@@ -61,6 +62,47 @@ def fare_overcount(gold: DataFrame, reconciled: DataFrame) -> DataFrame:
     )
 
 
+def flight_revenue(checkins: DataFrame, tickets: DataFrame) -> DataFrame:
+    """``seats``, ``checked_in`` and ``revenue`` of every flight, each booking counted once.
+
+    A holder's latest ticket version counts (ties: greatest flight, then fare).  Id 0 and null
+    stand for no single holder, so each distinct row of theirs is a seat of its own.
+    """
+    held = F.coalesce(F.col("passenger_id") != 0, F.lit(False))
+    latest = F.max(F.struct("fecha_actualizacion", "flight_id", "ticket_price")).alias("last")
+    own = tickets.filter(held).groupBy("passenger_id").agg(latest).select("passenger_id", "last.flight_id", "last.ticket_price")
+    shared = tickets.filter(~held).distinct().select(F.lit(None).cast("long").alias("passenger_id"), "flight_id", "ticket_price")
+    present = stored_keys(checkins.filter("passenger_id IS NOT NULL AND flight_id IS NOT NULL"), ["passenger_id", "flight_id"])
+    present = present.select(F.col("passenger_id").alias("holder"), F.col("flight_id").alias("flight"))
+    seated = own.join(present, (F.col("passenger_id").cast("string") == F.col("holder")) & (F.col("flight_id") == F.col("flight")), "left")
+    seats = seated.select("flight_id", "ticket_price", "holder").unionByName(
+        shared.select("flight_id", "ticket_price", F.lit(None).cast("string").alias("holder"))
+    )
+    return (
+        seats.filter("flight_id IS NOT NULL")
+        .groupBy("flight_id")
+        .agg(F.count("*").alias("seats"), F.count("holder").alias("checked_in"), F.sum("ticket_price").alias("revenue"))
+    )
+
+
+def weather_delays(summary: DataFrame, stats: DataFrame) -> DataFrame:
+    """Flights, passengers and mean delay under each weather condition, from the warehouse tables
+    ``passenger_summary`` and ``flight_stats``.  A flight counts once for each of its conditions."""
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    condition = F.translate(F.trim("weather_conditions"), letters, letters.lower())
+    known = summary.select(condition.alias("condition"), "flight_id", "passenger_id").filter("condition <> ''")
+    delays = stats.select("flight_id", "average_delay_minutes").distinct()
+    flights = (
+        known.select("condition", "flight_id")
+        .distinct()
+        .join(delays, "flight_id", "left")
+        .groupBy("condition")
+        .agg(F.count("flight_id").alias("num_flights"), F.avg("average_delay_minutes").alias("average_delay_minutes"))
+    )
+    passengers = known.groupBy("condition").agg(F.countDistinct("passenger_id").alias("num_passengers"))
+    return flights.join(passengers, "condition").select("condition", "num_flights", "num_passengers", "average_delay_minutes")
+
+
 def key_concentration(checkins: DataFrame, tickets: DataFrame, top: int = 20) -> DataFrame:
     """The passenger ids that produce the most reconciled rows: ``passenger_id,
     checkins, tickets, reconciled_rows`` (``m x n`` when both sides hold the id,

@@ -227,11 +227,41 @@ SELECT s.flight_id, s.origin, s.destination, d.average_delay_minutes, s.num_pass
 FROM (SELECT flight_id, origin, destination, count(DISTINCT passenger_id) AS num_passengers
       FROM silver WHERE flight_id IS NOT NULL GROUP BY ALL) s
 LEFT JOIN (SELECT flight_id,
-                  CAST(sum(CAST(delay_minutes AS DECIMAL(30, 6))) AS DOUBLE) / nullif(count(delay_minutes), 0)
-                    AS average_delay_minutes
+                  avg(delay_minutes) AS average_delay_minutes
            FROM first_weather WHERE flight_id IS NOT NULL GROUP BY flight_id) d ON s.flight_id = d.flight_id
 """
 
+GOLD_UNTIL_LAST_DAY = f"""WITH {CTE_FIRST_LAYERS}
+SELECT * FROM gold WHERE fecha <= DATE '2024-03-31'
+"""
+
+FLIGHT_REVENUE = f"""WITH {CTE_SCAN},
+{CTE_TICKETS},
+latest AS (SELECT passenger_id, flight_id, ticket_price FROM first_tickets WHERE passenger_id <> 0
+           QUALIFY row_number() OVER (PARTITION BY passenger_id ORDER BY fecha_actualizacion DESC,
+                                      flight_id DESC NULLS LAST, ticket_price DESC NULLS LAST) = 1),
+seats AS (SELECT flight_id, ticket_price,
+                 EXISTS (FROM first_checkins c WHERE c.flight_id = l.flight_id
+                         AND c.passenger_id = CAST(l.passenger_id AS VARCHAR)) AS present
+          FROM latest l
+          UNION ALL
+          SELECT flight_id, ticket_price, false
+          FROM (SELECT DISTINCT * FROM first_tickets WHERE passenger_id = 0 OR passenger_id IS NULL))
+SELECT flight_id, count(*) AS seats, count(*) FILTER (present) AS checked_in, sum(ticket_price) AS revenue
+FROM seats WHERE flight_id IS NOT NULL GROUP BY flight_id
+"""
+
+WAREHOUSE_WEATHER_DELAYS = f"""WITH summary AS (
+{PASSENGER_SUMMARY_DECLARED}),
+stats AS ({FLIGHT_STATS}),
+known AS (SELECT translate(trim(weather_conditions, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS condition,
+                 flight_id, passenger_id FROM summary)
+SELECT condition, count(DISTINCT flight_id) AS num_flights, count(DISTINCT passenger_id) AS num_passengers,
+       (SELECT avg(average_delay_minutes) FROM (SELECT DISTINCT flight_id, average_delay_minutes FROM stats) s
+        WHERE s.flight_id IN (SELECT flight_id FROM known o WHERE o.condition = k.condition)) AS average_delay_minutes
+FROM known k WHERE condition <> '' GROUP BY condition
+"""
+
 UNMATCHED_WEATHER_REPORTS = f"""WITH {CTE_FIRST_LAYERS}
 SELECT response_id, record_no, flight_id, weather_conditions, updated_at FROM first_weather
 WHERE flight_id IS NULL

@@ -77,17 +77,18 @@ def publish(
     """Write ``df`` partitioned by ``partition_col``.
 
     ``overwrite`` replaces the whole table (static partition overwrite: dates not in
-    ``df`` disappear); ``append`` adds files.  A rebalance on the partition column
+    ``df`` disappear); ``replace`` replaces only the partitions that ``df`` has rows for;
+    ``append`` adds files.  A rebalance on the partition column
     gives few files per partition while AQE still splits an oversized date.
     """
-    if mode not in ("overwrite", "append"):
+    if mode not in ("overwrite", "replace", "append"):
         raise ValueError(f"unsupported publish mode {mode!r}")
     writer = (
         df.hint("rebalance", partition_col)
         .write.format(fmt)
         .partitionBy(partition_col)
-        .mode(mode)
-        .option("partitionOverwriteMode", "static")
+        .mode("append" if mode == "append" else "overwrite")
+        .option("partitionOverwriteMode", "dynamic" if mode == "replace" else "static")
     )
     for k, v in options.items():
         writer = writer.option(k, v)
@@ -99,6 +100,18 @@ def create_table(spark: SparkSession, path: str, schema: T.StructType) -> None:
     spark.createDataFrame([], schema).write.mode("overwrite").parquet(path)
 
 
+def replace_named_table(df: DataFrame, name: str, schema: T.StructType, path: str) -> DataFrame:
+    """Replace all rows of the catalog table ``name`` by those of ``df``, columns by name.
+
+    The table is created at ``path`` with the declared columns if the catalog has none of that name.
+    """
+    spark = df.sparkSession
+    if not spark.catalog.tableExists(name):
+        spark.catalog.createTable(name, path=path, source="parquet", schema=schema)
+    df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]).write.insertInto(name, overwrite=True)
+    return spark.table(name)
+
+
 def insert_into(df: DataFrame, path: str, mode: str = "append") -> None:
     """Insert ``df`` into the typed table at ``path``: columns by name, in table order,
     cast to the declared types; a missing or extra column is an error."""

@@ -21,12 +21,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def content_bytes(spark: SparkSession, path: str) -> int:
-    """Total size in bytes of the files under ``path``."""
-    fs, p = _fs_path(spark, path)
-    return int(fs.getContentSummary(p).getLength())
-
-
 def remove_own_tree(spark: SparkSession, path: str) -> None:
     """Remove a directory this run created itself (never call it on a caller's path)."""
     fs, p = _fs_path(spark, path)
@@ -34,16 +28,25 @@ def remove_own_tree(spark: SparkSession, path: str) -> None:
         fs.delete(p, True)
 
 
+def _is_local(master: str) -> bool:
+    """True when driver and executors are one process (``local``, ``local[8]``)."""
+    return master == "local" or master.startswith("local[")
+
+
 def shared_root(spark: SparkSession) -> str:
     """The shared working folder of the cluster: ``spark.checkpoint.dir``.
 
-    When the session names none (a local session, as in tests), a fresh temporary
-    folder is made and registered as the checkpoint directory.
+    When a local session names none, a fresh temporary folder is made and registered as
+    the checkpoint directory.  On a cluster that is an error: each machine would write to
+    its own disk.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        master = spark.sparkContext.master
+        if not _is_local(master):
+            raise ValueError(f"spark.checkpoint.dir must name a folder that all machines share (master {master})")
         root = tempfile.mkdtemp(prefix="aerolake-")
         spark.sparkContext.setCheckpointDir(root)
         root = spark.sparkContext.getCheckpointDir() or root

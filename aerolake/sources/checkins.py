@@ -31,14 +31,15 @@ def header_report(lines: DataFrame) -> DataFrame:
     """One row per file whose first line is not the expected header (or that has no
     first line): ``file_name, header, n_lines``.
 
-    Lines are counted per file with a hash aggregate (combined map-side) and the
-    first lines are picked by a filter, so no line is ever sorted or grouped whole.
+    One aggregate counts the lines of each file and keeps its first line, combined
+    map-side, so the lines are scanned once and none is grouped whole.
     """
-    counts = lines.groupBy("file_name").agg(F.count(F.lit(1)).alias("n_lines"))
-    headers = lines.filter(F.col("line_no") == 1).select("file_name", F.col("line").alias("header"))
-    return counts.join(headers, "file_name", "left").filter(
-        F.col("header").isNull() | (F.col("header") != F.lit(specs.CHECKIN_HEADER))
-    ).select("file_name", "header", "n_lines")
+    header = F.get(F.collect_list(F.when(F.col("line_no") == 1, F.col("line"))), 0)
+    return (
+        lines.groupBy("file_name")
+        .agg(header.alias("header"), F.count(F.lit(1)).alias("n_lines"))
+        .filter(F.col("header").isNull() | (F.col("header") != F.lit(specs.CHECKIN_HEADER)))
+    )
 
 
 def accepted_files(lines: DataFrame) -> DataFrame:
@@ -82,6 +83,22 @@ def scan_checkin_lines(
     return _fields(lines.join(bad, "file_name", "left_anti"))
 
 
+def recoverable_files(report: DataFrame) -> DataFrame:
+    """Refused files whose header names the expected columns, each once, in another order:
+    ``file_name`` and the ``names`` in the file's order."""
+    names = F.split("header", ",", -1)
+    expected = F.array_sort(F.array(*map(F.lit, specs.CHECKIN_FIELDS)))
+    return report.filter(F.array_sort(names) == expected).select("file_name", names.alias("names"))
+
+
+def scan_reordered_lines(lines: DataFrame, files: DataFrame, max_broadcast_files: int = MAX_BROADCAST_FILES) -> DataFrame:
+    """Scan rows of the ``recoverable_files``, each value under the column its own header names."""
+    rows = _fields(lines.join(broadcast_if_bounded(files, max_broadcast_files), "file_name"))
+    values = F.array(*specs.CHECKIN_FIELDS)
+    named = {c: F.element_at(values, F.array_position("names", F.lit(c)).cast("int")) for c in specs.CHECKIN_FIELDS}
+    return rows.select("file_name", "line_no", *[v.alias(c) for c, v in named.items()])
+
+
 def split_file_text(files: DataFrame, text_col: str = "value") -> DataFrame:
     """Turn whole-file rows ``(file_name, <text>, ...)`` into numbered lines of the
     accepted files, keeping any other columns.  The header check needs no join here:
@@ -91,13 +108,13 @@ def split_file_text(files: DataFrame, text_col: str = "value") -> DataFrame:
     with_lines = files.select(
         "file_name",
         *others,
-        F.regexp_replace(arr.getItem(0), "\r$", "").alias("_header"),
+        arr.getItem(0).alias("_header"),
         F.posexplode(arr).alias("_pos", "_line"),
     )
     return with_lines.filter(F.col("_header") == F.lit(specs.CHECKIN_HEADER)).select(
         "file_name",
         (F.col("_pos") + 1).cast("int").alias("line_no"),
-        F.regexp_replace("_line", "\r$", "").alias("line"),
+        F.col("_line").alias("line"),
         *others,
     )
 
@@ -127,7 +144,7 @@ def read_checkin_folder_lines(spark: SparkSession, folder: str) -> DataFrame:
     return files.select("file_name", F.posexplode(arr).alias("pos", "raw")).select(
         "file_name",
         (F.col("pos") + 1).cast("int").alias("line_no"),
-        F.regexp_replace("raw", "\r$", "").alias("line"),
+        F.col("raw").alias("line"),
     )
 
 
@@ -142,6 +159,6 @@ def folder_header_report(files: DataFrame, text_col: str = "value") -> DataFrame
     n = F.size(arr) - F.when(F.col(text_col).endswith("\n"), 1).otherwise(0)
     return files.select(
         "file_name",
-        F.regexp_replace(arr.getItem(0), "\r$", "").alias("header"),
+        arr.getItem(0).alias("header"),
         n.cast("long").alias("n_lines"),
     ).filter(F.col("header") != F.lit(specs.CHECKIN_HEADER))

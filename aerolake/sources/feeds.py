@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from aerolake import specs
-from aerolake.operators.partitioning import spread_small_input
 
 
 def _path(folder: str, name: str) -> str:
@@ -26,9 +25,7 @@ def read_table(spark: SparkSession, folder: str, name: str, schema: T.StructType
 
 
 def checkin_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Lines are parsed with CPU-heavy expressions, so a thin input is spread first."""
-    df = read_table(spark, folder, "checkin_lines", specs.CHECKIN_LINES)
-    return spread_small_input(df, _path(folder, "checkin_lines"), ["file_name", "line_no"])
+    return read_table(spark, folder, "checkin_lines", specs.CHECKIN_LINES)
 
 
 def checkin_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,9 +37,12 @@ def tickets(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def weather_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """Bodies are parsed as JSON, so a thin input is spread first."""
-    df = read_table(spark, folder, "weather_pages", specs.WEATHER_PAGES)
-    return spread_small_input(df, _path(folder, "weather_pages"), ["response_id"])
+    return read_table(spark, folder, "weather_pages", specs.WEATHER_PAGES)
+
+
+def weather_api(spark: SparkSession, folder: str) -> DataFrame:
+    """What the live API answers, attempt by attempt."""
+    return read_table(spark, folder, "weather_api", specs.WEATHER_API)
 
 
 def ingest_control(spark: SparkSession, folder: str) -> DataFrame:

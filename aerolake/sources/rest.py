@@ -1,18 +1,16 @@
-"""The weather API as a Spark data source: pages are fetched on the executors.
+"""The weather API: every page of every endpoint, requested on the executors.
 
-Each page URL is one input partition, so the pages of a load are requested in
-parallel by the executors, and no response body passes through the driver.  The
-mark goes out as the URL-encoded ``updated_after`` parameter.  A page whose response
-is not usable (a status other than 200, or a body that is not a JSON array) is
-requested again under the same URL, up to ``max_attempts`` times; every attempt is
-returned as a row shaped like the ``weather_pages`` feed, so the same parsing,
-acceptance and reject reporting apply to live and recorded responses.
+The number of an endpoint's pages is not known beforehand; its last page is an empty array.
+``fetch_every_page`` therefore asks for pages in blocks that double in size, all endpoints at
+once, until each has answered with an empty page.  No response body passes through the driver.
+A page whose response is not usable (a status other than 200, or a body that is not a JSON
+array) is requested again.  Every attempt is kept as a row shaped like the ``weather_pages``
+feed, so the same parsing, acceptance and reject reporting apply to live and recorded responses.
 
-Options:
+``HttpWeatherApi`` sends the requests.  ``RecordedWeatherApi`` answers them from a table.  The
+HTTP requests go through a Python data source with one partition for each URL.  Its options:
 
-* ``url``: the endpoint; ``pages``: how many pages to request (``page=1..n``), or
-  ``urls``: a JSON list of complete page URLs to request instead;
-* ``updated_after``: ISO-8601 mark sent to the server;
+* ``urls``: a JSON list of the complete page URLs to request;
 * ``token``: bearer token (Spark redacts options named like ``token`` in plans);
 * ``timeout`` (seconds, default 30), ``max_attempts`` (default 3),
   ``backoff`` (seconds between attempts, default 1);
@@ -32,10 +30,15 @@ import urllib.error
 import urllib.parse
 import urllib.request
 import uuid
+from dataclasses import dataclass, field
+from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
+from aerolake.functions.jsonpages import allow_repeated_keys, is_json_array, json_array_elements
+
 SOURCE_NAME = "weather_api"
 SCHEMA = (
     "response_id bigint, request_url string, fetched_at timestamp, status int, "
@@ -99,16 +102,8 @@ class WeatherApiReader(DataSourceReader):
     def __init__(self, options: dict):
         self.options = options
 
-    def _urls(self) -> list[str]:
-        if "urls" in self.options:
-            return list(json.loads(self.options["urls"]))
-        base = self.options["url"]
-        after = self.options.get("updated_after", "1970-01-01T00:00:00Z")
-        n = int(self.options.get("pages", "1"))
-        return [page_url(base, after, p) for p in range(1, n + 1)]
-
     def partitions(self):
-        return [InputPartition(u) for u in self._urls()]
+        return [InputPartition(u) for u in json.loads(self.options["urls"])]
 
     def _transport(self):
         spec = self.options.get("transport", "http")
@@ -148,27 +143,84 @@ def register(spark: SparkSession) -> None:
     spark.dataSource.register(WeatherApiSource)
 
 
-def fetch_weather_pages(
-    spark: SparkSession,
-    url: str,
-    updated_after_micros: int,
-    pages: int = 1,
-    token: str | None = None,
-    transport: str = "http",
-    **options: str,
+class WeatherApi(Protocol):
+    """What answers requests for ``(endpoint, page)``."""
+
+    def ask(self, spark: SparkSession, requests: list[tuple[str, int]], updated_after: str) -> DataFrame:
+        """Every attempt at every page: the columns of ``weather_pages``, ``endpoint`` and ``page``."""
+
+
+def _requests(spark: SparkSession, requests: list[tuple[str, int]], updated_after: str) -> DataFrame:
+    rows = [(endpoint, page, page_url(endpoint, updated_after, page)) for endpoint, page in requests]
+    return spark.createDataFrame(rows, "endpoint string, page int, request_url string")
+
+
+@dataclass
+class HttpWeatherApi:
+    """The live API.  ``options`` are those of the data source."""
+
+    token: str | None = field(default=None, repr=False)
+    options: dict[str, str] = field(default_factory=dict)
+
+    def ask(self, spark: SparkSession, requests: list[tuple[str, int]], updated_after: str) -> DataFrame:
+        register(spark)
+        asked = _requests(spark, requests, updated_after)
+        reader = spark.read.format(SOURCE_NAME).options(**self.options)
+        reader = reader.option("urls", json.dumps([page_url(endpoint, updated_after, page) for endpoint, page in requests]))
+        if self.token:
+            reader = reader.option("token", self.token)
+        return reader.load().join(F.broadcast(asked), "request_url")
+
+
+@dataclass
+class RecordedWeatherApi:
+    """Answers from a table ``endpoint, page, attempt, status, body``: requests for a page get its
+    rows in order of attempt, until one is usable; a page without rows is an empty array."""
+
+    answers: DataFrame
+    max_attempts: int = 4
+
+    def ask(self, spark: SparkSession, requests: list[tuple[str, int]], updated_after: str) -> DataFrame:
+        allow_repeated_keys(spark)
+        asked = _requests(spark, requests, updated_after)
+        found = self.answers.filter(F.col("attempt") <= self.max_attempts).join(F.broadcast(asked), ["endpoint", "page"], "right")
+        usable = F.when((F.col("status") == 200) & is_json_array("body"), F.col("attempt"))
+        first = F.min(usable).over(Window.partitionBy("endpoint", "page"))
+        got = found.withColumn("first", first).filter("attempt IS NULL OR first IS NULL OR attempt <= first")
+        return got.select(
+            F.shiftrightunsigned(F.xxhash64("request_url", "attempt"), 1).alias("response_id"),
+            "request_url",
+            F.current_timestamp().alias("fetched_at"),
+            F.coalesce("status", F.lit(200)).alias("status"),
+            F.lit("application/json").alias("content_type"),
+            F.when(F.col("attempt").isNull(), F.lit("[]")).otherwise(F.col("body")).alias("body"),
+            "endpoint",
+            "page",
+        )
+
+
+def fetch_every_page(
+    spark: SparkSession, api: WeatherApi, endpoints: list[str], updated_after_micros: int, folder: str, block: int = 4
 ) -> DataFrame:
-    """Request ``pages`` pages of the API after the mark; one row per attempt."""
-    register(spark)
-    after = dt.datetime.fromtimestamp(updated_after_micros / 1e6, dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%S.%fZ")
-    reader = (
-        spark.read.format(SOURCE_NAME)
-        .option("url", url)
-        .option("updated_after", after)
-        .option("pages", str(pages))
-        .option("transport", transport)
-    )
-    if token:
-        reader = reader.option("token", token)
-    for k, v in options.items():
-        reader = reader.option(k, v)
-    return reader.load()
+    """Store the responses of every page that counts below ``folder`` and return them.
+
+    An endpoint's pages count from 1 to the first whose usable answer is an empty array.  Pages
+    behind it that a block asked for in vain are left out, failed ones included.
+    """
+    allow_repeated_keys(spark)
+    after = (dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=updated_after_micros)).strftime("%Y-%m-%dT%H:%M:%S.%fZ")
+    first, last_pages, blocks = 1, {}, []
+    while still := [e for e in endpoints if e not in last_pages]:
+        path = f"{folder}/first_page={first}"
+        requests = [(e, page) for e in still for page in range(first, first + block)]
+        api.ask(spark, requests, after).write.mode("overwrite").parquet(path)
+        blocks.append(path)
+        empty = (F.col("status") == 200) & is_json_array("body") & (F.size(json_array_elements("body")) == 0)
+        ends = spark.read.parquet(path).filter(empty).groupBy("endpoint").agg(F.min("page").alias("page"))
+        last_pages |= {r.endpoint: r.page for r in ends.collect()}
+        first, block = first + block, 2 * block
+    if not blocks:
+        return spark.createDataFrame([], f"{SCHEMA}, endpoint string, page int")
+    last = spark.createDataFrame(list(last_pages.items()), "endpoint string, last_page int")
+    stored = spark.read.parquet(*blocks)
+    return stored.join(F.broadcast(last), "endpoint").filter("page <= last_page").drop("last_page")

@@ -5,16 +5,18 @@ at or before a cut-off ``high`` taken *before* the read, so rows committed while
 partitioned read is running are left for the next run instead of being skipped by a
 mark that moved past them.
 
-``JdbcTicketSource`` filters in the database (the predicates appear as
-``PushedFilters``) and splits the read into range partitions on the change time.
-``TableTicketSource`` serves the same contract from any DataFrame of the table, such
-as a Parquet export, with the filter pushed into the scan.
+Both sources can split the read into ranges of the change time that start at the oldest
+row to load, so a first load from the epoch is split as evenly as a later one.
+``JdbcTicketSource`` sends one query for each range to the database.  ``TableTicketSource``
+serves the same contract from any DataFrame of the table, such as a Parquet export, with
+the filter pushed into the scan.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass, field
+from functools import reduce
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,6 +43,15 @@ def changed_between(df: DataFrame, low_micros: int, high_micros: int | None, ts_
     return df.filter(cond)
 
 
+def change_ranges(low: int, oldest: int | None, high: int, parts: int) -> list[tuple[int, int]]:
+    """At most ``parts`` ranges ``(after, until]`` of microseconds that cover every time after
+    ``low`` up to ``high`` once.  ``oldest``, the first change after ``low``, is where rows begin."""
+    first = max(low, high if oldest is None else oldest - 1)
+    step = max(1, -(-(high - first) // parts))
+    borders = [low, *range(first + step, high, step), high]
+    return [(a, b) for a, b in zip(borders, borders[1:]) if a < b]
+
+
 class TicketSource(Protocol):
     """What a ticket load needs from its source."""
 
@@ -57,6 +68,7 @@ class TableTicketSource:
 
     table: DataFrame
     as_of: dt.datetime | None = None
+    num_ranges: int = 1
 
     def cutoff_micros(self, spark: SparkSession) -> int | None:
         if self.as_of is not None:
@@ -65,7 +77,13 @@ class TableTicketSource:
         return None if row is None or row["m"] is None else int(row["m"])
 
     def read(self, spark: SparkSession, low_micros: int, high_micros: int | None) -> DataFrame:
-        return _conform(changed_between(self.table, low_micros, high_micros))
+        if self.num_ranges == 1 or high_micros is None:
+            return _conform(changed_between(self.table, low_micros, high_micros))
+        changed = F.min(F.unix_micros(CHANGE_COLUMN)).alias("m")
+        oldest = changed_between(self.table, low_micros, high_micros).agg(changed).first()["m"]
+        ranges = change_ranges(low_micros, oldest, high_micros, self.num_ranges)
+        parts = [_conform(changed_between(self.table, a, b)) for a, b in ranges]
+        return reduce(DataFrame.unionAll, parts, _conform(self.table.limit(0)))
 
 
 @dataclass
@@ -78,26 +96,28 @@ class JdbcTicketSource:
     num_partitions: int = 8
 
     def cutoff_micros(self, spark: SparkSession) -> int | None:
-        probe = spark.read.jdbc(
-            self.url, f"(SELECT MAX({CHANGE_COLUMN}) AS m FROM {self.table}) cutoff", properties=self.properties
-        )
-        row = probe.select(F.unix_micros(F.col("m").cast("timestamp")).alias("m")).first()
-        return None if row is None or row["m"] is None else int(row["m"])
+        return self._micros(spark, f"(SELECT MAX({CHANGE_COLUMN}) AS m FROM {self.table}) cutoff")
 
     def read(self, spark: SparkSession, low_micros: int, high_micros: int | None) -> DataFrame:
         if high_micros is None:
             return _conform(spark.createDataFrame([], specs.TICKETS))
-        fmt = "%Y-%m-%d %H:%M:%S.%f"
-        utc = dt.timezone.utc
-        lower = dt.datetime.fromtimestamp(low_micros / 1e6, utc).strftime(fmt)
-        upper = dt.datetime.fromtimestamp(high_micros / 1e6, utc).strftime(fmt)
-        df = spark.read.jdbc(
-            self.url,
-            self.table,
-            column=CHANGE_COLUMN,
-            lowerBound=lower,
-            upperBound=upper,
-            numPartitions=self.num_partitions,
-            properties=self.properties,
-        )
+        newer = f"(SELECT MIN({CHANGE_COLUMN}) AS m FROM {self.table} WHERE {CHANGE_COLUMN} > {_sql_time(low_micros)}) oldest"
+        oldest = self._micros(spark, newer)
+        predicates = [
+            f"{CHANGE_COLUMN} > {_sql_time(a)} AND {CHANGE_COLUMN} <= {_sql_time(b)}"
+            for a, b in change_ranges(low_micros, oldest, high_micros, self.num_partitions)
+        ]
+        if not predicates:
+            return _conform(spark.createDataFrame([], specs.TICKETS))
+        df = spark.read.jdbc(self.url, self.table, predicates=predicates, properties=self.properties)
         return _conform(changed_between(df, low_micros, high_micros))
+
+    def _micros(self, spark: SparkSession, query: str) -> int | None:
+        """The single time ``m`` that a query gives."""
+        found = spark.read.jdbc(self.url, query, properties=self.properties)
+        return found.select(F.unix_micros(F.col("m").cast("timestamp")).alias("m")).first()["m"]
+
+
+def _sql_time(micros: int) -> str:
+    moment = dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=micros)
+    return f"'{moment:%Y-%m-%d %H:%M:%S.%f}'"

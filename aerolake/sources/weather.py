@@ -7,9 +7,11 @@ accepted array that is a JSON object becomes one record, numbered by its 1-based
 position.  Unusable responses (bad status, or a body that is not a JSON array) are
 reported by ``page_rejects`` together with whether a retry recovered the page.
 
-The choice of the accepted response is an aggregate per URL (partial aggregation
-first, so a URL retried a great many times is combined map-side), and the bodies are
-joined to the chosen ids, never grouped.
+Whether a response is usable is decided once, by ``judge_responses``.  Its result has one
+small row for each response and no body, so a load stores it and derives the rejects, the
+missing pages and the accepted responses from there.  The choice of the accepted response
+is an aggregate per URL (combined map-side, however often a URL is retried), and the
+bodies are joined to the chosen ids, never grouped.
 """
 
 from __future__ import annotations
@@ -19,35 +21,44 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aerolake.functions.jsonpages import is_json_object, json_array_elements, weather_record
+from aerolake.functions.jsonpages import allow_repeated_keys, is_json_array, is_json_object, json_array_elements, weather_record
 from aerolake.operators.joins import broadcast_if_bounded
 
 # Chosen response ids are broadcast to the page scan up to this many pages.
 MAX_BROADCAST_PAGES = 1_000_000
 
 
-def _is_accepted():
-    return (F.col("status") == 200) & json_array_elements("body").isNotNull()
+def judge_responses(pages: DataFrame) -> DataFrame:
+    """``response_id, request_url, fetched_at, status, usable`` of every response: usable is a
+    status 200 whose body is a JSON array."""
+    allow_repeated_keys(pages.sparkSession)
+    return pages.select(
+        "response_id",
+        "request_url",
+        "fetched_at",
+        "status",
+        F.when(F.col("status") == 200, is_json_array("body")).otherwise(F.lit(False)).alias("usable"),
+    )
 
 
-def accepted_responses(pages: DataFrame) -> DataFrame:
+def accepted_responses(judged: DataFrame) -> DataFrame:
     """One row per page that has an accepted response:
     ``request_url, response_id, fetched_at`` of that response."""
-    pick = (
-        pages.filter(_is_accepted())
-        .groupBy("request_url")
-        .agg(F.max(F.struct("fetched_at", "response_id")).alias("pick"))
-    )
+    pick = judged.filter("usable").groupBy("request_url").agg(F.max(F.struct("fetched_at", "response_id")).alias("pick"))
     return pick.select("request_url", "pick.response_id", "pick.fetched_at")
 
 
-def parse_weather_pages(pages: DataFrame, fetched_until: dt.datetime | None = None) -> DataFrame:
+def parse_weather_pages(
+    pages: DataFrame, judged: DataFrame | None = None, fetched_until: dt.datetime | None = None
+) -> DataFrame:
     """Records of every page's accepted response.
 
-    With ``fetched_until``, only pages whose accepted response had arrived by then are
-    read (a page answered later counts as not yet requested).
+    ``judged`` is the stored result of ``judge_responses``, if there is one.  With
+    ``fetched_until``, only pages whose accepted response had arrived by then are read (a
+    page answered later counts as not yet requested).
     """
-    chosen = accepted_responses(pages)
+    allow_repeated_keys(pages.sparkSession)
+    chosen = accepted_responses(judge_responses(pages) if judged is None else judged)
     if fetched_until is not None:
         chosen = chosen.filter(F.col("fetched_at") <= F.lit(fetched_until))
     chosen = broadcast_if_bounded(chosen.select("response_id"), MAX_BROADCAST_PAGES)
@@ -73,20 +84,20 @@ def parse_weather_pages(pages: DataFrame, fetched_until: dt.datetime | None = No
     )
 
 
-def page_rejects(pages: DataFrame) -> DataFrame:
+def page_rejects(judged: DataFrame) -> DataFrame:
     """Unusable responses: ``response_id, request_url, status, reason, recovered``.
 
     ``reason`` is ``status`` for a status other than 200 and ``not_array`` for a 200
     whose body is not a JSON array; ``recovered`` tells whether the page has an
     accepted response among its attempts.
     """
-    bad = pages.filter(~_is_accepted()).select(
+    bad = judged.filter("NOT usable").select(
         "response_id",
         "request_url",
         "status",
         F.when(F.col("status") != 200, F.lit("status")).otherwise(F.lit("not_array")).alias("reason"),
     )
-    ok = accepted_responses(pages).select("request_url", F.lit(True).alias("recovered"))
+    ok = accepted_responses(judged).select("request_url", F.lit(True).alias("recovered"))
     return bad.join(ok, "request_url", "left").select(
         "response_id",
         "request_url",

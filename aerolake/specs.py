@@ -71,6 +71,15 @@ WEATHER_PAGES = _schema([
     ("body", T.StringType()),
 ])
 
+# One row per answer of the live weather API.
+WEATHER_API = _schema([
+    ("endpoint", T.StringType()),
+    ("page", T.IntegerType()),
+    ("attempt", T.IntegerType()),
+    ("status", T.IntegerType()),
+    ("body", T.StringType()),
+])
+
 # One row per record of an accepted weather page.
 WEATHER_RECORDS = _schema([
     ("response_id", T.LongType()),

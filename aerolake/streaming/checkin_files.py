@@ -46,27 +46,25 @@ def checkin_file_stream(
     ``arrived_at`` comes from ``arrivals`` (``file_name, arrived_at``, an arrival log)
     when given, else from the file's modification time.
     """
-    reader = spark.readStream.format("text").option("wholetext", "true")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    raw = reader.schema("value string").load(folder)
-    files = raw.select(
-        F.col("_metadata.file_name").alias("file_name"),
-        "value",
-        F.col("_metadata.file_modification_time").alias("arrived_at"),
-    )
+    files = _landed_files(spark, folder, max_files_per_trigger)
     if arrivals is not None:
         files = files.drop("arrived_at").join(arrivals.select("file_name", "arrived_at"), "file_name", "left")
     rows = scan_checkin_texts(files)
     return rows.withColumn("created_at", parse_instant("created_at")).select(*OUTPUT)
 
 
-def _raw_files(spark: SparkSession, folder: str, max_files_per_trigger: int | None) -> DataFrame:
+def _landed_files(spark: SparkSession, folder: str, max_files_per_trigger: int | None) -> DataFrame:
+    """Every landed file as ``file_name, value, arrived_at``.
+
+    Files lie in the folder itself, or each in a folder ``file_name=<name>`` as Spark's own
+    writer leaves them.
+    """
     reader = spark.readStream.format("text").option("wholetext", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     raw = reader.schema("value string").load(folder)
-    return raw.select(F.col("_metadata.file_name").alias("file_name"), "value")
+    name = F.col("file_name") if "file_name" in raw.columns else F.col("_metadata.file_name")
+    return raw.select(name.alias("file_name"), "value", F.col("_metadata.file_modification_time").alias("arrived_at"))
 
 
 def start_checkin_stream(
@@ -97,7 +95,7 @@ def start_quarantine_stream(
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Start listing refused files (``file_name, header, n_lines``) at ``quarantine``."""
-    report = folder_header_report(_raw_files(spark, folder, max_files_per_trigger))
+    report = folder_header_report(_landed_files(spark, folder, max_files_per_trigger))
     return (
         report.writeStream.format("parquet")
         .option("path", quarantine)

@@ -31,6 +31,10 @@ CASES = {
     "silver_without_tickets": (jobs.silver_without_tickets, ref.SILVER_WITHOUT_TICKETS),
     "publish_gold_summary": (jobs.publish_gold_summary, ref.GOLD_PASSENGER_SUMMARY),
     "passenger_summary_declared": (jobs.passenger_summary_declared, ref.PASSENGER_SUMMARY_DECLARED),
+    "gold_append_second_day": (jobs.gold_append_second_day, ref.GOLD_UNTIL_LAST_DAY),
+    "ingest_tickets_partitioned_read": (jobs.ingest_tickets_partitioned_read, ref.INGEST_TICKETS_AFTER_MARK),
+    "flight_revenue": (jobs.flight_revenue, ref.FLIGHT_REVENUE),
+    "warehouse_weather_delays": (jobs.warehouse_weather_delays, ref.WAREHOUSE_WEATHER_DELAYS),
     "gold_one_day": (jobs.gold_one_day, ref.GOLD_ONE_DAY),
     "flight_stats": (jobs.flight_stats, ref.FLIGHT_STATS),
     "unmatched_weather_reports": (jobs.unmatched_weather_reports, ref.UNMATCHED_WEATHER_REPORTS),

@@ -79,6 +79,7 @@ def test_header_report_never_sorts_lines(spark):
     lines = lines_df(spark, {"g.csv": GOLDEN_CHECKINS, "bad.csv": ["a,b", "1,2"]})
     plan = plan_of(header_report(lines))
     assert "SortAggregate" not in plan
+    assert plan.count("Scan ExistingRDD (") == 1
     assert [r["file_name"] for r in header_report(lines).collect()] == ["bad.csv"]
 
 
@@ -94,7 +95,7 @@ def test_bronze_scan_pushes_the_null_split(spark, lake):
 
 
 def test_weather_enrichment_is_balanced_on_both_sides(spark, lake):
-    from aerolake.operators.reconcile import attach_weather_split, conform_weather
+    from aerolake.operators.reconcile import attach_weather, conform_weather
 
     reconciled = spark.read.schema(specs.RECONCILED).parquet(lake.work("reconciled"))
     old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
@@ -102,7 +103,7 @@ def test_weather_enrichment_is_balanced_on_both_sides(spark, lake):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
-        plan = plan_of(attach_weather_split(reconciled, conform_weather(read_bronze(spark, lake, specs.SOURCE_API))))
+        plan = plan_of(attach_weather(reconciled, conform_weather(read_bronze(spark, lake, specs.SOURCE_API))))
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
         spark.conf.set("spark.sql.adaptive.enabled", adaptive)

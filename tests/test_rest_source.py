@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import json
 
-from aerolake.plans.bronze import ingest_weather
-from aerolake.plans.lake import Lake, current_marks
-from aerolake.sources.rest import fetch_weather_pages, page_url, url_key
+import pytest
+
+from aerolake.plans.bronze import PagesNotRecovered, ingest_weather
+from aerolake.plans.lake import Lake, current_marks, read_bronze
+from aerolake.sources.rest import HttpWeatherApi, RecordedWeatherApi, fetch_every_page, page_url, url_key
 from tests.lakefixtures import ts
 
 BASE = "https://weather.invalid/v1/conditions"
@@ -30,14 +32,20 @@ RECORDS = [
 ]
 
 
-def test_pages_are_fetched_with_retries(spark, tmp_path):
+def http(folder) -> HttpWeatherApi:
+    return HttpWeatherApi(TOKEN, {"transport": f"files:{folder}", "backoff": "0"})
+
+
+EMPTY = [{"status": 200, "body": "[]"}]
+
+
+def test_pages_are_fetched_with_retries_until_an_empty_one(spark, tmp_path):
     after = "2024-01-02T00:00:00.000000Z"
     write_answers(tmp_path, after, {
         1: [{"status": 503, "body": "<html>503</html>"}, {"status": 200, "body": json.dumps(RECORDS)}],
-        2: [{"status": 200, "body": "[]"}],
+        2: EMPTY,
     })
-    df = fetch_weather_pages(spark, BASE, micros("2024-01-02 00:00:00"), pages=2, token=TOKEN,
-                             transport=f"files:{tmp_path}", backoff="0")
+    df = fetch_every_page(spark, http(tmp_path), [BASE], micros("2024-01-02 00:00:00"), str(tmp_path / "landing"))
     rows = [(r["request_url"], r["status"]) for r in df.collect()]
     assert sorted(s for _, s in rows) == [200, 200, 503]
     assert all("updated_after=2024-01-02T00%3A00%3A00.000000Z" in u for u, _ in rows)
@@ -45,21 +53,52 @@ def test_pages_are_fetched_with_retries(spark, tmp_path):
 
 
 def test_token_stays_out_of_the_plan(spark, tmp_path, capsys):
-    df = fetch_weather_pages(spark, BASE, 0, pages=1, token=TOKEN, transport=f"files:{tmp_path}", backoff="0")
-    df.explain(True)
-    assert TOKEN not in capsys.readouterr().out
+    api = http(tmp_path)
+    api.ask(spark, [(BASE, 1)], "").explain(True)
+    assert TOKEN not in capsys.readouterr().out + repr(api)
 
 
 def test_ingest_from_the_api_refilters_by_mark(spark, tmp_path):
     lake = Lake.fresh(spark, "rest")
-    write_answers(tmp_path, "1970-01-01T00:00:00.000000Z", {1: [{"status": 200, "body": json.dumps(RECORDS)}]})
 
-    def fetch(low):
-        return fetch_weather_pages(spark, BASE, low, pages=1, token=TOKEN, transport=f"files:{tmp_path}", backoff="0")
+    def fetch(low, landing):
+        return fetch_every_page(spark, http(tmp_path), [BASE], low, landing)
 
+    write_answers(tmp_path, "1970-01-01T00:00:00.000000Z", {1: [{"status": 200, "body": json.dumps(RECORDS)}], 2: EMPTY})
     batch = ingest_weather(spark, fetch, lake)
     assert batch.n_rows == 2
     assert current_marks(spark, lake)["api"] == micros("2024-01-03 04:00:00")
     # the next run sends the new mark; the server ignores it and repeats both records
-    write_answers(tmp_path, "2024-01-03T04:00:00.000000Z", {1: [{"status": 200, "body": json.dumps(RECORDS)}]})
+    write_answers(tmp_path, "2024-01-03T04:00:00.000000Z", {1: [{"status": 200, "body": json.dumps(RECORDS)}], 2: EMPTY})
     assert ingest_weather(spark, fetch, lake).n_rows == 0
+
+
+def _answers(spark, pages: dict[tuple[str, int], list[tuple[int, str]]]):
+    rows = [(e, p, k, *answer) for (e, p), answers in pages.items() for k, answer in enumerate(answers, 1)]
+    return spark.createDataFrame(rows, "endpoint string, page int, attempt int, status int, body string")
+
+
+def _load(spark, answers, block=2):
+    lake = Lake.fresh(spark, "live")
+    endpoints = [r.endpoint for r in answers.select("endpoint").distinct().collect()]
+    api = RecordedWeatherApi(answers)
+    return lake, lambda: ingest_weather(spark, lambda low, landing: fetch_every_page(spark, api, endpoints, low, landing, block), lake)
+
+
+def test_every_page_of_every_zone_is_loaded(spark):
+    """Many more pages than one block, retries, and pages behind the end that never answer well."""
+    def record(flight):
+        return json.dumps([{"flight_id": flight, "updated_at": "2024-01-03T00:00:00Z"}])
+
+    pages = {("a", p): [(503, "")] * (p % 4) + [(200, record(f"A{p}"))] for p in range(1, 24)}
+    pages |= {("a", 24): [(200, "[]")], ("a", 25): [(500, "")] * 9, ("b", 1): [(200, record("B1"))], ("c", 1): [(200, "[]")], ("c", 2): [(200, record("C2"))]}
+    lake, load = _load(spark, _answers(spark, pages))
+    assert load().n_rows == 24
+    assert {r.flight_id for r in read_bronze(spark, lake, "api").collect()} == {f"A{p}" for p in range(1, 24)} | {"B1"}
+
+
+def test_a_page_that_stays_broken_fails_the_load(spark):
+    lake, load = _load(spark, _answers(spark, {("a", 1): [(200, '[{"updated_at": "2024-01-03"}]')], ("a", 2): [(200, "[{")] * 5}))
+    with pytest.raises(PagesNotRecovered):
+        load()
+    assert read_bronze(spark, lake, "api").count() == 0 and current_marks(spark, lake)["api"] == 0
