@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aerolake.sinks.paths import shared_root
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``root`` (the component's smallest node) for every node with a link.
@@ -14,6 +16,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     larger and then towards smaller neighbours; the number of rounds grows with the logarithm
     of the component size.  Rounds are checkpointed to shared storage.
     """
+    shared_root(links.sparkSession)
     edges = links.filter("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct().checkpoint()
     before = None
     while (state := _state(edges)) != before:

@@ -197,4 +197,4 @@ def main_text(pages: DataFrame, classifier: np.ndarray) -> DataFrame:
         for some in pages:
             yield pd.Series(["\n".join(main_blocks(html, shared.value)) for html in some], dtype=object)
 
-    return pages.select("page_id", "url", F.pandas_udf(extract, "string", F.PandasUDFType.SCALAR_ITER)("html").alias("text"))
+    return pages.select("page_id", "url", F.pandas_udf(extract, "string")("html").alias("text"))

@@ -21,6 +21,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from aerolake.sinks.paths import shared_root
+
 NEAREST = 20
 #: Vectors that the centres are fitted on, and vectors that a list aims at.
 SAMPLE, LIST_VECTORS = 20_000, 1_000
@@ -46,7 +48,7 @@ def usable(column: str) -> Column:
 class ListIndex:
     """Centres of the lists, the rotation, and how many lists a query looks into."""
 
-    def __init__(self, sample: np.ndarray, longest: float, lists: int, nearest: int):
+    def __init__(self, sample: np.ndarray, longest: float, lists: int, nearest: int, n: int):
         rng = np.random.default_rng(3)
         self.longest, self.sample = longest, sample.astype(np.float32)
         self.rotation = np.linalg.qr(rng.standard_normal((sample.shape[1] + 1,) * 2))[0]
@@ -58,6 +60,9 @@ class ListIndex:
             np.add.at(sums, own, points)
             held = np.bincount(own, minlength=len(self.centres))
             self.centres = np.where(held[:, None] > 0, sums / np.maximum(held, 1)[:, None], self.centres)
+        # A query's first list has to fill its result, so lists with few of the n vectors go.
+        filled = held * n / len(points) > 4 * nearest
+        self.centres = self.centres[filled if filled.any() else slice(0, 1)]
         self.probes = self._probes(sample, points, rng.choice(len(sample), min(300, len(sample)), replace=False), nearest)
 
     def _probes(self, sample: np.ndarray, points: np.ndarray, asked: np.ndarray, nearest: int) -> int:
@@ -100,6 +105,7 @@ def nearest_vectors(vectors: DataFrame, queries: Column, nearest: int = NEAREST)
     in a result are searched, so a very common vector costs no more than others.
     """
     spark = vectors.sparkSession
+    shared_root(spark)
     good = vectors.filter(usable("embedding") & F.col("vec_id").isNotNull()).select(F.col("vec_id").cast("long"), "embedding")
     square = F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x.cast("double") * x.cast("double"))
     lengths = good.groupBy(F.size("embedding").alias("d")).agg(F.count("*").alias("n"), F.sqrt(F.max(square)).alias("longest")).collect()
@@ -114,7 +120,7 @@ def nearest_vectors(vectors: DataFrame, queries: Column, nearest: int = NEAREST)
     sample = np.array([r.embedding for r in good.filter(chosen).select("embedding").toLocalIterator()], np.float64).reshape(-1, most.d)
     if not len(sample):
         sample = np.array([good.first().embedding], np.float64)
-    index = ListIndex(sample, most.longest, max(1, min(MOST_LISTS, most.n // LIST_VECTORS)), nearest)
+    index = ListIndex(sample, most.longest, max(1, min(MOST_LISTS, most.n // LIST_VECTORS)), nearest, most.n)
 
     listed = _into_lists(searched, index, 1)
     asked = _into_lists(good.filter(queries), index, index.probes)
@@ -145,13 +151,14 @@ def _into_lists(vectors: DataFrame, index: ListIndex, lists: int) -> DataFrame:
                 values = _matrix(some.column("embedding"))
                 near = index.order(index.rotated(values, query=lists > 1), lists)
                 rows = pa.array(np.repeat(np.arange(len(values)), near.shape[1]))
+                first = pa.array(np.tile(np.arange(near.shape[1]) == 0, len(values)))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(near.ravel().astype(np.int32)), some.column("vec_id").take(rows), some.column("embedding").take(rows)],
-                    ["list", "vec_id", "embedding"],
+                    [pa.array(near.ravel().astype(np.int32)), first, some.column("vec_id").take(rows), some.column("embedding").take(rows)],
+                    ["list", "first", "vec_id", "embedding"],
                 )
 
     kind = vectors.schema["embedding"].dataType.simpleString()
-    return vectors.mapInArrow(assign, f"list int, vec_id long, embedding {kind}")
+    return vectors.mapInArrow(assign, f"list int, first boolean, vec_id long, embedding {kind}")
 
 
 def _matrix(column: pa.ListArray) -> np.ndarray:
@@ -169,7 +176,9 @@ def _scan_list(vectors: pd.DataFrame, queries: pd.DataFrame, index: ListIndex, n
     for first in range(0, len(queries), at_once):
         some = queries.iloc[first : first + at_once]
         asked, wanted = some["vec_id"].to_numpy(), np.stack(some["embedding"]).astype(np.float64)
-        q, x = _scan_columns(points, index.rotated(wanted, query=True).astype(np.float32), index.bounds(wanted, nearest))
+        # The nearest list is compared in full, so every query gets a whole result.
+        bounds = np.where(some["first"], np.inf, index.bounds(wanted, nearest)).astype(np.float32)
+        q, x = _scan_columns(points, index.rotated(wanted, query=True).astype(np.float32), bounds)
         other = ids[x] != asked[q]
         q, x = q[other], x[other]
         score = np.zeros(len(q))

@@ -1,7 +1,7 @@
 """Text quality by a vote of the nearest labelled documents.
 
 A text becomes counts of its words, of its word shapes (letters, digits and marks with runs
-folded, so ``WORD!!`` is ``A!``) and of words that repeat the word before them, all hashed into
+folded, so ``WORD!!`` is ``A!``) and of words that repeat one shortly before them, all hashed into
 a fixed number of terms.  A truncated singular value decomposition over the labelled documents
 turns the weighted counts into short latent vectors.  Every document is compared with all
 labelled vectors, in blocks, and the nearest ones vote with their cosine as weight.
@@ -44,7 +44,7 @@ def term_counts(text: bytes | None) -> np.ndarray:
     words = np.fromiter(map(crc32, found), np.int64, len(found)) % _WORDS
     shapes = np.fromiter(map(crc32, folded), np.int64, len(folded)) % _SHAPES + _WORDS
     counts = np.bincount(words, minlength=_TERMS) + np.bincount(shapes, minlength=_TERMS)
-    counts[-1] = sum(map(eq, found, found[1:]))
+    counts[-1] = max(sum(map(eq, found, found[lag:])) for lag in (1, 2, 3))
     return counts.astype(np.float32)
 
 
@@ -68,9 +68,11 @@ class NeighbourVote:
         return model
 
     def latent(self, counts: np.ndarray) -> np.ndarray:
-        """Unit vectors; a document without words stays zero.  Words and shapes weigh the same."""
+        """Unit vectors; a document without words stays zero.  Words, shapes and the share of
+        repeated words weigh the same."""
         terms = np.sqrt(counts) * self.weights
-        for part in (slice(0, _WORDS), slice(_WORDS, _TERMS)):
+        terms[:, -1] = np.sqrt(counts[:, -1] / np.maximum(counts[:, :_WORDS].sum(axis=1), 1))
+        for part in (slice(0, _WORDS), slice(_WORDS, _TERMS - 1)):
             terms[:, part] /= np.maximum(np.linalg.norm(terms[:, part], axis=1, keepdims=True), 1e-9)
         found = terms @ self.projection
         return found / np.maximum(np.linalg.norm(found, axis=1, keepdims=True), 1e-9)
@@ -113,4 +115,4 @@ def quality_score(model: NeighbourVote, docs: DataFrame) -> Column:
         for some in texts:
             yield pd.Series(shared.value.score(some.tolist()), dtype="float64")
 
-    return F.pandas_udf(score, "double", F.PandasUDFType.SCALAR_ITER)(F.col("text").cast("binary"))
+    return F.pandas_udf(score, "double")(F.col("text").cast("binary"))

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from aerolake.llm.logistic import fit_logistic, probability
 from aerolake.llm.words import labelled_sample, letter_words
+from aerolake.sinks.paths import shared_root
 
 #: Labelled documents that the chain learns from: toxic ones and others.
 TOXIC_DOCUMENTS = 1500
@@ -28,6 +29,11 @@ FEATURES = 400
 FOLDS = 3
 #: A feature counts only if so many different toxic documents hold it.
 LEAST_SUPPORT = 3
+#: ... and if its odds in toxic documents exceed those in others by so many standard errors.  Weaker
+#: ones are mostly chance, and a long clean text holds many of them.
+LEAST_SURE = 4.0
+#: Weak, as a single telling word can make a text toxic.
+PENALTY = 0.03
 #: A language is a category of its own if so many toxic documents are written in it.
 LEAST_EXAMPLES = 20
 _BEGINNINGS = (4, 5, 6, 7)
@@ -52,16 +58,16 @@ class ToxicityChain:
 
     @classmethod
     def fit(cls, columns: dict[bytes, int], x: np.ndarray, labels: np.ndarray, categories: list[str]) -> ToxicityChain:
-        """``labels`` has one column for each category.  Equal documents become one row with a weight."""
-        rows, n = np.unique(np.hstack([x, labels]), axis=0, return_counts=True)
-        x, labels = rows[:, : x.shape[1]].astype(float), rows[:, x.shape[1] :].astype(float)
-        fold, models = np.arange(len(rows)) % FOLDS, []
+        """``labels`` has one column for each category.  Equal documents of a fold become one row with a weight."""
+        fold = (np.arange(len(x)) % FOLDS).astype(x.dtype)[:, None]
+        rows, n = np.unique(np.hstack([x, labels, fold]), axis=0, return_counts=True)
+        x, labels, fold, models = rows[:, : x.shape[1]].astype(float), rows[:, x.shape[1] : -1].astype(float), rows[:, -1], []
         for k in range(len(categories)):
             unseen = np.zeros(len(rows))
             for f in range(FOLDS):
                 rest = fold != f
-                unseen[~rest] = probability(x[~rest], fit_logistic(x[rest], labels[rest, k], n[rest]))
-            models.append(fit_logistic(x, labels[:, k], n))
+                unseen[~rest] = probability(x[~rest], fit_logistic(x[rest], labels[rest, k], n[rest], PENALTY))
+            models.append(fit_logistic(x, labels[:, k], n, PENALTY))
             x = np.hstack([x, unseen[:, None]])
         return cls(columns, categories, models)
 
@@ -86,8 +92,9 @@ def train(docs: DataFrame, labels: DataFrame) -> ToxicityChain:
 
     The categories are abuse in each language that enough labelled toxic documents are written
     in (``lang`` of ``docs``), then ``toxic`` for any abuse.  Near copies among the sampled
-    documents count once.  Without toxic examples nothing is toxic.
+    documents count once.  Without toxic examples, or words that tell them apart, nothing is toxic.
     """
+    shared_root(docs.sparkSession)
     known = labels.filter("toxic IS NOT NULL").select("doc_id", "toxic")
     sampled = labelled_sample(docs, known.filter("toxic = 1"), TOXIC_DOCUMENTS).unionByName(
         labelled_sample(docs, known.filter("toxic = 0"), OTHER_DOCUMENTS)
@@ -104,7 +111,7 @@ def train(docs: DataFrame, labels: DataFrame) -> ToxicityChain:
         .agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
         .filter(F.col("toxic") >= LEAST_SUPPORT)
         .withColumn("sure", odds / F.sqrt(1 / a + 1 / b))
-        .filter("sure > 1")
+        .filter(F.col("sure") > LEAST_SURE)
         .orderBy(F.desc("sure"), "feature")
         .limit(FEATURES)
         .collect()
@@ -124,7 +131,7 @@ def train(docs: DataFrame, labels: DataFrame) -> ToxicityChain:
         x[k, list(r.held)] = 1
         y[k] = [r.toxic and r.lang == name for name in languages] + [r.toxic]
     categories = [f"toxic_{name}" for name in languages] + ["toxic"]
-    return ToxicityChain.fit(columns, x, y, categories) if toxic else ToxicityChain({}, ["toxic"], [np.array([-35.0])])
+    return ToxicityChain.fit(columns, x, y, categories) if columns else ToxicityChain({}, ["toxic"], [np.array([-35.0])])
 
 
 def _sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -155,4 +162,4 @@ def toxicity(model: ToxicityChain, docs: DataFrame) -> Column:
             parts = [some.iloc[i : i + _BLOCK].tolist() for i in range(0, len(some), _BLOCK)]
             yield pd.Series([row for part in parts for row in shared.value.score(part)], dtype=object)
 
-    return F.pandas_udf(score, "array<double>", F.PandasUDFType.SCALAR_ITER)("text")
+    return F.pandas_udf(score, "array<double>")("text")

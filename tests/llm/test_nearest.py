@@ -22,7 +22,7 @@ def test_recall_on_vectors_of_different_lengths(spark):
     for r in sorted(found.collect(), key=lambda r: (r.query_id, r.rank)):
         assert r.rank == len(got.setdefault(r.query_id, [])) + 1
         got[r.query_id].append(r.vec_id)
-    assert len(got) == 60
+    assert len(got) == 60 and all(len(v) == 10 for v in got.values())
     assert np.mean([len(set(v) & set(_exact(rows, q, 10))) / 10 for q, v in got.items()]) >= 0.9
 
 
