@@ -12,6 +12,7 @@ from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,8 +26,9 @@ DOCUMENTS_PER_LANGUAGE = 1500
 ROUNDS = 2
 _START = "▁"
 #: Letters of a longer run are scored as consecutive words of this length.
-_LONGEST_WORD = 40
-_KEEP_WORDS = 400_000
+_LONGEST_WORD = 24
+_KEEP_WORDS = 800_000
+_WORDS_AT_ONCE, _TEXTS_AT_ONCE = 4096, 1024
 #: Pseudo-count of every piece in every language.
 _SMOOTHING = 0.05
 
@@ -36,59 +38,83 @@ class PieceModel(dict):
 
     def __init__(self, pieces: list[str], languages: list[str], probabilities: np.ndarray):
         super().__init__()
-        self.languages = languages
-        self.pieces = {p: (i, tuple(row)) for i, (p, row) in enumerate(zip(pieces, probabilities.tolist()))}
-        self.longest = max(map(len, pieces), default=1)
-        self.unknown = tuple((probabilities.min(axis=0) / 10).tolist()) if len(pieces) else (1e-9,) * len(languages)
-        self.scores = np.zeros((1024, len(languages)))
+        self.pieces, self.languages = pieces, languages
+        # Two more rows: what is no piece, and a letter that is no piece of its own.
+        least = probabilities.min(axis=0, initial=1e-6, keepdims=True) / 10
+        self.probabilities = np.vstack([probabilities, np.zeros_like(least), least])
+        self.scores = np.zeros((0, len(languages)))
+        self.by_length = {}
+        for size in range(1, max(map(len, pieces), default=0) + 1):
+            rows = [i for i, piece in enumerate(pieces) if len(piece) == size]
+            keys = self._grown(_letters([pieces[i] for i in rows]))[-1][:, 0] if rows else np.zeros(0, np.uint64)
+            order = np.argsort(keys)
+            self.by_length[size] = keys[order], np.array(rows, np.int64)[order]
 
     def __reduce__(self):
-        pieces = list(self.pieces)
-        return PieceModel, (pieces, self.languages, np.array([p for _, p in self.pieces.values()]).reshape(len(pieces), -1))
-
-    def cuts(self, word: str) -> Iterator[tuple[int, int, int, tuple[float, ...]]]:
-        """Start, end, number and probabilities of every piece in the word, by ascending end.
-        A letter that is no piece of its own is an unknown piece, so every word has a cut."""
-        for end in range(1, len(word) + 1):
-            for start in range(max(0, end - self.longest), end):
-                if found := self.pieces.get(word[start:end]):
-                    yield start, end, *found
-                elif start == end - 1:
-                    yield start, end, -1, self.unknown
-
-    def forward(self, word: str) -> list[list[float]]:
-        """Probability of each prefix in each language, over all ways to cut it."""
-        n = len(self.languages)
-        total = [[1.0] * n] + [[0.0] * n for _ in word]
-        for start, end, _, p in self.cuts(word):
-            total[end] = [t + a * b for t, a, b in zip(total[end], total[start], p)]
+        return PieceModel, (self.pieces, self.languages, self.probabilities[:-2])
+
+    @staticmethod
+    def _grown(letters: np.ndarray, most: int = 1 << 30) -> list[np.ndarray]:
+        """Hashes of all runs of 1, 2, ... letters, by their start."""
+        runs = [letters.astype(np.uint64)]
+        for size in range(2, min(most, letters.shape[1]) + 1):
+            runs.append(runs[-1][:, :-1] * np.uint64(0x9E3779B97F4A7C15) + letters[:, size - 1 :])
+        return runs
+
+    def cuts(self, words: list[str]) -> list[np.ndarray]:
+        """For words of one length: the piece of each size (list) of every word (rows) at each start."""
+        found = []
+        for size, runs in enumerate(self._grown(_letters(words), len(self.by_length)), 1):
+            keys, rows = self.by_length[size]
+            piece = np.full(runs.shape, len(self.pieces) + (size == 1))
+            if len(keys):
+                at = np.minimum(np.searchsorted(keys, runs), len(keys) - 1)
+                piece = np.where(keys[at] == runs, rows[at], piece)
+            found.append(piece)
+        return found or [np.full((len(words), len(words[0])), len(self.pieces) + 1)]
+
+    def forward(self, cuts: list[np.ndarray]) -> list[np.ndarray]:
+        """Probability of every prefix of the words in each language, over all ways to cut it."""
+        words, length = cuts[0].shape
+        total = [np.ones((words, len(self.languages)))]
+        for end in range(1, length + 1):
+            total.append(sum(total[end - k] * self.probabilities[cuts[k - 1][:, end - k]] for k in range(1, min(end, len(cuts)) + 1)))
         return total
 
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= _KEEP_WORDS:
-            raise OverflowError
-        if len(self) == len(self.scores):
-            self.scores = np.concatenate([self.scores, np.zeros_like(self.scores)])
-        row = self[word] = len(self)
-        self.scores[row] = sum((np.log(self.forward(w)[-1]) for w in spelled(word)), np.zeros(len(self.languages)))
-        return row
-
-    def predict(self, text: str | None) -> tuple[str, float]:
-        """The likeliest language and its probability against the others."""
-        if not text or not self.languages or next(filter(str.isalpha, text), None) is None:
-            return UNDETERMINED, 0.0
-        found = letter_words(text)
-        total = np.zeros(len(self.languages))
-        for at in range(0, len(found), 100_000):
-            some = found[at : at + 100_000]
-            try:
-                rows = [self[w] for w in some]
-            except OverflowError:
-                self.clear()
-                rows = [self[w] for w in some]
-            total += self.scores[rows].sum(axis=0)
-        best = int(total.argmax())
-        return self.languages[best], float(1 / np.exp(total - total[best]).sum())
+    def learn(self, words: set[bytes]) -> None:
+        """Score words that are not known yet, all those of one length together."""
+        parts = defaultdict(list)
+        for row, word in enumerate(words, len(self)):
+            self[word] = row
+            for part in spelled(word):
+                parts[len(part)].append((part, row))
+        self.scores = np.concatenate([self.scores, np.zeros((len(words), len(self.languages)))])
+        for some in parts.values():
+            for at in range(0, len(some), _WORDS_AT_ONCE):
+                spelling, rows = zip(*some[at : at + _WORDS_AT_ONCE])
+                np.add.at(self.scores, list(rows), np.log(self.forward(self.cuts(list(spelling)))[-1]))
+
+    def predict(self, texts: list[str | None]) -> list[tuple[str, float]]:
+        """The likeliest language of each whole text and its probability against the others."""
+        found, out = [letter_words(t) for t in texts], []
+        new = set().union(*found) - self.keys()
+        if len(self) + len(new) > _KEEP_WORDS:
+            self.clear()
+            self.scores, new = self.scores[:0], set().union(*found)
+        self.learn(new)
+        for text, words in zip(texts, found):
+            if not text or not self.languages or next(filter(str.isalpha, text), None) is None:
+                out.append((UNDETERMINED, 0.0))
+                continue
+            total = self.scores[np.fromiter(map(self.__getitem__, words), np.int64, len(words))].sum(axis=0)
+            best = int(total.argmax())
+            out.append((self.languages[best], float(1 / np.exp(total - total[best]).sum())))
+        return out
+
+
+def _letters(words: list[str]) -> np.ndarray:
+    """Code points of words of one length, a row for each."""
+    return np.array(words).view(np.uint32).reshape(len(words), -1)
 
 
 def spelled(word: bytes) -> list[str]:
@@ -143,36 +169,38 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _expect(batches: Iterator[pa.RecordBatch], model: PieceModel) -> Iterator[pa.RecordBatch]:
     """How often each piece is expected in the counted words, over all ways to cut them."""
-    number, expected = {name: i for i, name in enumerate(model.languages)}, Counter()
+    expected, parts = np.zeros((len(model.probabilities), len(model.languages))), defaultdict(list)
     for batch in batches:
         for lang, coded, n in zip(*(batch.column(c).to_pylist() for c in ("lang", "word", "n"))):
-            k = number[lang]
             for word in spelled(coded):
-                cuts = [(start, end, piece, p[k]) for start, end, piece, p in model.cuts(word)]
-                before, behind = [1.0] + [0.0] * len(word), [0.0] * len(word) + [1.0]
-                for start, end, _, p in cuts:
-                    before[end] += before[start] * p
-                for start, end, _, p in reversed(cuts):
-                    behind[start] += behind[end] * p
-                for start, end, piece, p in cuts:
-                    if piece >= 0:
-                        expected[piece, k] += n * before[start] * p * behind[end] / before[-1]
-    keys = list(expected)
-    yield pa.RecordBatch.from_arrays(
-        [pa.array([p for p, _ in keys], pa.int32()), pa.array([k for _, k in keys], pa.int32()), pa.array(expected.values(), pa.float64())],
-        ["piece", "language", "n"],
-    )
+                parts[lang, len(word)].append((word, n))
+    for (lang, length), some in parts.items():
+        k = model.languages.index(lang)
+        for at in range(0, len(some), _WORDS_AT_ONCE):
+            words, n = zip(*some[at : at + _WORDS_AT_ONCE])
+            cuts = model.cuts(list(words))
+            before = [total[:, k] for total in model.forward(cuts)]
+            behind, p = [np.ones(len(words))], model.probabilities[:, k]
+            for start in range(length - 1, -1, -1):
+                sizes = range(1, min(length - start, len(cuts)) + 1)
+                behind.insert(0, sum(p[cuts[size - 1][:, start]] * behind[size - 1] for size in sizes))
+            for size, pieces in enumerate(cuts, 1):
+                for start in range(length - size + 1):
+                    held = before[start] * p[pieces[:, start]] * behind[start + size] * n / before[-1]
+                    expected[:, k] += np.bincount(pieces[:, start], held, len(p))
+    piece, language = np.nonzero(expected[: len(model.pieces)])
+    columns = [piece.astype(np.int32), language.astype(np.int32), expected[piece, language]]
+    yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["piece", "language", "n"])
 
 
 def predict_language(docs: DataFrame, model: PieceModel, *keep: str | Column) -> DataFrame:
     """``lang_pred`` and ``score`` of every row's whole text, beside the columns to keep."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    def predict(texts: Iterator) -> Iterator:
-        import pandas as pd
-
+    def predict(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for some in texts:
-            yield pd.DataFrame([shared.value.predict(t) for t in some], columns=["lang_pred", "score"])
+            parts = (some.iloc[at : at + _TEXTS_AT_ONCE].tolist() for at in range(0, len(some), _TEXTS_AT_ONCE))
+            yield pd.DataFrame([row for part in parts for row in shared.value.predict(part)], columns=["lang_pred", "score"])
 
-    found = F.pandas_udf(predict, "lang_pred string, score double", F.PandasUDFType.SCALAR_ITER)
+    found = F.pandas_udf(predict, "lang_pred string, score double")
     return docs.select(*keep, found("text").alias("found")).select("*", "found.*").drop("found")
