@@ -32,17 +32,18 @@ def least_loaded(sizes: dict[int, int], shards: int) -> dict[int, int]:
 def deal_into_shards(docs: DataFrame, folder: str, shards: int = SHARDS) -> DataFrame:
     """``doc_id``, ``size``, ``text_crc32``, ``shard`` and ``slot`` for each row of ``docs``.
 
-    A row's size is the UTF-8 bytes of its text plus one.  Equal texts share a shard, and so do
-    null ones.  Slots count the rows of a shard from 0 without gaps.  Intermediate tables go below
+    A row's size is the UTF-8 bytes of its text plus one; a null text counts as empty.  Equal
+    texts share a shard.  Slots count the rows of a shard from 0 without gaps.  Intermediate tables go below
     ``folder``, on shared storage.
     """
     spark = docs.sparkSession
+    text = F.coalesce("text", F.lit(""))
     docs.select(
         F.monotonically_increasing_id().alias("row"),
         F.col("doc_id").cast("long"),
-        (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long").alias("size"),
-        F.crc32(F.col("text").cast("binary")).alias("text_crc32"),
-        F.xxhash64("text", F.octet_length("text")).alias("group"),
+        (F.octet_length(text) + 1).cast("long").alias("size"),
+        F.crc32(text.cast("binary")).alias("text_crc32"),
+        F.xxhash64(text).alias("group"),
     ).write.parquet(f"{folder}/rows")
     rows = spark.read.parquet(f"{folder}/rows")
 
