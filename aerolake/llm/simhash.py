@@ -77,7 +77,8 @@ def near_duplicates(docs: DataFrame, folder: str, size: int = SHINGLE_WORDS, mos
     known = distinct.join(member, distinct["fingerprint"] == member["node"], "left").select(
         "fingerprint", "first", F.coalesce("root", "fingerprint").alias("root")
     )
-    smallest = known.groupBy("root").agg(F.min("first").alias("component_id"))
+    # Stored, so that the join can split a group with very many fingerprints.
+    smallest = known.groupBy("root").agg(F.min("first").alias("component_id")).checkpoint()
     known.join(smallest, "root").select("fingerprint", "component_id").write.parquet(f"{folder}/components")
     return stored.join(spark.read.parquet(f"{folder}/components"), "fingerprint").select("doc_id", "fingerprint", "component_id")
 
