@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from math import log
 from zlib import crc32
 
 import numpy as np
@@ -25,13 +26,13 @@ from aerolake.sinks.paths import shared_root
 #: Labelled documents that the chain learns from: toxic ones and others.
 TOXIC_DOCUMENTS = 1500
 OTHER_DOCUMENTS = 3000
-FEATURES = 400
+FEATURES = 1000
 FOLDS = 3
 #: A feature counts only if so many different toxic documents hold it.
 LEAST_SUPPORT = 3
-#: ... and if its odds in toxic documents exceed those in others by so many standard errors.  Weaker
-#: ones are mostly chance, and a long clean text holds many of them.
-LEAST_SURE = 4.0
+#: ... and if chance would place it in toxic documents so one-sidedly with a probability of at most
+#: exp(-8).  Weaker ones are mostly chance, and a long clean text holds many of them.
+LEAST_SURE = 8.0
 #: Weak, as a single telling word can make a text toxic.
 PENALTY = 0.03
 #: A language is a category of its own if so many toxic documents are written in it.
@@ -103,14 +104,12 @@ def train(docs: DataFrame, labels: DataFrame) -> ToxicityChain:
     size = {r["toxic"]: r["count"] for r in some.groupBy("toxic").count().collect()}
     toxic, other = size.get(1, 0), size.get(0, 0)
 
-    a, b = F.col("toxic") + 0.5, F.col("other") + 0.5
-    odds = F.log(a / (toxic + 1)) - F.log(b / (other + 1))
     telling = (
         some.mapInPandas(_list_features, "feature binary, toxic long, other long")
         .groupBy("feature")
         .agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
         .filter(F.col("toxic") >= LEAST_SUPPORT)
-        .withColumn("sure", odds / F.sqrt(1 / a + 1 / b))
+        .withColumn("sure", _sureness(toxic, other))
         .filter(F.col("sure") > LEAST_SURE)
         .orderBy(F.desc("sure"), "feature")
         .limit(FEATURES)
@@ -134,6 +133,16 @@ def train(docs: DataFrame, labels: DataFrame) -> ToxicityChain:
     return ToxicityChain.fit(columns, x, y, categories) if columns else ToxicityChain({}, ["toxic"], [np.array([-35.0])])
 
 
+def _sureness(toxic: int, other: int) -> Column:
+    """How surely a feature tells toxic documents from others: half the log-likelihood ratio of its
+    counts ``toxic`` and ``other`` in so many documents; zero if others hold it as often.  It bounds
+    the negative log of the probability by chance, also for a rare feature that no other document holds."""
+    t, o, total = F.col("toxic"), F.col("other"), max(1, toxic + other)
+    ratio = t * (F.log(t / (t + o)) - log(max(1, toxic) / total))
+    ratio += F.when(o > 0, o * (F.log(o / (t + o)) - log(max(1, other) / total))).otherwise(0.0)
+    return F.when(t * other > o * toxic, ratio).otherwise(0.0)
+
+
 def _sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """The smallest word hashes of a text, which near copies share."""
     for b in batches:

@@ -82,3 +82,19 @@ def test_toxicity_of_unseen_texts(spark):
     assert found[None][-1] < 0.5 and found[900][-1] < 0.5
     none = toxicity.train(docs, labels.filter("toxic = 0"))
     assert docs.select(toxicity.toxicity(none, docs).alias("p")).filter("p[0] > 0.01").count() == 0
+
+
+@pytest.mark.parametrize(("toxic", "other", "insults", "held"), [(1500, 3000, 100, 1), (11, 75, 4, 2)])
+def test_rare_insults_and_small_tables(spark, toxic, other, insults, held):
+    """Made-up insults that no clean document holds: each in 1% of many toxic documents, or in half of a few."""
+    rng = random.Random(4)
+    names = ["".join(rng.choices("bdfgklmnprtvz", k=9)) for _ in range(insults)]
+    rows = []
+    for i in range(toxic + other + insults):
+        abuse = [names[(i + k) % insults] for k in range(held)] if i < toxic or i >= toxic + other else []
+        rows.append((i, " ".join([_prose(rng, "xa", 30, 6), *abuse]), "xa"))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(i, int(i < toxic)) for i in range(toxic + other)], "doc_id long, toxic int")
+    model = toxicity.train(docs, labels)
+    found = {r.doc_id for r in docs.select("doc_id", toxicity.toxicity(model, docs).alias("p")).filter("element_at(p, -1) >= 0.5").collect()}
+    assert found == {i for i, _, _ in rows if i < toxic or i >= toxic + other}
