@@ -178,12 +178,11 @@ class RecordedWeatherApi:
     rows in order of attempt, until one is usable; a page without rows is an empty array."""
 
     answers: DataFrame
-    max_attempts: int = 4
 
     def ask(self, spark: SparkSession, requests: list[tuple[str, int]], updated_after: str) -> DataFrame:
         allow_repeated_keys(spark)
         asked = _requests(spark, requests, updated_after)
-        found = self.answers.filter(F.col("attempt") <= self.max_attempts).join(F.broadcast(asked), ["endpoint", "page"], "right")
+        found = self.answers.join(F.broadcast(asked), ["endpoint", "page"], "right")
         usable = F.when((F.col("status") == 200) & is_json_array("body"), F.col("attempt"))
         first = F.min(usable).over(Window.partitionBy("endpoint", "page"))
         got = found.withColumn("first", first).filter("attempt IS NULL OR first IS NULL OR attempt <= first")

@@ -102,3 +102,14 @@ def test_a_page_that_stays_broken_fails_the_load(spark):
     with pytest.raises(PagesNotRecovered):
         load()
     assert read_bronze(spark, lake, "api").count() == 0 and current_marks(spark, lake)["api"] == 0
+
+
+def test_a_page_that_answers_well_late_is_loaded(spark):
+    """However many attempts a recorded page needs; what it answered afterwards does not count."""
+    def record(flight):
+        return json.dumps([{"flight_id": flight, "updated_at": "2024-01-03T00:00:00Z"}])
+
+    pages = {("a", 1): [(503, "")] * 6 + [(200, record("late")), (200, record("later"))], ("a", 2): [(429, "")] * 4 + [(200, "[]")]}
+    lake, load = _load(spark, _answers(spark, pages))
+    assert load().n_rows == 1
+    assert [r.flight_id for r in read_bronze(spark, lake, "api").collect()] == ["late"]
