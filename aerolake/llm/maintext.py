@@ -40,29 +40,40 @@ _CLOSED_BY = {
     "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"td", "th", "tr"}, "body": {"head"},
 }
 
-CONTENT, FORM, BOILERPLATE = 2, -1, -2
+CONTENT, LIKELY, FORM, BOILERPLATE = 2, 1, -1, -2
 _LANDMARKS = {
     "article": CONTENT, "main": CONTENT, "nav": BOILERPLATE, "aside": BOILERPLATE, "footer": BOILERPLATE, "menu": BOILERPLATE,
     "dialog": BOILERPLATE, "search": BOILERPLATE, "form": FORM,
 }
-#: Words in class names, ids and roles that mark what is not the article, wherever they stand.
+#: Class names, ids and roles of these words mark what is not the article.
 _BOILERPLATE_WORDS = frozenset(
     "ad ads advert adverts advertisement advertising adsense sponsor sponsored promo promotion banner cookie cookies consent gdpr notice notices"
     " alert warning disclaimer popup modal overlay newsletter subscribe subscription signup login register share sharing social follow related"
     " recommended recommendations sidebar widget widgets menu menus nav navbar navigation breadcrumb breadcrumbs pagination pager toolbar footer"
     " copyright comment comments commentlist respond reply replies disqus discussion feedback search complementary contentinfo".split()
 )
+#: Those that can also be what a part of an article is about.  Inside one they mark nothing on their own.
+_TOPIC_WORDS = frozenset(
+    "alert banner consent cookie cookies copyright discussion disclaimer feedback follow navigation notice notices promotion register related"
+    " search social warning".split()
+)
+#: Words that may stand beside them in a name.  Any other one, as in ``has-sidebar`` or ``comments-open``, makes
+#: the name say something about the element instead of what it is.
+_BESIDE_WORDS = frozenset(
+    "site page global top bottom main primary secondary post posts article articles entry story list links link buttons button box bar block"
+    " item items area section form container wrapper inner".split()
+)
 #: Words that mark the top of a page, but inside an article only its own heading.
 _HEADER_WORDS = frozenset("header masthead topbar".split())
 _CONTENT_WORDS = frozenset("article content main post entry story maincontent articlebody".split())
 _WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 
-#: What landmarks add to the score of the blocks below them.
-_WEIGHT = {CONTENT: 6.0, 0: 0.0, FORM: -3.0, BOILERPLATE: -6.0}
+#: What landmarks add to the score of the blocks below them.  Long running text, or content all around, outweighs boilerplate.
+_WEIGHT = {CONTENT: 6.0, LIKELY: 3.0, 0: 0.0, FORM: -3.0, BOILERPLATE: -3.5}
 #: The classifier without training: long text with sentence marks speaks for content, links against it.
 #: (log of letters, sentence marks for each word, share of linked text, list item, heading, intercept)
 _USUAL = np.array([1.0, 3.0, -5.0, -0.5, 0.5, -3.5])
-_MOST = 2.5
+_MOST = 4.0
 _NEIGHBOURS, _SIBLINGS = 1.5, 0.75
 
 
@@ -146,12 +157,25 @@ class PageBlocks(HTMLParser):
         above = self.open[-1][2]
         if above is None or tag in _HIDDEN:
             return None
-        if above == BOILERPLATE or tag in ("html", "body"):
+        if tag in ("html", "body"):
             return above
-        words = {w.lower() for name, value in attrs if value and name in ("class", "id", "role") for w in _WORD.findall(value)}
-        if words & _BOILERPLATE_WORDS or (above != CONTENT and (tag == "header" or words & _HEADER_WORDS)):
+        names = [{w.lower() for w in _WORD.findall(n)} for key, value in attrs if value and key in ("class", "id", "role") for n in value.split()]
+        if any(_is_boilerplate(name, above > 0) for name in names) or (above <= 0 and tag == "header"):
             return BOILERPLATE
-        return _LANDMARKS.get(tag) or (CONTENT if words & _CONTENT_WORDS else above)
+        if above == BOILERPLATE:
+            # The main element is content wherever it stands.  An article is likely what the marked wrapper
+            # is around, but can be a teaser; within another article it is a comment.
+            inside = any((mark or 0) > 0 for _, _, mark in self.open)
+            return CONTENT if tag == "main" else LIKELY if tag == "article" and not inside else above
+        return _LANDMARKS.get(tag) or (CONTENT if any(name & _CONTENT_WORDS for name in names) else above)
+
+
+def _is_boilerplate(name: set[str], in_content: bool) -> bool:
+    """Whether a whole class name, id or role, given by its words, marks boilerplate."""
+    telling = name & (_BOILERPLATE_WORDS if in_content else _BOILERPLATE_WORDS | _HEADER_WORDS)
+    if not telling or name - telling - _BESIDE_WORDS:
+        return False
+    return not in_content or len(telling) > 1 or not telling <= _TOPIC_WORDS
 
 
 def main_blocks(html: str | None, classifier: np.ndarray = _USUAL) -> list[str]:

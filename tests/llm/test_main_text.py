@@ -48,6 +48,31 @@ def test_boilerplate_is_left_out(body, expected):
     assert main_blocks(AROUND % body) == expected
 
 
+@pytest.mark.parametrize(
+    "body",
+    [
+        "<div class='page has-sidebar'><article><h1>Title</h1><p>%s</p></article></div>",
+        "<article class='post comments-open'><h1>Title</h1><p>%s</p></article>",
+        "<div class='widget'><main><h1>Title</h1><p>%s</p></main></div>",
+        "<div class='sidebar'><article><h1>Title</h1><p>%s</p></article></div>",
+        "<article><h1>Title</h1><section class='discussion'><p>%s</p></section></article>",
+        "<article><h1>Title</h1><div class='warning'><p>%s</p></div></article>",
+        "<article><h1>Title</h1><section class='related-work'><p>%s</p></section></article>",
+    ],
+)
+def test_telling_words_do_not_hide_an_article(body):
+    assert main_blocks(AROUND % (body % LONG)) == ["Title", LONG.strip()]
+
+
+def test_long_running_text_outweighs_a_marked_wrapper():
+    assert main_blocks(AROUND % ("<div class='widget'>" + f"<p>{LONG * 12}</p>" * 5 + "</div>")) == [(LONG * 12).strip()] * 5
+
+
+def test_teasers_stay_out():
+    teasers = "<div class='related-posts'><article><h3><a href='/a'>Another title</a></h3></article></div>"
+    assert main_blocks(AROUND % f"<article><p>{LONG}</p></article>{teasers}") == [LONG.strip()]
+
+
 def test_broken_and_missing_pages():
     for html in (None, "", "<", "<p", "</p></div>", "<script>", "&#xFFFFFF;", "<a><a><li></a>" * 50):
         assert isinstance(main_blocks(html), list)
