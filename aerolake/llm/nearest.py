@@ -101,7 +101,8 @@ def nearest_vectors(vectors: DataFrame, queries: Column, nearest: int = NEAREST)
     which ``queries`` holds.
 
     ``vectors`` has ``vec_id`` and ``embedding``.  Unusable vectors and those of another length
-    than most take no part.  Ties go to the smaller id.  Of equal vectors only the ids that can be
+    than most take no part.  Ties go to the smaller id.  Rows with the same id are one vector, found
+    once and with one result; if their embeddings differ, the largest product counts.  Of equal vectors only the ids that can be
     in a result are searched, so a very common vector costs no more than others.
     """
     spark = vectors.sparkSession
@@ -113,17 +114,17 @@ def nearest_vectors(vectors: DataFrame, queries: Column, nearest: int = NEAREST)
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     most = max(lengths, key=lambda r: (r.n, r.d))
     good = good.filter(F.size("embedding") == most.d)
-    copy = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
-    searched = good.withColumn("copy", copy).filter(F.col("copy") <= nearest + 1).drop("copy")
+    copy = F.dense_rank().over(Window.partitionBy("embedding").orderBy("vec_id"))
+    searched = good.withColumn("copy", copy).filter(F.col("copy") <= nearest + 1).drop("copy").distinct()
 
     chosen = F.pmod(F.xxhash64("vec_id"), F.lit(1 << 30)) < int(min(1.0, SAMPLE / most.n) * (1 << 30)) + 1
-    sample = np.array([r.embedding for r in good.filter(chosen).select("embedding").toLocalIterator()], np.float64).reshape(-1, most.d)
+    sample = np.array([r.embedding for r in good.filter(chosen).distinct().select("embedding").toLocalIterator()], np.float64).reshape(-1, most.d)
     if not len(sample):
         sample = np.array([good.first().embedding], np.float64)
     index = ListIndex(sample, most.longest, max(1, min(MOST_LISTS, most.n // LIST_VECTORS)), nearest, most.n)
 
     listed = _into_lists(searched, index, 1)
-    asked = _into_lists(good.filter(queries), index, index.probes)
+    asked = _into_lists(good.filter(queries).distinct(), index, index.probes)
     counts = listed.groupBy("list").agg(F.ceil(F.count("*") / BLOCK_VECTORS).cast("int").alias("vector_blocks"))
     counts = counts.join(asked.groupBy("list").agg(F.ceil(F.count("*") / BLOCK_QUERIES).cast("int").alias("query_blocks")), "list").checkpoint()
     part = F.pmod(F.xxhash64("vec_id"), F.col("own")).cast("int")
@@ -140,6 +141,7 @@ def nearest_vectors(vectors: DataFrame, queries: Column, nearest: int = NEAREST)
         .applyInPandas(partial(_scan_list, index=index, nearest=nearest), _FOUND)
     )
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    found = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     return found.withColumn("rank", rank).filter(F.col("rank") <= nearest).select("query_id", "rank", "vec_id", "score")
 
 
@@ -171,7 +173,7 @@ def _scan_list(vectors: pd.DataFrame, queries: pd.DataFrame, index: ListIndex, n
     if vectors.empty or queries.empty:
         return out[0]
     ids, original = vectors["vec_id"].to_numpy(), np.stack(vectors["embedding"]).astype(np.float64)
-    points = index.rotated(original).astype(np.float32)
+    points, repeated = index.rotated(original).astype(np.float32), len(np.unique(ids)) < len(ids)
     at_once = max(1, _PAIRS // len(points))
     for first in range(0, len(queries), at_once):
         some = queries.iloc[first : first + at_once]
@@ -187,6 +189,9 @@ def _scan_list(vectors: pd.DataFrame, queries: pd.DataFrame, index: ListIndex, n
             score[pair] = (original[x[pair]] * wanted[q[pair]]).sum(axis=1)
         order = np.lexsort((ids[x], -score, q))
         q, x, score = q[order], x[order], score[order]
+        if repeated:
+            once = ~pd.DataFrame({"q": q, "id": ids[x]}).duplicated().to_numpy()
+            q, x, score = q[once], x[once], score[once]
         best = np.arange(len(q)) - np.searchsorted(q, q) < nearest
         out.append(pd.DataFrame({"query_id": asked[q[best]], "vec_id": ids[x[best]], "score": score[best]}))
     return pd.concat(out, ignore_index=True)

@@ -36,3 +36,14 @@ def test_copies_ties_and_unusable_vectors(spark):
     assert {r.query_id for r in found} == {*range(0, 40, 5), 105}
     assert nearest_vectors(vectors.limit(0), F.lit(True)).count() == 0
     assert nearest_vectors(vectors.filter("vec_id = 0"), F.lit(True)).count() == 0
+
+
+def test_repeated_ids_are_one_vector(spark):
+    rng = np.random.default_rng(2)
+    rows = [(i, rng.standard_normal(8).tolist()) for i in range(60)]
+    vectors = spark.createDataFrame([*rows, *rows, *rows[:5], (70, [9.0] * 8), (70, [8.0] * 8)], "vec_id long, embedding array<float>")
+    found = sorted(nearest_vectors(vectors, F.col("vec_id") < 5, 10).collect(), key=lambda r: (r.query_id, r.rank))
+    for query in range(5):
+        got = [r for r in found if r.query_id == query]
+        assert [r.rank for r in got] == list(range(1, 11))
+        assert [r.vec_id for r in got] == _exact([*rows, (70, [(9.0 if sum(rows[query][1]) > 0 else 8.0)] * 8)], query, 10)
