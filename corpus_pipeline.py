@@ -30,9 +30,17 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of every near-duplicate group; those without an id stay."""
-    copies = near_duplicates(docs, fresh_dir(spark, "near-duplicates")).filter("doc_id <> component_id")
-    return docs.join(copies.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """One row of every near-duplicate group: that with the smallest id, or the first of them if the
+    id is repeated.  A row without an id stays only if its group has no other.  Rows are numbered and
+    stored first, because ids need not tell them apart."""
+    work = fresh_dir(spark, "near-duplicates")
+    docs.withColumn("row", F.monotonically_increasing_id()).write.parquet(f"{work}/rows")
+    rows = spark.read.parquet(f"{work}/rows")
+    groups = near_duplicates(rows.select(F.col("row").alias("doc_id"), "text"), f"{work}/groups")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "row"))
+    grouped = groups.select(F.col("doc_id").alias("row"), F.col("component_id").alias("group")).join(rows.select("row", "doc_id"), "row")
+    kept = grouped.groupBy("group").agg(first.alias("first")).select("first.row")
+    return rows.join(kept, "row", "left_semi").select(docs.columns)
 
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

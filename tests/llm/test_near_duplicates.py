@@ -11,6 +11,7 @@ from xxhash import xxh64_intdigest
 
 from aerolake.llm.components import connected_components
 from aerolake.llm.simhash import fingerprint, linked_fingerprints, near_duplicates
+from corpus_pipeline import keep_one_of_each_group
 
 
 def _roots(n, links):
@@ -67,3 +68,11 @@ def test_documents_get_the_smallest_id_of_their_group(spark, tmp_path):
     got = near_duplicates(docs.withColumn("fingerprint", F.lit("x")), str(tmp_path / "a")).collect()
     assert sorted((r.doc_id or 0, r.component_id) for r in got) == [(0, 3), (2, 2), (3, 3), (5, 3), (7, 2), (9, 9), (9, 9)]
     assert near_duplicates(docs.limit(0), str(tmp_path / "b")).count() == 0
+
+
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    a, b, c, d = (" ".join(f"{name}{i}" for i in range(300)) for name in ("north", "east", "south", "west"))
+    rows = [(1, a), (1, a), (2, b), (3, b), (3, c), (None, d), (None, d), (None, a)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = keep_one_of_each_group(spark, docs, "").collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == sorted([(1, a), (2, b), (3, c), (0, d)])
