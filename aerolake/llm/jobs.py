@@ -6,14 +6,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolake.llm import language, maintext, quality, toxicity
+from aerolake.llm import filteraudit, language, maintext, merkle, quality, toxicity
 from aerolake.llm.contamination import COVERAGE_ONE_IN, find_passages
 from aerolake.llm.encoding import default_tokenizer
 from aerolake.llm.nearest import nearest_vectors
 from aerolake.llm.packing import place_pieces, store_pieces
+from aerolake.llm.repeatedlines import drop_repeated_lines
 from aerolake.llm.sharding import deal_into_shards
 from aerolake.llm.simhash import near_duplicates
 from aerolake.llm.tokenfiles import read_token_files, write_token_files
+from aerolake.llm.words import lower_ascii
 from aerolake.sinks.paths import fresh_dir
 
 
@@ -114,3 +116,36 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         ((F.col("n_hit") > 0) & (F.col("n_hit") * COVERAGE_ONE_IN >= F.col("n_words"))).alias("contaminated"),
     )
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five text filters removes from every source, in every order of the filters."""
+    sets = filteraudit.failing_sets(_table(spark, folder, "documents"), _table(spark, folder, "labels"), fresh_dir(spark, "filter-audit"))
+    return filteraudit.audit_orders(filteraudit.audit_edges(sets))
+
+
+def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Merkle proof of every document, checked against texts of which a fifth has lost its capitals."""
+    docs, work = _table(spark, folder, "documents"), fresh_dir(spark, "manifest")
+    changed = F.coalesce(_fold(5) == 0, F.lit(False))
+    found = F.when(changed, lower_ascii(F.col("text"))).otherwise(F.col("text"))
+    columns = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    digest = merkle.row_digest(*columns, F.col("text"))
+    leaves = docs.select(F.col("source").alias("group"), "doc_id", digest.alias("digest"), merkle.row_digest(*columns, found).alias("found"))
+    manifest = merkle.build_manifest(leaves, work)
+    if manifest is None:
+        return spark.createDataFrame([], "doc_id long, leaf string, subroot string, root string, proof_sha256 string, folded_root string, verified boolean")
+    return merkle.check_rows(manifest, work).select(
+        "doc_id",
+        *[merkle.as_hex(F.col(c)).alias(c) for c in ("leaf", "subroot", "root")],
+        F.sha2(merkle.as_hex(F.col("proof")), 256).alias("proof_sha256"),
+        merkle.as_hex(F.col("folded")).alias("folded_root"),
+        (F.col("folded") == F.col("root")).alias("verified"),
+    )
+
+
+def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """How many lines of every document many others repeat, and the checksum of what stays."""
+    return drop_repeated_lines(_table(spark, folder, "documents")).select(
+        "doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256")
+    )

@@ -1,10 +1,15 @@
-"""Words and samples that the text classifiers share."""
+"""Words, letters and samples that the text operators share."""
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: ASCII white space.
+WHITE_SPACE = " \t\n\x0b\x0c\r"
+
 #: Every ASCII character but a letter becomes a space.
 _LETTERS = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in range(256))
 
@@ -14,6 +19,12 @@ def letter_words(text: str | None) -> list[bytes]:
     return text.lower().encode().translate(_LETTERS).split() if text else []
 
 
+def lower_ascii(text: Column) -> Column:
+    """The text with A to Z in lower case and every other letter as it is."""
+    plain = F.octet_length(text) == F.char_length(text)
+    return F.when(plain, F.lower(text)).otherwise(F.translate(text, ascii_uppercase, ascii_lowercase))
+
+
 def hash_share(key: str, wanted: int, available: int) -> Column:
     """True for about ``wanted`` of ``available`` rows, always the same ones for the same keys."""
     share = min(1.0, wanted / max(1, available))
