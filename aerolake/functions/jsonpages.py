@@ -10,6 +10,8 @@ Parsing happens on the executors, one body at a time, never on the driver.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,12 +32,14 @@ def is_json_array(body: Column | str) -> Column:
     """True when the whole body is one valid JSON array.
 
     The parser stops behind the first complete value, so text that follows an array would pass
-    unseen.  As the first of two elements of another array, a body has to be one value.
+    unseen.  The body is therefore parsed as the first of two elements of another array.  The second
+    is a random text, so that no body can end that array itself.
     """
     c = F.col(body) if isinstance(body, str) else body
-    pair = F.try_parse_json(F.concat(F.lit("["), c, F.lit(",0]")))
-    two = F.size(F.try_variant_get(pair, "$", "array<variant>")) == 2
-    return F.coalesce(two & F.try_variant_get(pair, "$[0]", "array<variant>").isNotNull(), F.lit(False))
+    end = uuid.uuid4().hex
+    pair = F.try_parse_json(F.concat(F.lit("["), c, F.lit(f',"{end}"]')))
+    closed = F.try_variant_get(pair, "$[1]", "string") == end
+    return F.coalesce(closed & F.try_variant_get(pair, "$[0]", "array<variant>").isNotNull(), F.lit(False))
 
 
 def allow_repeated_keys(spark: SparkSession) -> None:
@@ -47,6 +51,18 @@ def is_json_object(element: Column) -> Column:
     return F.schema_of_variant(element).startswith("OBJECT")
 
 
+def json_type(value: Column) -> Column:
+    """JSON type of a variant: string, number, boolean, object, array or null."""
+    kind = F.coalesce(F.schema_of_variant(value), F.lit("VOID"))
+    return (
+        F.when(kind == "VOID", "null")
+        .when(kind.isin("STRING", "BOOLEAN"), F.lower(kind))
+        .when(kind.startswith("OBJECT"), "object")
+        .when(kind.startswith("ARRAY"), "array")
+        .otherwise("number")
+    )
+
+
 def weather_record(element: Column) -> Column:
     """Struct of the four record fields of one array element (assumed an object)."""
     cols = [F.try_variant_get(element, f"$.{f}", "string").alias(f) for f in TEXT_FIELDS]

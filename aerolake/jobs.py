@@ -15,7 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolake import specs
+from aerolake.operators.asof import at_check_in
+from aerolake.operators.bookings import booking_curve
 from aerolake.operators.joins import broadcast_if_bounded
+from aerolake.functions.instants import parse_instant, utc_date
 from aerolake.operators.reconcile import (
     conform_checkins,
     conform_tickets,
@@ -23,6 +26,7 @@ from aerolake.operators.reconcile import (
     flight_conflicts,
 )
 from aerolake.operators.replay import replay_lost
+from aerolake.operators.sketches import rolling_passengers as passengers_over_time
 from aerolake.operators.watermarks import latest_watermarks as marks_of_sources
 from aerolake.operators.watermarks import watermark_micros
 from aerolake.plans import daily
@@ -34,6 +38,8 @@ from aerolake.plans.bronze import (
     ingest_weather,
     recover_checkins,
 )
+from aerolake.plans.bookings import update_ticket_history
+from aerolake.plans.filelog import rows_by_run, take_new_files
 from aerolake.plans.lake import Lake, read_bronze, read_control, seed_control
 from aerolake.plans.layers import (
     build_silver,
@@ -44,10 +50,12 @@ from aerolake.plans.layers import (
     publish_gold_day,
     publish_gold_until,
     publish_named_tables,
+    publish_passenger_sketches,
     read_gold_day,
     read_reconciled,
     reconciled_from_bronze,
 )
+from aerolake.plans.refresh import refresh_silver, start_silver
 from aerolake.plans.replay import replay_checkin_loads
 from aerolake.plans.reports import checkin_rejects as rejects_report
 from aerolake.plans.reports import fare_overcount, future_dated, key_concentration, unmatched_weather, weather_delays
@@ -56,7 +64,7 @@ from aerolake.sources import feeds
 from aerolake.sources.checkins import header_report, scan_checkin_lines
 from aerolake.sources.rest import RecordedWeatherApi, fetch_every_page
 from aerolake.sources.tickets import TableTicketSource
-from aerolake.sources.weather import judge_responses, page_rejects, parse_weather_pages as parse_pages
+from aerolake.sources.weather import judge_responses, page_rejects, parse_weather_pages as parse_pages, schema_drift
 
 UTC = dt.timezone.utc
 # Run parameters of the published reports.
@@ -351,6 +359,47 @@ def incremental_two_runs(spark: SparkSession, folder: str) -> DataFrame:
     return daily.daily_run(spark, f, lake).gold
 
 
+def refresh_silver_incrementally(spark: SparkSession, folder: str) -> DataFrame:
+    """The silver rows that a second daily run changes, when it redoes only what its batches touch."""
+    lake, f = Lake.fresh(spark, "refresh"), _feeds(spark, folder)
+    daily.load_all(spark, f, lake, as_of=TWO_RUNS_SPLIT)
+    start_silver(spark, lake)
+    daily.load_all(spark, f, lake)
+    return refresh_silver(spark, lake)
+
+
+def point_in_time_silver(spark: SparkSession, folder: str) -> DataFrame:
+    """Every check-in with the fare and the weather report in force at its time."""
+    lake = _first_loads(spark, folder, "point-in-time")
+    weather = read_bronze(spark, lake, specs.SOURCE_API).withColumn("instant", parse_instant("updated_at"))
+    return at_check_in(read_bronze(spark, lake, specs.SOURCE_CSV), read_bronze(spark, lake, specs.SOURCE_SQL), weather)
+
+
+def ticket_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The dated history of every holder's booking, after two ticket loads."""
+    lake, tickets = Lake.fresh(spark, "ticket-history"), feeds.tickets(spark, folder)
+    for source in (TableTicketSource(tickets, as_of=TWO_RUNS_SPLIT), TableTicketSource(tickets)):
+        ingest_tickets(spark, source, lake)
+        history = update_ticket_history(spark, lake)
+    return history
+
+
+def rolling_passengers(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct passengers over the last day, week, month and all time, from stored daily sketches."""
+    lake = _gold_lake(spark, folder, "rolling")
+    return passengers_over_time(publish_passenger_sketches(spark, lake))
+
+
+def ingest_checkins_by_file(spark: SparkSession, folder: str) -> DataFrame:
+    """Check-ins loaded by daily runs that remember files instead of a time mark: one catches up on the runs until
+    the split date and the next on all others."""
+    lake, lines, files = Lake.fresh(spark, "by-file"), feeds.checkin_lines(spark, folder), feeds.checkin_files(spark, folder)
+    last = files.agg(F.date_add(utc_date(F.max("arrived_at")), 1)).first()[0] or REPLAY_FIRST_RUN
+    for until in sorted({min(last, TWO_RUNS_SPLIT.date()), last}):
+        take_new_files(spark, lines, files, lake, until, REPLAY_FIRST_RUN)
+    return rows_by_run(read_bronze(spark, lake, specs.SOURCE_CSV, keep_batch=True))
+
+
 # --- reports -----------------------------------------------------------------
 
 
@@ -366,6 +415,16 @@ def warehouse_weather_delays(spark: SparkSession, folder: str) -> DataFrame:
     return weather_delays(*publish_named_tables(spark, lake, STATS_PROCESSED_AT))
 
 
+def flight_booking_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """Seats and revenue of every flight at the end of each day on which a booking changed."""
+    return booking_curve(ticket_history(spark, folder))
+
+
+def weather_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """New, missing, null and retyped fields in the weather API's records."""
+    return schema_drift(feeds.weather_pages(spark, folder))
+
+
 def checkin_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Scanned check-in rows the incremental load leaves out, with the reason."""
     mark = watermark_micros(feeds.ingest_control(spark, folder), specs.SOURCE_CSV)

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from aerolake import specs
 from aerolake.functions.instants import utc_date
 from aerolake.operators.reconcile import attach_weather, conform_weather, reconcile
+from aerolake.operators.sketches import daily_sketches
 from aerolake.operators.stats import flight_stats
 from aerolake.plans.lake import Lake, current_marks, read_bronze, read_gold, read_silver
 from aerolake.sinks.layers import create_table, insert_into, overwrite_layer, publish, replace_named_table
@@ -83,6 +84,16 @@ def publish_gold_until(spark: SparkSession, lake: Lake, day: dt.date) -> DataFra
     return read_gold(spark, lake)
 
 
+def publish_passenger_sketches(spark: SparkSession, lake: Lake, day: dt.date | None = None) -> DataFrame:
+    """Store a sketch of the passengers of every date in gold, or of one ``day`` only, and return all that are stored.
+    Each date has its own partition, so a further one leaves the others as they are."""
+    gold, path = read_gold(spark, lake), f"{lake.root}/gold/passenger_sketches"
+    if day is not None:
+        gold = gold.filter(F.col("fecha") == F.lit(day))
+    publish(daily_sketches(gold), path, "fecha", mode="replace")
+    return spark.read.schema("passengers binary, fecha date").parquet(path)
+
+
 def read_gold_day(spark: SparkSession, lake: Lake, day: dt.date) -> DataFrame:
     """One day of gold; the filter prunes every other date partition."""
     return read_gold(spark, lake).filter(F.col("fecha") == F.lit(day))

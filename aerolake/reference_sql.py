@@ -355,7 +355,7 @@ FROM timed t JOIN checkin_files f USING (file_name)
 
 # Two daily runs from an empty lake, split at 2024-02-01: run 1 sees what had arrived
 # by the split; run 2 sees everything and starts from the marks run 1 committed.
-INCREMENTAL_TWO_RUNS = f"""WITH {CTE_SCAN},
+_TWO_RUNS = f"""{CTE_SCAN},
 {CTE_TICKETS},
 {CTE_WEATHER},
 split AS (SELECT TIMESTAMP '2024-02-01 00:00:00' AS t),
@@ -372,13 +372,104 @@ run2_sql AS (SELECT * FROM all_tickets WHERE fecha_actualizacion > (SELECT sql_m
 run2_api AS (SELECT * FROM timed_records WHERE instant > (SELECT api_mark FROM marks1)),
 all_csv AS (SELECT * FROM run1_csv UNION ALL SELECT * FROM run2_csv),
 all_sql AS (SELECT * FROM run1_sql UNION ALL SELECT * FROM run2_sql),
-all_api AS (SELECT * FROM run1_api UNION ALL SELECT * FROM run2_api),
+all_api AS (SELECT * FROM run1_api UNION ALL SELECT * FROM run2_api)"""
+
+INCREMENTAL_TWO_RUNS = f"""WITH {_TWO_RUNS},
 {_reconcile_cte('reconciled', 'all_csv', 'all_sql')},
 {_silver_cte('silver', 'reconciled', 'all_api')},
 {_gold_cte('gold', 'silver')}
 SELECT * FROM gold
 """
 
+# Silver after the first and after the second run, compared row by row.
+SILVER_CHANGES_OF_SECOND_RUN = f"""WITH {_TWO_RUNS},
+{_reconcile_cte('reconciled_before', 'run1_csv', 'run1_sql')},
+{_silver_cte('silver_before', 'reconciled_before', 'run1_api')},
+{_reconcile_cte('reconciled_after', 'all_csv', 'all_sql')},
+{_silver_cte('silver_after', 'reconciled_after', 'all_api')}
+SELECT {SILVER_COLUMNS}, CAST(sum(b) AS BIGINT) AS copies_before, CAST(sum(a) AS BIGINT) AS copies_after
+FROM (SELECT *, 1 AS b, 0 AS a FROM silver_before UNION ALL SELECT *, 0, 1 FROM silver_after)
+GROUP BY {SILVER_COLUMNS} HAVING sum(b) <> sum(a)
+"""
+
+POINT_IN_TIME_SILVER = f"""WITH {CTE_SCAN},
+{CTE_TICKETS},
+{CTE_WEATHER},
+numbered AS (SELECT *, row_number() OVER () AS n FROM first_checkins),
+booked AS (
+  SELECT c.* EXCLUDE (name, flight_id), coalesce(c.name, t.name) AS name, coalesce(c.flight_id, t.flight_id) AS flight_id,
+         CAST(t.ticket_price AS DOUBLE) AS ticket_price
+  FROM numbered c LEFT JOIN first_tickets t
+    ON c.passenger_id = CAST(t.passenger_id AS VARCHAR) AND t.fecha_actualizacion <= c.created_at
+  QUALIFY row_number() OVER (PARTITION BY n ORDER BY t.fecha_actualizacion DESC NULLS LAST, t.flight_id DESC NULLS LAST,
+                             t.ticket_price DESC NULLS LAST, t.name DESC NULLS LAST) = 1)
+SELECT b.file_name, b.line_no, b.flight_id, b.passenger_id, b.name, b.origin, b.destination, b.ticket_price, b.created_at,
+       w.weather_conditions, w.instant AS updated_at
+FROM booked b LEFT JOIN first_weather w ON b.flight_id = w.flight_id AND w.instant <= b.created_at
+QUALIFY row_number() OVER (PARTITION BY n ORDER BY w.instant DESC NULLS LAST, w.response_id DESC, w.record_no DESC) = 1
+"""
+
+_PERIODS = f"""{CTE_TICKETS},
+versions AS (
+  SELECT * FROM first_tickets WHERE passenger_id <> 0
+  QUALIFY row_number() OVER (PARTITION BY passenger_id, fecha_actualizacion ORDER BY flight_id DESC NULLS LAST,
+                             ticket_price DESC NULLS LAST, name DESC NULLS LAST) = 1),
+starts AS (
+  SELECT * FROM versions
+  WINDOW held AS (PARTITION BY passenger_id ORDER BY fecha_actualizacion)
+  QUALIFY lag(1) OVER held IS NULL OR lag(name) OVER held IS DISTINCT FROM name OR lag(flight_id) OVER held IS DISTINCT FROM flight_id
+       OR lag(ticket_price) OVER held IS DISTINCT FROM ticket_price),
+periods AS (
+  SELECT passenger_id, name, flight_id, ticket_price, fecha_actualizacion AS valid_from,
+         lead(fecha_actualizacion) OVER (PARTITION BY passenger_id ORDER BY fecha_actualizacion) AS valid_to
+  FROM starts)"""
+
+TICKET_HISTORY = f"WITH {_PERIODS}\nSELECT *, valid_to IS NULL AS is_current FROM periods"
+
+FLIGHT_BOOKING_CURVE = f"""WITH {_PERIODS},
+dates AS (
+  SELECT flight_id, CAST(valid_from AS DATE) AS fecha FROM periods WHERE flight_id IS NOT NULL
+  UNION SELECT flight_id, CAST(valid_to AS DATE) FROM periods WHERE flight_id IS NOT NULL AND valid_to IS NOT NULL)
+SELECT d.flight_id, d.fecha, count(p.passenger_id) AS seats, CAST(coalesce(sum(p.ticket_price), 0) AS DECIMAL(22, 2)) AS revenue
+FROM dates d LEFT JOIN periods p ON p.flight_id = d.flight_id AND p.valid_from < d.fecha + INTERVAL 1 DAY
+  AND (p.valid_to IS NULL OR p.valid_to >= d.fecha + INTERVAL 1 DAY)
+GROUP BY d.flight_id, d.fecha
+"""
+
+CHECKINS_BY_FILE = f"""WITH {CTE_SCAN},
+contents AS (SELECT file_name, string_agg(line, chr(10) ORDER BY line_no) AS content FROM checkin_lines GROUP BY file_name),
+originals AS (
+  SELECT file_name, timezone('UTC', arrived_at) AS arrived_at FROM checkin_files JOIN contents USING (file_name)
+  QUALIFY row_number() OVER (PARTITION BY content ORDER BY arrived_at, file_name) = 1)
+SELECT greatest(CAST(o.arrived_at AS DATE) + 1, DATE '2024-01-02') AS run_date, c.*
+FROM first_checkins c JOIN originals o USING (file_name)
+"""
+
+WEATHER_SCHEMA_DRIFT = f"""WITH {CTE_WEATHER},
+objects AS (SELECT fetched_utc, el FROM elems WHERE json_type(el) = 'OBJECT'),
+declared AS (SELECT * FROM (VALUES ('flight_id', 'string'), ('weather_conditions', 'string'), ('updated_at', 'string'), ('delay_minutes', 'number')) d(field, kind)),
+present AS (SELECT fetched_utc, el, unnest(json_keys(el)) AS field FROM objects),
+typed AS (
+  SELECT fetched_utc, field, CASE json_type(el, '$."' || field || '"') WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean'
+         WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array' WHEN 'NULL' THEN 'null' ELSE 'number' END AS found FROM present
+  UNION ALL
+  SELECT fetched_utc, field, 'missing' FROM objects, declared WHERE NOT list_contains(json_keys(el), field))
+SELECT t.field, t.found,
+       CASE WHEN d.kind IS NULL THEN 'new' WHEN d.kind = t.found THEN 'expected' WHEN t.found IN ('null', 'missing') THEN t.found ELSE 'retyped' END AS status,
+       count(*) AS n_records, min(fetched_utc) AS first_seen, max(fetched_utc) AS last_seen
+FROM typed t LEFT JOIN declared d USING (field) GROUP BY ALL
+"""
+
+ROLLING_PASSENGERS_EXACT = f"""WITH {CTE_FIRST_LAYERS},
+daily AS (SELECT DISTINCT fecha, passenger_id FROM gold WHERE fecha IS NOT NULL),
+dates AS (SELECT DISTINCT fecha FROM daily)
+SELECT d.fecha, count(DISTINCT passenger_id) FILTER (p.fecha = d.fecha) AS passengers_1d,
+       count(DISTINCT passenger_id) FILTER (p.fecha > d.fecha - 7) AS passengers_7d,
+       count(DISTINCT passenger_id) FILTER (p.fecha > d.fecha - 30) AS passengers_30d,
+       count(DISTINCT passenger_id) AS passengers_total
+FROM dates d JOIN daily p ON p.fecha <= d.fecha GROUP BY d.fecha
+"""
+
 PARSED_CHECKINS = f"WITH {CTE_SCAN}\nSELECT * EXCLUDE (created_text) FROM timed"
 
 CONFORMED_CHECKINS = (

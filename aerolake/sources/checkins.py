@@ -49,6 +49,11 @@ def accepted_files(lines: DataFrame) -> DataFrame:
     ).select("file_name")
 
 
+def scan_accepted_lines(lines: DataFrame) -> DataFrame:
+    """Scan rows from the lines of files whose header was checked before; other columns stay."""
+    return _fields(lines)
+
+
 def _fields(lines: DataFrame) -> DataFrame:
     parsed = lines.filter((F.col("line_no") > 1) & ~is_blank("line")).select(
         "file_name",

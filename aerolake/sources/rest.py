@@ -60,11 +60,16 @@ def _usable(status: int, body: str | None) -> bool:
     if status != 200 or body is None:
         return False
     try:
-        return isinstance(json.loads(body), list)
+        return isinstance(json.loads(body, parse_constant=_refuse), list)
     except ValueError:
         return False
 
 
+def _refuse(constant: str) -> None:
+    """``NaN`` and ``Infinity`` are no JSON, although Python reads them."""
+    raise ValueError(constant)
+
+
 class _HttpTransport:
     def __init__(self, token: str | None, timeout: float):
         self.token = token
@@ -204,7 +209,8 @@ def fetch_every_page(
     """Store the responses of every page that counts below ``folder`` and return them.
 
     An endpoint's pages count from 1 to the first whose usable answer is an empty array.  Pages
-    behind it that a block asked for in vain are left out, failed ones included.
+    behind it that a block asked for in vain are left out, failed ones included.  A page that counts
+    and has no usable answer ends the requests to its endpoint: the load that reads it has to fail.
     """
     allow_repeated_keys(spark)
     after = (dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=updated_after_micros)).strftime("%Y-%m-%dT%H:%M:%S.%fZ")
@@ -214,8 +220,11 @@ def fetch_every_page(
         requests = [(e, page) for e in still for page in range(first, first + block)]
         api.ask(spark, requests, after).write.mode("overwrite").parquet(path)
         blocks.append(path)
-        empty = (F.col("status") == 200) & is_json_array("body") & (F.size(json_array_elements("body")) == 0)
-        ends = spark.read.parquet(path).filter(empty).groupBy("endpoint").agg(F.min("page").alias("page"))
+        usable = (F.col("status") == 200) & is_json_array("body")
+        records = F.max(F.when(usable, F.size(json_array_elements("body"))))
+        pages = spark.read.parquet(path).groupBy("endpoint", "page").agg(F.coalesce(records, F.lit(0)).alias("records"))
+        # Without records, a page is the last one or was not recovered.
+        ends = pages.filter("records = 0").groupBy("endpoint").agg(F.min("page").alias("page"))
         last_pages |= {r.endpoint: r.page for r in ends.collect()}
         first, block = first + block, 2 * block
     if not blocks:

@@ -21,7 +21,16 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aerolake.functions.jsonpages import allow_repeated_keys, is_json_array, is_json_object, json_array_elements, weather_record
+from aerolake.functions.jsonpages import (
+    NUMBER_FIELD,
+    TEXT_FIELDS,
+    allow_repeated_keys,
+    is_json_array,
+    is_json_object,
+    json_array_elements,
+    json_type,
+    weather_record,
+)
 from aerolake.operators.joins import broadcast_if_bounded
 
 # Chosen response ids are broadcast to the page scan up to this many pages.
@@ -58,16 +67,7 @@ def parse_weather_pages(
     page answered later counts as not yet requested).
     """
     allow_repeated_keys(pages.sparkSession)
-    chosen = accepted_responses(judge_responses(pages) if judged is None else judged)
-    if fetched_until is not None:
-        chosen = chosen.filter(F.col("fetched_at") <= F.lit(fetched_until))
-    chosen = broadcast_if_bounded(chosen.select("response_id"), MAX_BROADCAST_PAGES)
-    bodies = pages.join(chosen, "response_id", "left_semi")
-    elements = bodies.select(
-        "response_id",
-        "request_url",
-        F.posexplode(json_array_elements("body")).alias("pos", "element"),
-    ).filter(is_json_object(F.col("element")))
+    elements = _json_objects(pages, judged, fetched_until)
     return elements.select(
         "response_id",
         "request_url",
@@ -84,6 +84,46 @@ def parse_weather_pages(
     )
 
 
+def _json_objects(pages: DataFrame, judged: DataFrame | None, fetched_until: dt.datetime | None) -> DataFrame:
+    """The JSON objects in every page's accepted response, with their position ``pos``."""
+    chosen = accepted_responses(judge_responses(pages) if judged is None else judged)
+    if fetched_until is not None:
+        chosen = chosen.filter(F.col("fetched_at") <= F.lit(fetched_until))
+    chosen = broadcast_if_bounded(chosen.select("response_id"), MAX_BROADCAST_PAGES)
+    bodies = pages.join(chosen, "response_id", "left_semi")
+    return bodies.select(
+        "response_id",
+        "request_url",
+        "fetched_at",
+        F.posexplode(json_array_elements("body")).alias("pos", "element"),
+    ).filter(is_json_object(F.col("element")))
+
+
+def schema_drift(pages: DataFrame) -> DataFrame:
+    """How records depart from the declared fields: ``field, found, status, n_records, first_seen, last_seen``.
+
+    ``found`` is the JSON type of a top-level value, or ``missing`` for a declared field that a record lacks.
+    ``status`` is ``new`` for an undeclared field; a declared one is ``expected``, ``null``, ``missing`` or ``retyped``.
+    """
+    allow_repeated_keys(pages.sparkSession)
+    declared = {f: "string" for f in TEXT_FIELDS} | {NUMBER_FIELD: "number"}
+    records = _json_objects(pages, None, None).select("fetched_at", F.try_variant_get("element", "$", "map<string,variant>").alias("values"))
+    present = records.select("fetched_at", F.explode("values").alias("field", "value")).select("fetched_at", "field", json_type(F.col("value")).alias("found"))
+    lacking = F.array_except(F.array(*map(F.lit, declared)), F.map_keys("values"))
+    missing = records.select("fetched_at", F.explode(lacking).alias("field"), F.lit("missing").alias("found"))
+    expected = F.coalesce(*[F.when(F.col("field") == f, kind) for f, kind in declared.items()])
+    status = (
+        F.when(expected.isNull(), "new")
+        .when(F.col("found") == expected, "expected")
+        .when(F.col("found").isin("null", "missing"), F.col("found"))
+        .otherwise("retyped")
+    )
+    counts = present.unionByName(missing).groupBy("field", "found").agg(
+        F.count("*").alias("n_records"), F.min("fetched_at").alias("first_seen"), F.max("fetched_at").alias("last_seen")
+    )
+    return counts.select("field", "found", status.alias("status"), "n_records", "first_seen", "last_seen")
+
+
 def page_rejects(judged: DataFrame) -> DataFrame:
     """Unusable responses: ``response_id, request_url, status, reason, recovered``.
 

@@ -116,6 +116,16 @@ RECONCILED = _schema([
     ("created_at", T.TimestampType()),
 ])
 
+TICKET_HISTORY = _schema([
+    ("passenger_id", T.LongType()),
+    ("name", T.StringType()),
+    ("flight_id", T.StringType()),
+    ("ticket_price", T.DecimalType(12, 2)),
+    ("valid_from", T.TimestampType()),
+    ("valid_to", T.TimestampType()),
+    ("is_current", T.BooleanType()),
+])
+
 SILVER = _schema([
     ("flight_id", T.StringType()),
     ("passenger_id", T.StringType()),

@@ -43,6 +43,12 @@ CASES = {
     "commit_watermarks": (jobs.commit_watermarks, ref.CONTROL_AFTER_ONE_RUN),
     "daily_run_all_layers": (jobs.daily_run_all_layers, ref.DAILY_RUN_GOLD),
     "incremental_two_runs": (jobs.incremental_two_runs, ref.INCREMENTAL_TWO_RUNS),
+    "refresh_silver_incrementally": (jobs.refresh_silver_incrementally, ref.SILVER_CHANGES_OF_SECOND_RUN),
+    "point_in_time_silver": (jobs.point_in_time_silver, ref.POINT_IN_TIME_SILVER),
+    "ticket_history": (jobs.ticket_history, ref.TICKET_HISTORY),
+    "flight_booking_curve": (jobs.flight_booking_curve, ref.FLIGHT_BOOKING_CURVE),
+    "ingest_checkins_by_file": (jobs.ingest_checkins_by_file, ref.CHECKINS_BY_FILE),
+    "weather_schema_drift": (jobs.weather_schema_drift, ref.WEATHER_SCHEMA_DRIFT),
     "retry_after_failed_commit": (jobs.retry_after_failed_commit, ref.INGEST_CHECKINS_AFTER_MARK),
     "replay_daily_ingest": (jobs.replay_daily_ingest, ref.REPLAY_DAILY_INGEST),
     "lost_late_checkins": (jobs.lost_late_checkins, ref.LOST_LATE_CHECKINS),

@@ -113,3 +113,21 @@ def test_a_page_that_answers_well_late_is_loaded(spark):
     lake, load = _load(spark, _answers(spark, pages))
     assert load().n_rows == 1
     assert [r.flight_id for r in read_bronze(spark, lake, "api").collect()] == ["late"]
+
+
+def test_an_endpoint_that_is_down_ends_the_load(spark, tmp_path):
+    """Made-up answers: every page fails, and so would any number of further ones."""
+    write_answers(tmp_path, "1970-01-01T00:00:00.000000Z", {p: [{"status": 500, "body": ""}] for p in range(1, 5)})
+    lake = Lake.fresh(spark, "down")
+    with pytest.raises(PagesNotRecovered):
+        ingest_weather(spark, lambda low, landing: fetch_every_page(spark, http(tmp_path), [BASE], low, landing), lake)
+    asked = spark.read.parquet(lake.landing("weather_pages", 0))
+    assert asked.agg({"page": "max"}).first()[0] == 4
+
+
+def test_a_body_with_nan_is_asked_for_again(spark, tmp_path):
+    good = json.dumps(RECORDS)
+    write_answers(tmp_path, "1970-01-01T00:00:00.000000Z", {1: [{"status": 200, "body": good.replace("3}", "NaN}")}, {"status": 200, "body": good}], 2: EMPTY})
+    lake = Lake.fresh(spark, "nan")
+    batch = ingest_weather(spark, lambda low, landing: fetch_every_page(spark, http(tmp_path), [BASE], low, landing), lake)
+    assert batch.n_rows == 2

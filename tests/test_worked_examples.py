@@ -98,6 +98,7 @@ def test_dates_at_the_edges_of_days(spark, micros, day):
 
 @pytest.mark.parametrize(("body", "accepted"), [
     ("[]", True), (' [{"a": 1}, 2]\n', True), ('[{"a": 1, "a": 2}]', True), ('[{"a": 1}] junk', False), ("[][]", False), ("[],[]", False),
+    ("[1],0] junk", False), ('[{"a":1}],0]', False), ('["],0]"]', True), ("[NaN]", False),
     ("[{", False), ("{}", False), ("", False), (None, False), ("]}", False), ('[1]],"x":[[2]', False),
 ])
 def test_only_whole_json_arrays_are_accepted(spark, body, accepted):
