@@ -193,7 +193,8 @@ def without_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW
         for some in texts:
             yield pd.Series([cut_passages(shared.value, t) for t in some], dtype=object)
 
-    return F.pandas_udf(clean, "string")("text")
+    # Otherwise a filter on the column would run the search a second time.
+    return F.pandas_udf(clean, "string").asNondeterministic()("text")
 
 
 def search(automata: list[PassageAutomaton], text: bytes | None) -> tuple[int, list[tuple[int, int]], list[str]]:

@@ -43,7 +43,8 @@ class TextEncoder(dict):
     def __init__(self, path: str, keep_words: int = 600_000):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        #: Texts such as an end mark that have an id of their own wherever they stand.
+        self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.vocabulary_size = self.tokenizer.get_vocab_size()
         self.keep_words = keep_words
         self._letters = _byte_letters()
@@ -64,7 +65,7 @@ class TextEncoder(dict):
         """Ids of the whole text; nothing for an empty or null one."""
         if not text:
             return b""
-        if self.kind == "whole":
+        if self.kind == "whole" or any(map(text.__contains__, self.added)):
             return self._ask(text)
         if len(self) > self.keep_words:
             self.clear()

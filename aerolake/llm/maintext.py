@@ -11,6 +11,7 @@ to the same label.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
@@ -40,9 +41,10 @@ _CLOSED_BY = {
     "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"td", "th", "tr"}, "body": {"head"},
 }
 
-CONTENT, LIKELY, FORM, BOILERPLATE = 2, 1, -1, -2
+#: ``BESIDE``: sidebars, reader comments and what is marked inside an article; these can hold long running text.
+CONTENT, LIKELY, FORM, BOILERPLATE, BESIDE = 2, 1, -1, -2, -3
 _LANDMARKS = {
-    "article": CONTENT, "main": CONTENT, "nav": BOILERPLATE, "aside": BOILERPLATE, "footer": BOILERPLATE, "menu": BOILERPLATE,
+    "article": CONTENT, "main": CONTENT, "nav": BOILERPLATE, "aside": BESIDE, "footer": BOILERPLATE, "menu": BOILERPLATE,
     "dialog": BOILERPLATE, "search": BOILERPLATE, "form": FORM,
 }
 #: Class names, ids and roles of these words mark what is not the article.
@@ -52,24 +54,26 @@ _BOILERPLATE_WORDS = frozenset(
     " recommended recommendations sidebar widget widgets menu menus nav navbar navigation breadcrumb breadcrumbs pagination pager toolbar footer"
     " copyright comment comments commentlist respond reply replies disqus discussion feedback search complementary contentinfo".split()
 )
+_BESIDE_WORDS = frozenset("comment comments commentlist respond reply replies disqus".split())
 #: Those that can also be what a part of an article is about.  Inside one they mark nothing on their own.
 _TOPIC_WORDS = frozenset(
-    "alert banner consent cookie cookies copyright discussion disclaimer feedback follow navigation notice notices promotion register related"
+    "alert banner consent cookie cookies copyright discussion disclaimer feedback follow navigation promotion register related"
     " search social warning".split()
 )
 #: Words that may stand beside them in a name.  Any other one, as in ``has-sidebar`` or ``comments-open``, makes
 #: the name say something about the element instead of what it is.
-_BESIDE_WORDS = frozenset(
+_PLACE_WORDS = frozenset(
     "site page global top bottom main primary secondary post posts article articles entry story list links link buttons button box bar block"
-    " item items area section form container wrapper inner".split()
+    " item items area section form container wrapper inner slot unit zone reader readers user users visitor visitors".split()
 )
 #: Words that mark the top of a page, but inside an article only its own heading.
 _HEADER_WORDS = frozenset("header masthead topbar".split())
 _CONTENT_WORDS = frozenset("article content main post entry story maincontent articlebody".split())
 _WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 
-#: What landmarks add to the score of the blocks below them.  Long running text, or content all around, outweighs boilerplate.
-_WEIGHT = {CONTENT: 6.0, LIKELY: 3.0, 0: 0.0, FORM: -3.0, BOILERPLATE: -3.5}
+#: What landmarks add to the score of the blocks below them.  Long running text, or content all around, outweighs
+#: boilerplate, but not what stands beside the article.
+_WEIGHT = {CONTENT: 6.0, LIKELY: 3.0, 0: 0.0, FORM: -3.0, BOILERPLATE: -3.5, BESIDE: -12.0}
 #: The classifier without training: long text with sentence marks speaks for content, links against it.
 #: (log of letters, sentence marks for each word, share of linked text, list item, heading, intercept)
 _USUAL = np.array([1.0, 3.0, -5.0, -0.5, 0.5, -3.5])
@@ -82,7 +86,10 @@ class Block:
     text: str
     linked: int
     mark: int
-    path: tuple[int, ...]
+    #: Number of open elements, how many of them the block before shares, and the number of the parent.
+    depth: int
+    shared: int
+    parent: int
     tag: str
 
     def shape(self) -> list[float]:
@@ -99,8 +106,10 @@ class PageBlocks(HTMLParser):
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        #: Open elements: tag, number, landmark in force; None hides the text.
-        self.open: list[tuple[str, int, int | None]] = [("", 0, 0)]
+        #: Open elements: tag, number, landmark in force (None hides the text), and whether one of them is content.
+        self.open: list[tuple[str, int, int | None, bool]] = [("", 0, 0, False)]
+        #: How often each tag is open, and the fewest elements that were open since the last block.
+        self.count, self.fewest = Counter(), 1
         self.elements, self.text, self.linked, self.link = 0, [], 0, None
         self.feed(html)
         self.close()
@@ -111,11 +120,13 @@ class PageBlocks(HTMLParser):
             if tag in _BLOCKS:
                 self._end_block()
                 if self.open[-1][0] == "p":
-                    self.open.pop()
+                    self._close(len(self.open) - 1)
                 while self.open[-1][0] in _CLOSED_BY.get(tag, ()):
-                    self.open.pop()
+                    self._close(len(self.open) - 1)
             self.elements += 1
-            self.open.append((tag, self.elements, self._mark(tag, attrs)))
+            mark = self._mark(tag, attrs)
+            self.open.append((tag, self.elements, mark, self.open[-1][3] or (mark or 0) > 0))
+            self.count[tag] += 1
         elif tag == "br":
             self.text.append(" ")
         elif tag == "hr":
@@ -133,13 +144,17 @@ class PageBlocks(HTMLParser):
         elif tag in _BLOCKS or tag in _HIDDEN:
             if tag in _BLOCKS:
                 self._end_block()
-            for k in range(len(self.open) - 1, 0, -1):
-                if self.open[k][0] == tag:
-                    del self.open[k:]
-                    break
+            if self.count[tag]:
+                self._close(next(k for k in range(len(self.open) - 1, 0, -1) if self.open[k][0] == tag))
             if self.link and self.link > len(self.open):
                 self.link = None
 
+    def _close(self, k: int) -> None:
+        """Close the open elements from the one at ``k`` on."""
+        self.count.subtract(e[0] for e in self.open[k:])
+        del self.open[k:]
+        self.fewest = min(self.fewest, k)
+
     def handle_data(self, data: str) -> None:
         if self.open[-1][2] is not None:
             self.text.append(data)
@@ -148,8 +163,9 @@ class PageBlocks(HTMLParser):
 
     def _end_block(self) -> None:
         if self.text and (text := " ".join("".join(self.text).split())):
-            tag, _, mark = self.open[-1]
-            self.blocks.append(Block(text, self.linked, mark or 0, tuple(n for _, n, _ in self.open), tag))
+            tag, _, mark, _ = self.open[-1]
+            self.blocks.append(Block(text, self.linked, mark or 0, len(self.open), self.fewest, self.open[-2:][0][1], tag))
+            self.fewest = len(self.open)
         self.text, self.linked = [], 0
 
     def _mark(self, tag: str, attrs: list[tuple[str, str | None]]) -> int | None:
@@ -160,20 +176,23 @@ class PageBlocks(HTMLParser):
         if tag in ("html", "body"):
             return above
         names = [{w.lower() for w in _WORD.findall(n)} for key, value in attrs if value and key in ("class", "id", "role") for n in value.split()]
-        if any(_is_boilerplate(name, above > 0) for name in names) or (above <= 0 and tag == "header"):
-            return BOILERPLATE
+        marked = [name for name in names if _is_boilerplate(name, above > 0)]
+        if above == BESIDE or any(name & _BESIDE_WORDS for name in marked):
+            return BESIDE
+        if marked or (above <= 0 and tag == "header"):
+            # A marked wrapper can hold the article, but what is marked within it is no part of it.
+            return BESIDE if tag == "aside" or above > 0 else BOILERPLATE
         if above == BOILERPLATE:
             # The main element is content wherever it stands.  An article is likely what the marked wrapper
             # is around, but can be a teaser; within another article it is a comment.
-            inside = any((mark or 0) > 0 for _, _, mark in self.open)
-            return CONTENT if tag == "main" else LIKELY if tag == "article" and not inside else above
+            return CONTENT if tag == "main" else LIKELY if tag == "article" and not self.open[-1][3] else min(above, _LANDMARKS.get(tag, 0))
         return _LANDMARKS.get(tag) or (CONTENT if any(name & _CONTENT_WORDS for name in names) else above)
 
 
 def _is_boilerplate(name: set[str], in_content: bool) -> bool:
     """Whether a whole class name, id or role, given by its words, marks boilerplate."""
     telling = name & (_BOILERPLATE_WORDS if in_content else _BOILERPLATE_WORDS | _HEADER_WORDS)
-    if not telling or name - telling - _BESIDE_WORDS:
+    if not telling or name - telling - _PLACE_WORDS:
         return False
     return not in_content or len(telling) > 1 or not telling <= _TOPIC_WORDS
 
@@ -188,13 +207,10 @@ def main_blocks(html: str | None, classifier: np.ndarray = _USUAL) -> list[str]:
     edges, last = {}, {}
     for k, b in enumerate(blocks):
         if k:
-            before = blocks[k - 1].path
-            common = next((i for i, (x, y) in enumerate(zip(before, b.path)) if x != y), min(len(before), len(b.path)))
-            edges[k - 1, k] = _NEIGHBOURS / max(1, len(before) + len(b.path) - 2 * common - 1)
-        parent = b.path[:-1]
-        if last.get(parent, k - 1) < k - 1:
-            edges[last[parent], k] = _SIBLINGS
-        last[parent] = k
+            edges[k - 1, k] = _NEIGHBOURS / max(1, blocks[k - 1].depth + b.depth - 2 * b.shared - 1)
+        if last.get(b.parent, k - 1) < k - 1:
+            edges[last[b.parent], k] = _SIBLINGS
+        last[b.parent] = k
     return [b.text for b, content in zip(blocks, smooth_labels(scores.tolist(), edges)) if content]
 
 
@@ -203,7 +219,7 @@ def train(pages: DataFrame, most: int = SAMPLE_PAGES) -> np.ndarray:
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [b for html in batch["html"] for b in PageBlocks(html).blocks if abs(b.mark) == CONTENT]
+            found = [b for html in batch["html"] for b in PageBlocks(html).blocks if b.mark == CONTENT or b.mark <= BOILERPLATE]
             yield pd.DataFrame({"shape": [b.shape() for b in found], "content": [b.mark == CONTENT for b in found]}, dtype=object)
 
     some = pages.filter("html IS NOT NULL").filter(hash_share("page_id", most, pages.count())).select("html")

@@ -18,13 +18,14 @@ from aerolake.sinks.paths import fresh_dir
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that are more likely clean than toxic."""
+    """Documents that are more likely clean than toxic.  Null and empty texts stay."""
     model = toxicity.train(docs, spark.read.parquet(f"{folder}/labels.parquet"))
     return docs.filter(F.element_at(toxicity.toxicity(model, docs), -1) < 0.5)
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents whose nearest labelled neighbours are mostly good."""
+    """Documents whose nearest labelled neighbours are mostly good.  Texts without words resemble none of them and
+    go by the share of good labels, all together."""
     model = quality.train(docs, spark.read.parquet(f"{folder}/labels.parquet"))
     return docs.filter(quality.quality_score(model, docs) >= 0.5)
 
@@ -34,22 +35,24 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
     id is repeated.  A row without an id stays only if its group has no other.  Rows are numbered and
     stored first, because ids need not tell them apart."""
     work = fresh_dir(spark, "near-duplicates")
-    docs.withColumn("row", F.monotonically_increasing_id()).write.parquet(f"{work}/rows")
+    docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")).write.parquet(f"{work}/rows")
     rows = spark.read.parquet(f"{work}/rows")
-    groups = near_duplicates(rows.select(F.col("row").alias("doc_id"), "text"), f"{work}/groups")
+    groups = near_duplicates(rows.select(F.col("row").alias("doc_id"), "doc.text"), f"{work}/groups")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "row"))
-    grouped = groups.select(F.col("doc_id").alias("row"), F.col("component_id").alias("group")).join(rows.select("row", "doc_id"), "row")
+    grouped = groups.select(F.col("doc_id").alias("row"), F.col("component_id").alias("group")).join(rows.select("row", "doc.doc_id"), "row")
     kept = grouped.groupBy("group").agg(first.alias("first")).select("first.row")
-    return rows.join(kept, "row", "left_semi").select(docs.columns)
+    return rows.join(kept, "row", "left_semi").select("doc.*")
 
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without the benchmark passages that contaminate them.  One that consists of
     nothing else goes; ``n_chars`` follows the text."""
     clean = without_passages(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
-    cut = docs.withColumn("clean", clean).filter("clean IS NULL OR clean = text OR trim(BOTH FROM replace(clean, '\n', ' ')) <> ''")
-    length = {"n_chars": F.when(F.col("clean") == F.col("text"), F.col("n_chars")).otherwise(F.char_length("clean").cast("long"))}
-    return cut.withColumns((length if "n_chars" in docs.columns else {}) | {"text": F.col("clean")}).select(docs.columns)
+    cut = docs.select(F.struct("*").alias("doc"), clean.alias("clean"))
+    cut = cut.filter("clean IS NULL OR clean = doc.text OR trim(BOTH FROM replace(clean, '\n', ' ')) <> ''")
+    length = F.when(F.col("clean") == F.col("doc.text"), F.col("doc.n_chars")).otherwise(F.char_length("clean").cast("long"))
+    changed = {"text": F.col("clean")} | ({"n_chars": length} if "n_chars" in docs.columns else {})
+    return cut.select(*[changed.get(c, F.col(f"doc.`{c}`")).alias(c) for c in docs.columns])
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -73,6 +73,26 @@ def test_teasers_stay_out():
     assert main_blocks(AROUND % f"<article><p>{LONG}</p></article>{teasers}") == [LONG.strip()]
 
 
+@pytest.mark.parametrize(
+    "body",
+    [
+        "<article><p>%s</p><div class='reader-comments'><p>%s</p></div></article>",
+        "<article><p>%s</p><div class='ad-slot'>%s</div></article>",
+        "<article><p>%s</p><div class='notice'>%s</div></article>",
+        "<article><p>%s</p></article><div class='comments-area'><p>%s</p></div>",
+        "<article><p>%s</p></article><aside><p>%s</p></aside>",
+    ],
+)
+def test_text_beside_the_article_stays_out_however_long(body):
+    assert main_blocks(AROUND % (body % (LONG, LONG * 4))) == [LONG.strip()]
+
+
+def test_very_deep_pages():
+    """Made-up pages that leave many elements open: work must not grow with the square of the depth."""
+    assert main_blocks(f"<article><p>{LONG}</p>" + "<div>x" * 100_000)[0] == LONG.strip()
+    assert main_blocks("<div class='widget'>" * 50_000 + "<span></p></b>" * 50_000 + f"<main>{LONG}</main>") == [LONG.strip()]
+
+
 def test_broken_and_missing_pages():
     for html in (None, "", "<", "<p", "</p></div>", "<script>", "&#xFFFFFF;", "<a><a><li></a>" * 50):
         assert isinstance(main_blocks(html), list)

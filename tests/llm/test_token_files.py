@@ -14,7 +14,7 @@ from aerolake.llm.tokenfiles import read_manifest, read_token_files, write_token
 NAMES = ["byte_bpe_50k.json", "word_bpe_49k.json"]
 #: Made up for the test: odd white space, contractions, accents in two forms, special tokens.
 ODD = [
-    "", " ", "\n\n\nA", "a  b   c \n d", "It'll they're 'stop 's", "ÉTÉ été été", "x.,### y!!\n", "<|endoftext|> a",
+    "", " ", "\n\n\nA", "a  b   c \n d", "It'll they're 'stop 's", "ÉTÉ été été", "x.,### y!!\n", "<|endoftext|> a", "a <|endoftext|> b", "x  <|endoftext|><|startoftext|>\n\nB <|END",
     "a b c\x1cd\x85e", "日本語 テスト", "a_b __ c1 2²", "tail \n\n", "\r\n\tq", "İSTANBUL ΟΔΟΣ ß", "w" * 5000,
 ]
 
@@ -22,7 +22,6 @@ ODD = [
 @pytest.fixture(scope="module", params=NAMES)
 def pair(request):
     whole = Tokenizer.from_file(default_tokenizer(request.param))
-    whole.encode_special_tokens = True
     return whole, TextEncoder(default_tokenizer(request.param), keep_words=50)
 
 
@@ -36,6 +35,12 @@ def test_odd_texts_encode_as_the_tokenizer_does(pair, text):
     _same(pair, text)
 
 
+@settings(max_examples=300, deadline=None)
+@given(text=st.lists(st.sampled_from(["<|endoftext|>", "<|startoftext|>", " ", "\n", "aB", "'s", "é"]), max_size=8).map("".join))
+def test_texts_with_special_tokens_encode_as_the_tokenizer_does(pair, text):
+    _same(pair, text)
+
+
 @settings(max_examples=300, deadline=None)
 @given(text=st.text(alphabet=st.sampled_from("aBéÉß1²'.,!#|_ \n\t́ -sre"), max_size=40))
 def test_any_text_encodes_as_the_tokenizer_does(pair, text):
