@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerolake.functions.instants import parse_instant
@@ -26,7 +26,7 @@ from aerolake.operators.joins import full_outer_join, stored_keys
 OUTPUT = ("passenger_id", "name", "flight_id", "origin", "destination", "ticket_price", "created_at")
 
 
-def conform_checkins(bronze: DataFrame) -> DataFrame:
+def conform_checkins(bronze: DataFrame, *others: Column) -> DataFrame:
     """Check-in side of the reconciliation (names kept, so the scan and shuffle of
     the matched and unmatched parts are the same plan)."""
     return bronze.select(
@@ -36,10 +36,11 @@ def conform_checkins(bronze: DataFrame) -> DataFrame:
         "origin",
         "destination",
         F.col("created_at").cast("timestamp").alias("created_at"),
+        *others,
     )
 
 
-def conform_tickets(bronze: DataFrame) -> DataFrame:
+def conform_tickets(bronze: DataFrame, *others: Column) -> DataFrame:
     """Ticket side: the id compared as its decimal text, the fare as a double."""
     return bronze.select(
         F.col("passenger_id").cast("string").alias("t_passenger_id"),
@@ -48,6 +49,7 @@ def conform_tickets(bronze: DataFrame) -> DataFrame:
         F.col("ticket_price").cast("double").alias("t_ticket_price"),
         F.col("fecha_actualizacion").cast("timestamp").alias("t_created_at"),
         F.col("passenger_id").alias("t_raw_passenger_id"),
+        *others,
     )
 
 
@@ -60,7 +62,8 @@ def conform_weather(bronze: DataFrame) -> DataFrame:
     )
 
 
-def _matched(df: DataFrame) -> DataFrame:
+def matched_rows(df: DataFrame, *others: Column) -> DataFrame:
+    """Output columns of matched pairs, and any others."""
     return df.select(
         F.coalesce("passenger_id", "t_passenger_id").alias("passenger_id"),
         F.coalesce("name", "t_name").alias("name"),
@@ -69,10 +72,11 @@ def _matched(df: DataFrame) -> DataFrame:
         "destination",
         F.col("t_ticket_price").alias("ticket_price"),
         F.coalesce("created_at", "t_created_at").alias("created_at"),
+        *others,
     )
 
 
-def _checkin_alone(df: DataFrame) -> DataFrame:
+def lone_checkins(df: DataFrame, *others: Column) -> DataFrame:
     return df.select(
         "passenger_id",
         "name",
@@ -81,10 +85,11 @@ def _checkin_alone(df: DataFrame) -> DataFrame:
         "destination",
         F.lit(None).cast("double").alias("ticket_price"),
         "created_at",
+        *others,
     )
 
 
-def _ticket_alone(df: DataFrame) -> DataFrame:
+def lone_tickets(df: DataFrame, *others: Column) -> DataFrame:
     return df.select(
         F.col("t_passenger_id").alias("passenger_id"),
         F.col("t_name").alias("name"),
@@ -93,6 +98,7 @@ def _ticket_alone(df: DataFrame) -> DataFrame:
         F.lit(None).cast("string").alias("destination"),
         F.col("t_ticket_price").alias("ticket_price"),
         F.col("t_created_at").alias("created_at"),
+        *others,
     )
 
 
@@ -111,9 +117,9 @@ def reconcile(checkins: DataFrame, tickets: DataFrame, on: Sequence[str] = ("pas
         t,
         list(on),
         [f"t_{k}" for k in on],
-        _matched,
-        _checkin_alone,
-        _ticket_alone,
+        matched_rows,
+        lone_checkins,
+        lone_tickets,
         right_null_keys=[raw.get(k, f"t_{k}") for k in on],
     ).select(*OUTPUT)
 
