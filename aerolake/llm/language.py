@@ -25,8 +25,9 @@ UNDETERMINED = "und"
 DOCUMENTS_PER_LANGUAGE = 1500
 ROUNDS = 2
 _START = "▁"
-#: Letters of a longer run are scored as consecutive words of this length.
+#: Longer runs of letters are scored one by one, with rescaling.  Training takes them in parts of this length.
 _LONGEST_WORD = 24
+_LETTERS_AT_ONCE, _RESCALE_EVERY = 4096, 16
 _KEEP_WORDS = 800_000
 _WORDS_AT_ONCE, _TEXTS_AT_ONCE = 4096, 1024
 #: Pseudo-count of every piece in every language.
@@ -81,15 +82,41 @@ class PieceModel(dict):
             total.append(sum(total[end - k] * self.probabilities[cuts[k - 1][:, end - k]] for k in range(1, min(end, len(cuts)) + 1)))
         return total
 
+    def score_long(self, word: str) -> np.ndarray:
+        """Log probability of one word of any length in each language, over all ways to cut it.
+
+        Only the places that a piece can reach from here are kept, and scaled up as they fall.
+        """
+        sizes = max(1, len(self.by_length))
+        ahead, log = np.zeros((sizes + 1, len(self.languages))), np.zeros(len(self.languages))
+        ahead[0] = 1
+        for at in range(0, len(word), _LETTERS_AT_ONCE):
+            here = min(_LETTERS_AT_ONCE, len(word) - at)
+            pieces = np.full((sizes, here), len(self.pieces))
+            for row, cut in zip(pieces, self.cuts([word[at : at + here + sizes - 1]])):
+                row[: cut.shape[1]] = cut[0, :here]
+            share = self.probabilities[pieces]
+            for start in range(here):
+                ahead[1:] += ahead[0] * share[:, start]
+                ahead[:-1] = ahead[1:]
+                ahead[-1] = 0
+                if start % _RESCALE_EVERY == 0:
+                    scale = ahead.max(axis=0)
+                    ahead /= scale
+                    log += np.log(scale)
+        return log + np.log(ahead[0])
+
     def learn(self, words: set[bytes]) -> None:
         """Score words that are not known yet, all those of one length together."""
-        parts = defaultdict(list)
+        same_length, long = defaultdict(list), []
         for row, word in enumerate(words, len(self)):
             self[word] = row
-            for part in spelled(word):
-                parts[len(part)].append((part, row))
+            if letters := letters_of(word):
+                (long if len(letters) > _LONGEST_WORD else same_length[len(letters)]).append((_START + letters, row))
         self.scores = np.concatenate([self.scores, np.zeros((len(words), len(self.languages)))])
-        for some in parts.values():
+        for word, row in long:
+            self.scores[row] = self.score_long(word)
+        for some in same_length.values():
             for at in range(0, len(some), _WORDS_AT_ONCE):
                 spelling, rows = zip(*some[at : at + _WORDS_AT_ONCE])
                 np.add.at(self.scores, list(rows), np.log(self.forward(self.cuts(list(spelling)))[-1]))
@@ -117,9 +144,13 @@ def _letters(words: list[str]) -> np.ndarray:
     return np.array(words).view(np.uint32).reshape(len(words), -1)
 
 
+def letters_of(word: bytes) -> str:
+    return "".join(filter(str.isalpha, word.decode()))
+
+
 def spelled(word: bytes) -> list[str]:
     """The word's letters behind a start mark, long runs in parts; nothing if it has no letter."""
-    letters = "".join(filter(str.isalpha, word.decode()))
+    letters = letters_of(word)
     return [_START + letters[i : i + _LONGEST_WORD] for i in range(0, len(letters), _LONGEST_WORD)]
 
 

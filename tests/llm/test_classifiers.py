@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 import random
+from fractions import Fraction
 
 import numpy as np
 import pytest
@@ -36,6 +38,26 @@ def test_forward_pass_sums_every_segmentation():
             assert total[:, k] == pytest.approx(_all_cuts(word, dict(zip(pieces, share[:, k]))), rel=1e-9)
 
 
+@pytest.mark.parametrize("length", [1, 5, 30, 500, 9001])
+def test_long_runs_of_letters_are_scored_over_every_segmentation(length):
+    """Against exact fractions, which do not underflow."""
+    rng = random.Random(length)
+    pieces = ["a", "ab", "b", "bab", "▁a"]
+    share = np.array([[0.2, 0.1], [0.1, 0.2], [0.2, 0.1], [0.1, 0.1], [0.2, 0.3]])
+    model = language.PieceModel(pieces, ["x", "y"], share)
+    word = "▁" + "".join(rng.choices("abz", [5, 5, 1], k=length))
+    for k in range(2):
+        p = dict(zip(pieces, (Fraction(x) for x in share[:, k])))
+        total = [Fraction(1)]
+        for end in range(1, len(word) + 1):
+            cuts = ((total[-n], word[end - n : end]) for n in range(1, min(3, end) + 1))
+            total.append(sum(t * p.get(c, Fraction(model.probabilities[-1, k]) if len(c) == 1 else 0) for t, c in cuts))
+            # Doubles hold 53 bits; a few hundred are exact enough and keep this fast.
+            total[-1] = Fraction(total[-1].numerator >> (cut := max(0, total[-1].numerator.bit_length() - 300)), 1) * Fraction(2) ** cut / total[-1].denominator
+        exact = math.log(total[-1].numerator) - math.log(total[-1].denominator)
+        assert model.score_long(word)[k] == pytest.approx(exact, rel=1e-9)
+
+
 def test_language_of_unseen_texts(spark, tmp_path):
     rng = random.Random(1)
     rows = [(i, _prose(rng, lang := rng.choice(list(SYLLABLES))), lang) for i in range(120)]
