@@ -35,8 +35,9 @@ def future_dated(rows: DataFrame, run_time: dt.datetime) -> DataFrame:
 
 
 def unmatched_weather(records: DataFrame, reconciled: DataFrame) -> DataFrame:
-    """Weather records whose flight no reconciled row holds (or with no flight)."""
-    flights = reconciled.filter(F.col("flight_id").isNotNull()).select("flight_id").distinct()
+    """Weather records whose flight no reconciled row holds (or with no flight).  The flights are stored
+    first, so that the join can split one with very many records."""
+    flights = stored_keys(reconciled.filter(F.col("flight_id").isNotNull()), ["flight_id"])
     cols = ["response_id", "record_no", "flight_id", "weather_conditions", "updated_at"]
     return records.join(flights, "flight_id", "left_anti").select(*cols)
 
