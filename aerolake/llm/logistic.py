@@ -10,7 +10,7 @@ def fit_logistic(
 ) -> np.ndarray:
     """Weights, the intercept last, by Newton steps.
 
-    Rows count ``n`` times.  The L2 penalty draws the weights towards ``usual``, which is the
+    Rows count ``n`` times.  Each step solves a system as large as the rows or the columns, whichever are fewer.  The L2 penalty draws the weights towards ``usual``, which is the
     result if there are no rows.
     """
     x = np.hstack([x, np.ones((len(x), 1))])
@@ -19,8 +19,12 @@ def fit_logistic(
     w = usual.copy()
     for _ in range(steps):
         p = _sigmoid(x @ w)
-        curvature = (x * (n * p * (1 - p))[:, None]).T @ x + np.diag(ridge)
-        step = np.linalg.solve(curvature, x.T @ (n * (y - p)) - ridge * (w - usual))
+        slope, scaled = x.T @ (n * (y - p)) - ridge * (w - usual), x * np.sqrt(n * p * (1 - p))[:, None]
+        if len(x) < len(w):
+            over = scaled / ridge
+            step = slope / ridge - over.T @ np.linalg.solve(np.eye(len(x)) + over @ scaled.T, over @ slope)
+        else:
+            step = np.linalg.solve(scaled.T @ scaled + np.diag(ridge), slope)
         w += step
         if np.abs(step).max() < 1e-3:
             break

@@ -26,7 +26,6 @@ from aerolake.sinks.paths import shared_root
 #: Labelled documents that the chain learns from: toxic ones and others.
 TOXIC_DOCUMENTS = 1500
 OTHER_DOCUMENTS = 3000
-FEATURES = 1000
 FOLDS = 3
 #: A feature counts only if so many different toxic documents hold it.
 LEAST_SUPPORT = 3
@@ -93,7 +92,8 @@ def train(docs: DataFrame, labels: DataFrame) -> ToxicityChain:
 
     The categories are abuse in each language that enough labelled toxic documents are written
     in (``lang`` of ``docs``), then ``toxic`` for any abuse.  Near copies among the sampled
-    documents count once.  Without toxic examples, or words that tell them apart, nothing is toxic.
+    documents count once.  Every telling feature of the sample counts, however many there are; the
+    bounded sample bounds them.  Without toxic examples, or words that tell them apart, nothing is toxic.
     """
     shared_root(docs.sparkSession)
     known = labels.filter("toxic IS NOT NULL").select("doc_id", "toxic")
@@ -112,7 +112,6 @@ def train(docs: DataFrame, labels: DataFrame) -> ToxicityChain:
         .withColumn("sure", _sureness(toxic, other))
         .filter(F.col("sure") > LEAST_SURE)
         .orderBy(F.desc("sure"), "feature")
-        .limit(FEATURES)
         .collect()
     )
     columns = {bytes(r.feature): k for k, r in enumerate(telling)}

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from aerolake.llm import language, quality, toxicity
 from aerolake.llm.encoding import default_tokenizer
+from aerolake.llm.logistic import fit_logistic
 
 SYLLABLES = {"xa": ["the", "ing", "tion", "er", "and"], "xb": ["der", "ung", "sch", "ein", "ü"], "xc": ["que", "eau", "é", "les", "oi"]}
 
@@ -85,6 +86,16 @@ def test_quality_of_unseen_texts(spark):
     assert [r.score for r in none] == [0.5]
 
 
+def test_fit_is_the_same_with_more_columns_than_rows():
+    """Columns without a value change nothing, but make the system larger than the number of rows."""
+    rng = np.random.default_rng(5)
+    x, n = rng.integers(0, 2, (40, 12)).astype(float), rng.integers(1, 4, 40)
+    y = (x[:, 0] + x[:, 1] * rng.random(40) > 0.7).astype(float)
+    wide = fit_logistic(np.hstack([x, np.zeros((40, 60))]), y, n)
+    assert np.delete(wide, slice(12, 72)) == pytest.approx(fit_logistic(x, y, n), abs=1e-6)
+    assert not wide[12:72].any()
+
+
 def test_toxicity_of_unseen_texts(spark):
     """Invented insults stand for toxic words; three of them in a long text are enough."""
     rng = random.Random(3)
