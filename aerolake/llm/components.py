@@ -14,7 +14,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     ``links`` has long columns ``a`` and ``b``, in any order and repeated at will.  Each round
     turns every node's neighbourhood into a star around its smallest member, first towards
     larger and then towards smaller neighbours; the number of rounds grows with the logarithm
-    of the component size.  Rounds are checkpointed to shared storage.
+    of the component size.  Rounds are checkpointed to shared storage, and so are the centres of the
+    stars: adaptive execution splits the neighbours of a hot node only if it joins plain inputs.
     """
     shared_root(links.sparkSession)
     edges = links.filter("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct().checkpoint()
@@ -31,11 +32,11 @@ def _state(edges: DataFrame) -> tuple:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-    centre = both.groupBy("u").agg(F.least("u", F.min("v")).alias("m"))
+    centre = both.groupBy("u").agg(F.least("u", F.min("v")).alias("m")).checkpoint()
     return both.join(centre, "u").filter("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
-    centre = edges.groupBy("u").agg(F.min("v").alias("m"))
+    centre = edges.groupBy("u").agg(F.min("v").alias("m")).checkpoint()
     moved = edges.join(centre, "u").filter("v > m").select(F.col("v").alias("u"), F.col("m").alias("v"))
     return moved.unionByName(centre.withColumnRenamed("m", "v")).distinct()

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from aerolake.llm.components import connected_components
+from aerolake.llm.components import _large_star, connected_components
 from aerolake.llm.simhash import fingerprint, linked_fingerprints, near_duplicates
 from corpus_pipeline import keep_one_of_each_group
 
@@ -46,6 +46,28 @@ def test_components_of_paths_stars_and_loops(spark):
     assert connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
 
 
+def test_neighbours_of_a_hot_node_are_spread_over_tasks(spark):
+    """One node has a third of all links."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k", "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5", "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    links = spark.range(1, 200_001, numPartitions=8).select((F.col("id") + 1_000_000).alias("u"), F.when(F.col("id") % 3 == 0, 5).otherwise(F.col("id")).alias("v"))
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        starred = _large_star(links.checkpoint())
+        found = {r.u: r.v for r in starred.collect()}
+        plan = starred._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+    assert len(found) == 200_000 and all(v == (5 if u % 3 == 1_000_000 % 3 else u - 1_000_000) for u, v in found.items())
+    assert "skew=true" in plan
+
+
 @pytest.mark.parametrize("dense", [False, True])
 def test_links_join_what_brute_force_joins(spark, tmp_path, dense):
     """Made-up fingerprints: chains around a few centres, or one dense family among random ones."""
