@@ -7,6 +7,7 @@ local search; what its emptiest sequences hold is packed once more across all gr
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterator
 from functools import partial
 from itertools import combinations
@@ -163,21 +164,29 @@ def _search(sizes: list[int], bins: list[list[int]], capacity: int) -> list[list
             return [b for b in bins if b]
 
 
-def _some(items: list[int]) -> Iterator[tuple[int, ...]]:
-    """One or two items; of a bin with very many, pairs come from its largest and smallest."""
-    yield from ((i,) for i in items)
-    yield from combinations(items if len(items) <= 12 else items[:6] + items[-6:], 2)
+def _sums(sizes: list[int], items: list[int]) -> dict[int, tuple[int, ...]]:
+    """One or two of the items for every total that they can have.
+
+    Items of equal size are alike, so two of each are enough, and a bin has few different sizes.
+    """
+    alike: dict[int, list[int]] = {}
+    for i in items:
+        if len(same := alike.setdefault(sizes[i], [])) < 2:
+            same.append(i)
+    some = [i for same in alike.values() for i in same]
+    return {sizes[i] + sizes[j]: (i, j) for i, j in combinations(some, 2)} | {sizes[i]: (i,) for i in some}
 
 
 def _exchange(sizes: list[int], donor: list[int], other: list[int], gap: int) -> tuple[tuple[int, ...], tuple[int, ...], int]:
     """The exchange that fills most of the gap: what the donor gives, what it takes, and the gain."""
     best: tuple[tuple[int, ...], tuple[int, ...], int] = (), (), 0
-    back = [((), 0)] + [(t, sum(sizes[i] for i in t)) for t in _some(other)]
-    for given in _some(donor):
-        out = sum(sizes[i] for i in given)
-        for taken, size in back:
-            if best[2] < out - size <= gap:
-                best = given, taken, out - size
-                if best[2] == gap:
-                    return best
+    back = {0: ()} | _sums(sizes, other)
+    totals = sorted(back)
+    for out, given in _sums(sizes, donor).items():
+        # The least that has to come back for the rest to fit.
+        size = totals[at] if (at := bisect_left(totals, out - gap)) < len(totals) else out
+        if out - size > best[2]:
+            best = given, back[size], out - size
+            if best[2] == gap:
+                break
     return best

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import random
 from collections import defaultdict
+from itertools import combinations
 
 import numpy as np
 from tokenizers import Tokenizer
 
 from aerolake.llm.encoding import default_tokenizer
-from aerolake.llm.packing import pack, place_pieces, store_pieces
+from aerolake.llm.packing import _exchange, pack, place_pieces, store_pieces
 from aerolake.llm.sharding import deal_into_shards, least_loaded
 
 
@@ -27,6 +28,46 @@ def test_local_search_beats_best_fit():
     assert len(pack([6, 5, 5, 4, 4, 3, 3], 10)) == 3
 
 
+def _fewest(sizes, capacity):
+    """Fewest bins, by trying every bin for every item."""
+    best = len(sizes)
+
+    def place(k, free):
+        nonlocal best
+        if len(free) >= best:
+            return
+        if k == len(sizes):
+            best = len(free)
+            return
+        for b in {room: b for b, room in enumerate(free) if room >= sizes[k]}.values():
+            place(k + 1, free[:b] + [free[b] - sizes[k]] + free[b + 1 :])
+        place(k + 1, [*free, capacity - sizes[k]])
+
+    place(0, [])
+    return best
+
+
+def test_few_items_need_hardly_more_than_the_fewest_bins():
+    rng = random.Random(6)
+    more = []
+    for _ in range(150):
+        sizes = sorted((rng.randint(1, 12) for _ in range(rng.randint(1, 10))), reverse=True)
+        more.append(len(pack(sizes, 15)) - _fewest(sizes, 15))
+    assert max(more) <= 1 and sum(more) <= 3
+
+
+def test_exchanges_reach_every_total_of_two_items():
+    """Against all exchanges, in bins with more items than a search of the largest and smallest would see."""
+    rng = random.Random(9)
+    for _ in range(200):
+        sizes = [rng.randint(1, 40) for _ in range(40)]
+        donor, other, gap = list(range(rng.randint(1, 20))), list(range(20, rng.randint(21, 40))), rng.randint(1, 30)
+        totals = [{sum(sizes[i] for i in c) for n in (1, 2) for c in combinations(b, n)} for b in (donor, other)]
+        expected = max((out - back for out in totals[0] for back in totals[1] | {0} if out - back <= gap), default=0)
+        given, taken, gain = _exchange(sizes, donor, other, gap)
+        assert gain == max(0, expected) == sum(sizes[i] for i in given) - sum(sizes[i] for i in taken)
+
+
 def test_sequences_give_back_every_document(spark, tmp_path):
     rows = [(i, "some words " * (i % 37)) for i in range(300)] + [(None, "no id"), (500, None), (3, "twice"), (501, "long text " * 400)]
     path = default_tokenizer("word_bpe_49k.json")
