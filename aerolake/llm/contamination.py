@@ -1,29 +1,37 @@
 """Passages of a benchmark that occur in training texts.
 
-All benchmark items, as lower-cased words, go into one generalised suffix automaton.  A text
+Benchmark items, as lower-cased words, go into a generalised suffix automaton.  A text
 is streamed through it word by word; the automaton's state says how many of the last words
 form a passage of some item.  As soon as that length reaches the window, the last words are an
 occurrence.  The automaton's size follows the benchmark alone, never the corpus.
+
+A large benchmark becomes several automata of bounded size.  They are built and used one after
+the other, so neither the driver nor a task ever holds the whole benchmark.
 """
 
 from __future__ import annotations
 
+import pickle
 import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
-from itertools import groupby
+from functools import lru_cache
+from uuid import uuid4
 
 import pandas as pd
 import pyarrow as pa
-from pyspark import Broadcast
+from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aerolake.llm.storage import make_folder, open_for_writing
+from aerolake.sinks.paths import fresh_dir
+
 WINDOW_WORDS = 13
 #: A document is contaminated if at least one word in so many is part of a benchmark passage.
 COVERAGE_ONE_IN = 20
-#: Words of benchmark items in one automaton; a larger benchmark is scanned for part by part.
-AUTOMATON_WORDS = 2_000_000
+#: Words of benchmark items in one automaton, which takes about 650 bytes for each.
+AUTOMATON_WORDS = 250_000
 
 #: Lower-cases ASCII letters and turns every other ASCII character but digits into a space.
 #: All bytes of other characters stay, so they are parts of words.
@@ -161,11 +169,11 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WO
     One row for each row of ``docs``.  Null and empty texts have no words; null and repeated
     benchmark items are allowed, and an empty benchmark finds nothing.
     """
-    shared = _shared_automata(benchmark, window)
+    automata = share_automata(benchmark, window)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [search(shared.value, t) for t in batch.column("text").to_pylist()]
+            rows = search(automata, batch.column("text").to_pylist())
             spans = [[{"first": a, "after": b} for a, b in found] for _, found, _ in rows]
             span = pa.list_(pa.struct([("first", pa.int64()), ("after", pa.int64())]))
             yield pa.RecordBatch.from_arrays(
@@ -187,54 +195,91 @@ def without_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW
     They are cut from documents in which they cover one word in ``COVERAGE_ONE_IN`` or more; other
     texts, null ones included, stay as they are.
     """
-    shared = _shared_automata(benchmark, window)
+    automata = share_automata(benchmark, window)
 
     def clean(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for some in texts:
-            yield pd.Series([cut_passages(shared.value, t) for t in some], dtype=object)
+            yield pd.Series(cut_passages(automata, some.tolist()), dtype=object)
 
     # Otherwise a filter on the column would run the search a second time.
     return F.pandas_udf(clean, "string").asNondeterministic()("text")
 
 
-def search(automata: list[PassageAutomaton], text: bytes | None) -> tuple[int, list[tuple[int, int]], list[str]]:
-    """Number of words, merged spans and sorted items of one text."""
-    found = words(text or b"")
-    hits = [hit for automaton in automata for hit in automaton.occurrences(found)]
-    return len(found), merged((a, b) for a, b, _ in hits), sorted(set().union(*(names for _, _, names in hits)))
+def search(automata: Iterable[PassageAutomaton], texts: list[bytes | None]) -> list[tuple[int, list[tuple[int, int]], list[str]]]:
+    """Number of words, merged spans and sorted items of every text."""
+    sizes, spans, items = [0] * len(texts), [[] for _ in texts], [set() for _ in texts]
+    for automaton in automata:
+        for k, text in enumerate(texts):
+            found = words(text or b"")
+            sizes[k] = len(found)
+            if hits := list(automaton.occurrences(found)):
+                spans[k] = merged([*spans[k], *((a, b) for a, b, _ in hits)])
+                items[k].update(*(names for _, _, names in hits))
+    return list(zip(sizes, spans, map(sorted, items)))
 
 
 def contaminated(n_words: int, spans: list[tuple[int, int]]) -> bool:
     return bool(spans) and COVERAGE_ONE_IN * sum(b - a for a, b in spans) >= n_words
 
 
-def cut_passages(automata: list[PassageAutomaton], text: str | None) -> str | None:
+def cut_passages(automata: Iterable[PassageAutomaton], texts: list[str | None]) -> list[str | None]:
     """Each cut leaves a line break.  Words that a cut brings together are searched again."""
-    while text:
-        whole = text.encode()
-        n, spans, _ = search(automata, whole)
-        if not contaminated(n, spans):
-            break
-        places, kept, at = [m.span() for m in _WORD.finditer(whole)], [], 0
-        for a, b in spans:
-            kept.append(whole[at : places[a][0]])
-            at = places[b - 1][1]
-        text = b"\n".join([*kept, whole[at:]]).decode()
-    return text
-
-
-def _shared_automata(benchmark: DataFrame, window: int) -> Broadcast[list[PassageAutomaton]]:
-    listed = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("binary")).filter("text is not null").distinct()
-    automata = _automata(((r.item_id or "", words(bytes(r.text))) for r in listed.toLocalIterator()), window)
-    return benchmark.sparkSession.sparkContext.broadcast(automata)
+    texts, left = list(texts), [k for k, t in enumerate(texts) if t]
+    while left:
+        whole, again = [texts[k].encode() for k in left], []
+        for k, text, (n, spans, _) in zip(left, whole, search(automata, whole)):
+            if not contaminated(n, spans):
+                continue
+            places, kept, at = [m.span() for m in _WORD.finditer(text)], [], 0
+            for a, b in spans:
+                kept.append(text[at : places[a][0]])
+                at = places[b - 1][1]
+            texts[k] = b"\n".join([*kept, text[at:]]).decode()
+            again.append(k)
+        left = again
+    return texts
+
 
+@dataclass
+class SharedAutomata:
+    """Automata in files that Spark brings to every executor; iteration loads one at a time."""
+
+    names: list[str]
+
+    def __iter__(self) -> Iterator[PassageAutomaton]:
+        return map(_load, self.names)
 
-def _automata(items: Iterable[tuple[str, list[bytes]]], window: int) -> list[PassageAutomaton]:
-    total = 0
 
-    def part(item: tuple[str, list[bytes]]) -> int:
-        nonlocal total
-        total += len(item[1])
-        return total // AUTOMATON_WORDS
+@lru_cache(maxsize=1)
+def _load(name: str) -> PassageAutomaton:
+    with open(SparkFiles.get(name), "rb") as f:
+        return pickle.load(f)
 
-    return [PassageAutomaton.of(group, window) for _, group in groupby(items, part)]
+
+def share_automata(benchmark: DataFrame, window: int = WINDOW_WORDS, most_words: int = AUTOMATON_WORDS) -> SharedAutomata:
+    """Automata over all items of ``benchmark`` (``item_id``, ``text``); at least one, which may be empty."""
+    spark = benchmark.sparkSession
+    listed = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("binary")).filter("text is not null").distinct()
+    folder, names = fresh_dir(spark, "passages"), []
+    make_folder(folder)
+    for part in in_parts(((r.item_id or "", words(bytes(r.text))) for r in listed.toLocalIterator()), window, most_words):
+        names.append(f"passages-{uuid4().hex}")
+        with open_for_writing(f"{folder}/{names[-1]}") as f:
+            pickle.dump(PassageAutomaton.of(part, window), f)
+        spark.sparkContext.addFile(f"{folder}/{names[-1]}")
+    return SharedAutomata(names)
+
+
+def in_parts(items: Iterable[tuple[str, list[bytes]]], window: int, most_words: int) -> Iterator[list[tuple[str, list[bytes]]]]:
+    """Items in lists of at most ``most_words`` words and a window.  Longer items are cut into pieces that overlap, so that
+    every window is whole in one of them."""
+    part, held = [], 0
+    for name, item in items:
+        for at in range(0, max(1, len(item) - window + 1), most_words):
+            piece = item[at : at + most_words + window - 1]
+            if part and held + len(piece) > most_words:
+                yield part
+                part, held = [], 0
+            part.append((name, piece))
+            held += len(piece)
+    yield part

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import random
 
-from aerolake.llm.contamination import PassageAutomaton, find_passages, merged, words
+import pytest
+
+from aerolake.llm.contamination import PassageAutomaton, cut_passages, find_passages, in_parts, merged, search, share_automata, words
 
 
 def _search(text, items, window):
@@ -29,6 +31,30 @@ def test_random_texts_over_few_words():
         assert (merged((a, b) for a, b, _ in hits), set().union(*(n for _, _, n in hits))) == _search(text, items, window)
 
 
+@pytest.mark.parametrize("most_words", [1, 4, 9])
+def test_parts_find_what_one_automaton_finds(most_words):
+    rng = random.Random(most_words)
+    for _ in range(100):
+        window = rng.randint(1, 4)
+        items = [(str(i), [b"%d" % rng.randint(0, 2) for _ in range(rng.randint(0, 12))]) for i in range(rng.randint(0, 5))]
+        parts = list(in_parts(items, window, most_words))
+        assert all(sum(len(w) for _, w in part) <= most_words + window - 1 for part in parts)
+        texts = [b" ".join(b"%d" % rng.randint(0, 3) for _ in range(rng.randint(0, 40))) for _ in range(5)] + [None, b""]
+        whole, several = [PassageAutomaton.of(items, window)], [PassageAutomaton.of(part, window) for part in parts]
+        assert search(several, texts) == search(whole, texts)
+        plain = [t and t.decode() for t in texts]
+        assert cut_passages(several, plain) == cut_passages(whole, plain)
+
+
+def test_tasks_load_the_parts_of_a_benchmark(spark):
+    bench = spark.createDataFrame([(i, " ".join(f"w{i}x{k}" for k in range(40))) for i in range(6)], "item_id int, text string")
+    shared = share_automata(bench, most_words=50)
+    assert len(shared.names) == 6
+    texts = [b" ".join(b"w%dx%d" % (i, k) for k in range(i, i + 20)) for i in range(7)]
+    found = spark.sparkContext.parallelize(texts, 3).mapPartitions(lambda some: search(shared, list(some))).collect()
+    assert [items for _, _, items in found] == [[str(i)] for i in range(6)] + [[]]
+
+
 def test_words_fold_ascii_letters_only():
     assert words("The É-x9 ÀB,c_d".encode()) == [w.encode() for w in ("the", "É", "x9", "Àb", "c", "d")]
 
