@@ -5,7 +5,8 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import functions as F
 
-from aerolake.llm.nearest import nearest_vectors
+from aerolake.llm import nearest
+from aerolake.llm.nearest import Cells, nearest_vectors
 
 
 def _exact(rows, query, k):
@@ -47,3 +48,35 @@ def test_repeated_ids_are_one_vector(spark):
         got = [r for r in found if r.query_id == query]
         assert [r.rank for r in got] == list(range(1, 11))
         assert [r.vec_id for r in got] == _exact([*rows, (70, [(9.0 if sum(rows[query][1]) > 0 else 8.0)] * 8)], query, 10)
+
+
+def test_split_lists_and_blocks_of_queries_lose_nothing(spark, monkeypatch):
+    """With every list searched, next to nothing is missed, whatever the cells hold."""
+    monkeypatch.setattr(nearest, "WANTED_RECALL", 1.0)
+    monkeypatch.setattr(nearest, "LIST_VECTORS", 100)
+    monkeypatch.setattr(nearest, "CELL_VALUES", 8 * 70)
+    rng = np.random.default_rng(4)
+    rows = [(i, (rng.standard_normal(8) * 0.2 + (i % 3 > 0)).tolist()) for i in range(900)]
+    found = nearest_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>"), F.col("vec_id") % 6 == 0, 5)
+    got = {}
+    for r in sorted(found.collect(), key=lambda r: (r.query_id, r.rank)):
+        got.setdefault(r.query_id, []).append(r.vec_id)
+    assert len(got) == 150
+    assert np.mean([len(set(v) & set(_exact(rows, q, 5))) / 5 for q, v in got.items()]) >= 0.99
+
+
+def test_a_query_travels_once_to_each_cell():
+    counts = np.array([10, 20, 250, 30, 0, 90, 15])
+    cells = Cells(counts, 100)
+    lists = np.repeat(np.arange(7), counts)
+    cell = cells.of_vectors(lists, np.arange(len(lists)) * 20)
+    assert np.bincount(cell).max() < 200 and len(set(cell[lists == 2])) == 3
+    assert not set(cell[lists == 2]) & set(cell[lists != 2])
+
+    near = np.array([[2, 0, 1, 3], [5, 6, 4, 0]])
+    query, of, starts, there = cells.of_queries(near)
+    assert len(set(zip(query, of))) == len(query)
+    held = {(q, c): set(part) for q, c, part in zip(query, of, np.split(there, starts[1:]))}
+    for q, wanted in enumerate(near):
+        for one in wanted:
+            assert all(one in held[q, c] for c in set(cell[lists == one]))
