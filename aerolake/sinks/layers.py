@@ -103,10 +103,14 @@ def create_table(spark: SparkSession, path: str, schema: T.StructType) -> None:
 def replace_named_table(df: DataFrame, name: str, schema: T.StructType, path: str) -> DataFrame:
     """Replace all rows of the catalog table ``name`` by those of ``df``, columns by name.
 
-    The table is created at ``path`` with the declared columns if the catalog has none of that name.
+    The table is created at ``path`` with the declared columns if the catalog has none of that name.  One
+    that lies elsewhere moves to ``path``; the files that it leaves behind stay as they are.
     """
     spark = df.sparkSession
-    if not spark.catalog.tableExists(name):
+    if spark.catalog.tableExists(name):
+        location = path.replace("\\", "\\\\").replace("'", "\\'")
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
+    else:
         spark.catalog.createTable(name, path=path, source="parquet", schema=schema)
     df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]).write.insertInto(name, overwrite=True)
     return spark.table(name)

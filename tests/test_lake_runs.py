@@ -11,7 +11,7 @@ from aerolake import specs
 from aerolake.plans.bronze import PagesNotRecovered, ingest_checkins, ingest_tickets, ingest_weather
 from aerolake.plans.lake import Lake, current_marks, read_bronze, read_control
 from aerolake.plans.layers import build_silver, publish_gold
-from aerolake.sinks.layers import publish
+from aerolake.sinks.layers import publish, replace_named_table
 from aerolake.sources.tickets import TableTicketSource
 from tests.lakefixtures import (
     GOLDEN_CHECKINS,
@@ -197,3 +197,17 @@ def test_weather_join_emits_max_one_or_matches(spark, golden_lake):
     per_flight = {r["flight_id"]: r["n"] for r in silver.groupBy("flight_id").agg(F.count(F.lit(1)).alias("n")).collect()}
     # two reconciled rows x two reports; F2: two rows x one report; F3, F4, NULL: one row each
     assert per_flight == {"F1": 4, "F2": 2, "F3": 1, "F4": 1, None: 1}
+
+
+def test_named_table_follows_the_lake_that_fills_it(spark, tmp_path):
+    first, second = f"{tmp_path}/first", f"{tmp_path}/second lake's"
+    schema = spark.range(0).withColumn("day", F.lit("")).schema
+    try:
+        replace_named_table(spark.range(3).withColumn("day", F.lit("a")), "moved_table", schema, first)
+        for rows in (5, 2):
+            table = replace_named_table(spark.range(rows).select(F.lit("b").alias("day"), "id"), "moved_table", schema, second)
+            assert sorted(map(tuple, table.collect())) == [(i, "b") for i in range(rows)]
+        assert spark.read.parquet(first).count() == 3
+        assert spark.read.parquet(second).count() == 2
+    finally:
+        spark.sql("DROP TABLE IF EXISTS moved_table")
