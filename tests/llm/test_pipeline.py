@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from collections import defaultdict
+from hashlib import sha256
 from zlib import crc32
 
 import numpy as np
@@ -11,6 +14,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from aerolake.llm import jobs
 from aerolake.llm.encoding import default_tokenizer
+from aerolake.llm.simhash import fingerprint
 from tests.conftest import data_dir
 
 
@@ -87,6 +91,76 @@ def test_token_checksums_come_from_the_library_ids(spark):
             assert crc32(ids.tobytes()) == r.ids_crc32
 
 
-def test_contamination_rule(spark):
-    for r in jobs.benchmark_contamination(spark, data_dir("sf0.001")).collect():
-        assert r.contaminated == (r.n_hit > 0 and 20 * r.n_hit >= r.n_words) and (r.n_items > 0) == (r.n_hit > 0)
+def ascii_lower(text: str | None) -> str:
+    return re.sub("[A-Z]+", lambda m: m[0].lower(), text or "")
+
+
+@pytest.mark.parametrize("name", ["sf0.001", "odd"])
+def test_contamination_equals_a_search_for_every_window(spark, name):
+    folder = data_dir(name)
+
+    def words(text):
+        return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", ascii_lower(text))
+
+    windows = defaultdict(set)
+    for r in spark.read.parquet(f"{folder}/benchmark.parquet").collect():
+        item = words(r.text)
+        for at in range(max(1, len(item) - 12) if item else 0):
+            windows[tuple(item[at : at + 13])].add(str(r.item_id))
+    expected = []
+    for r in spark.read.parquet(f"{folder}/documents.parquet").collect():
+        text, hit, items = words(r.text), set(), set()
+        for size in {len(w) for w in windows}:
+            for at in range(len(text) - size + 1):
+                if found := windows.get(tuple(text[at : at + size])):
+                    hit.update(range(at, at + size))
+                    items |= found
+        digest = sha256(",".join(sorted(items)).encode()).hexdigest()
+        expected.append((r.doc_id, len(text), len(hit), len(items), digest, bool(hit) and 20 * len(hit) >= len(text)))
+    got = jobs.benchmark_contamination(spark, folder).select("doc_id", "n_words", "n_hit", "n_items", "items_sha256", "contaminated")
+    assert sorted(map(tuple, got.collect())) == sorted(expected)
+
+
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_near_duplicate_groups_equal_all_comparisons(spark, name):
+    folder = data_dir(name)
+    docs = spark.read.parquet(f"{folder}/documents.parquet").collect()
+    prints = np.array([fingerprint((r.text or "").encode()) for r in docs], np.uint64)
+    linked = np.bitwise_count(prints[:, None] ^ prints) <= 3
+    ids = np.array([r.doc_id for r in docs])
+    smallest = ids.copy()
+    while (reached := np.where(linked, smallest, ids.max()).min(axis=1)).tolist() != smallest.tolist():
+        smallest = reached
+    expected = sorted((i, f"{p:016x}", c) for i, p, c in zip(ids.tolist(), prints.tolist(), smallest.tolist()))
+    assert sorted(map(tuple, jobs.near_duplicate_groups(spark, folder).collect())) == expected
+
+
+def test_shards_hold_every_document_once(spark):
+    folder = data_dir("odd")
+    texts = [(r.doc_id, (r.text or "").encode()) for r in spark.read.parquet(f"{folder}/documents.parquet").collect()]
+    got = jobs.balanced_shards(spark, folder).collect()
+    assert sorted((r.doc_id, r.size, r.text_crc32) for r in got) == sorted((i, len(t) + 1, crc32(t)) for i, t in texts)
+    slots, homes = defaultdict(list), defaultdict(set)
+    for r in got:
+        slots[r.shard].append(r.slot)
+        homes[r.size, r.text_crc32].add(r.shard)
+        assert r.law == "bytes" and r.grown_shard is None
+    assert set(slots) <= set(range(16)) and all(sorted(s) == list(range(len(s))) for s in slots.values())
+    assert all(len(h) == 1 for h in homes.values())
+
+
+def test_nearest_embeddings_score_the_original_vectors(spark):
+    folder = data_dir("sf0.01")
+    rows = spark.read.parquet(f"{folder}/embeddings.parquet").collect()
+    vectors = {r.vec_id: np.array(r.embedding, float) for r in rows if r.embedding and None not in r.embedding and any(r.embedding)}
+    found = defaultdict(list)
+    for r in sorted(jobs.nearest_embeddings(spark, folder).collect(), key=lambda r: (r.query_id, r.rank)):
+        found[r.query_id].append(r)
+        assert r.score == pytest.approx(float(vectors[r.query_id] @ vectors[r.vec_id]), rel=1e-12, abs=1e-12)
+    assert set(found) == {i for i in vectors if i % 20 == 0}
+    hits = []
+    for query, got in found.items():
+        best = sorted((i for i in vectors if i != query), key=lambda i: (-(vectors[query] @ vectors[i]), i))[:20]
+        assert [r.rank for r in got] == list(range(1, 21)) and got == sorted(got, key=lambda r: (-r.score, r.vec_id))
+        hits.append(len(set(best) & {r.vec_id for r in got}) / 20)
+    assert np.mean(hits) >= 0.9
