@@ -21,6 +21,8 @@ from aerolake.sinks.layers import BATCH_COLUMN
 
 #: Touched passengers and flights are broadcast up to this number and joined by a shuffle beyond it.
 MOST_BROADCAST_KEYS = 500_000
+#: Stored rows for each task that compares silver before and after a refresh.
+ROWS_PER_TASK = 500_000
 
 
 def _tables(lake: Lake) -> tuple[GenerationTable, GenerationTable, str]:
@@ -101,5 +103,9 @@ def refresh_silver(spark: SparkSession, lake: Lake) -> DataFrame:
     )
     gone = of_passengers.unionAll(_only(others, "flight_id", flights)).select("*", F.lit(1).alias("_before"), F.lit(0).alias("_after"))
     came = silver.read(spark, now, keep_generation=True).filter(F.col(GENERATION) == now).drop(GENERATION)
-    counted = gone.unionAll(came.select("*", F.lit(0), F.lit(1))).groupBy(specs.SILVER.fieldNames())
+    # Hardly any two rows are equal, so they are dealt out first instead of being counted in memory twice.  The number
+    # of parts follows the table, so that a task's memory does not.
+    parts = silver.stored_rows(spark) // ROWS_PER_TASK + 1
+    both = gone.unionAll(came.select("*", F.lit(0), F.lit(1))).repartition(parts, *specs.SILVER.fieldNames())
+    counted = both.groupBy(specs.SILVER.fieldNames())
     return counted.agg(F.sum("_before").alias("copies_before"), F.sum("_after").alias("copies_after")).filter("copies_before <> copies_after")

@@ -48,6 +48,10 @@ class GenerationTable:
                 rows = rows.join(since, F.col(column) == F.col("_key"), "left").filter(F.coalesce("_since", F.lit(0)) <= F.col(GENERATION)).drop("_key", "_since")
         return rows if keep_generation else rows.drop(GENERATION)
 
+    def stored_rows(self, spark: SparkSession) -> int:
+        """Number of rows in the files of all generations, replaced ones included."""
+        return self._stored(spark, "rows", self.schema).count()
+
     def _stored(self, spark: SparkSession, name: str, schema: T.StructType) -> DataFrame:
         return spark.read.schema(T.StructType([*schema.fields, T.StructField(GENERATION, T.IntegerType())])).parquet(f"{self.path}/{name}")
 

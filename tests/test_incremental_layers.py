@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from aerolake import jobs, specs
 from aerolake import reference_sql as ref
 from aerolake.operators.asof import join_latest
+from aerolake.plans import refresh
 from aerolake.plans.bookings import read_ticket_history, update_ticket_history
 from aerolake.plans.bronze import ingest_checkins, ingest_tickets, ingest_weather
 from aerolake.plans.filelog import read_file_log, rows_by_run, take_new_files
@@ -149,3 +151,15 @@ def test_a_further_day_leaves_the_other_sketches_alone(spark):
     before = files()
     publish = publish_passenger_sketches(spark, lake, dt.date(2024, 1, 2))
     assert len(before) == 3 and len(before & files()) == 2
+
+
+def test_parts_of_a_refresh_follow_the_stored_rows(spark, monkeypatch):
+    monkeypatch.setattr(refresh, "ROWS_PER_TASK", 1)
+    lake, changes = Lake.fresh(spark, "parts"), None
+    for lines, tickets, pages in random_feeds(spark, 1)[:2]:
+        ingest_checkins(spark, lines, lake)
+        ingest_tickets(spark, tickets, lake)
+        ingest_weather(spark, pages, lake)
+        changes = start_silver(spark, lake) if changes is None else refresh_silver(spark, lake)
+    stored = spark.read.parquet(f"{lake.root}/silver/refreshed/passengers/rows").count()
+    assert re.search(rf"RepartitionByExpression .*\], {stored + 1}\n", changes._jdf.queryExecution().analyzed().toString())
