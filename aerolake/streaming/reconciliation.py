@@ -22,7 +22,13 @@ _ARRIVED = T.StructField("arrived_at", T.TimestampType())
 ARRIVING_CHECKINS = T.StructType([*specs.BRONZE_CHECKINS.fields, _ARRIVED])
 ARRIVING_TICKETS = T.StructType([*specs.TICKETS.fields, _ARRIVED])
 PAIRS = T.StructType([*specs.RECONCILED.fields, T.StructField("complete_at", T.TimestampType())])
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_STATE_STORE = "spark.sql.streaming.stateStore"
+#: The state only grows, so a commit stores its changes and not the whole state, and no write looks up whether it adds a row.
+_STATE_SETTINGS = {
+    f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def _sides(checkins: DataFrame, tickets: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -38,7 +44,8 @@ def run_reconciliation(spark: SparkSession, checkins: str, tickets: str, pairs:
 
     A restart goes on from the checkpoint: no pair is missed or written twice.
     """
-    spark.conf.set(_STATE_STORE, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    for setting, value in _STATE_SETTINGS.items():
+        spark.conf.set(setting, value)
     left, right = _sides(
         spark.readStream.schema(ARRIVING_CHECKINS).parquet(checkins), spark.readStream.schema(ARRIVING_TICKETS).parquet(tickets)
     )

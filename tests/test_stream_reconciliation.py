@@ -28,3 +28,12 @@ def test_pairs_appear_once_whichever_side_comes_first(spark, tmp_path, seed):
         assert got.filter("complete_at IS NULL").count() == 0
         expected = reconcile(spark.read.parquet(checkins), spark.read.parquet(tickets))
         assert Counter(map(tuple, got.drop("complete_at").collect())) == Counter(map(tuple, expected.collect()))
+
+
+def test_a_commit_stores_what_changed_in_the_state(spark, tmp_path):
+    checkins, tickets, pairs, checkpoint = (str(tmp_path / name) for name in ("checkins", "tickets", "pairs", "checkpoint"))
+    now = ts("2024-01-01 00:00:00")
+    spark.createDataFrame([("f", 1, "1", "N", "F", "A", "B", now, now)], ARRIVING_CHECKINS).write.parquet(checkins)
+    spark.createDataFrame([(1, "T", None, None, now, now)], ARRIVING_TICKETS).write.parquet(tickets)
+    run_reconciliation(spark, checkins, tickets, pairs, checkpoint)
+    assert list((tmp_path / "checkpoint" / "state").rglob("*.changelog"))
