@@ -21,7 +21,10 @@ _ZONE = r"(?:Z|[+-]\d{2}:\d{2})"
 # The whole accepted grammar: date, optional clock (HH:MM[:SS[.fraction]]), optional zone.
 INSTANT_PATTERN = rf"{_DATE}(?:[ T]\d{{2}}:\d{{2}}(?::\d{{2}}(?:\.\d+)?)?)?{_ZONE}?"
 
-# Rewrites applied in order; each one reads the previous result once, so the input
+# The usual form lacks only its zone.
+_USUAL = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(?:\.\d+)?\z"
+
+# Rewrites of all other texts, applied in order; each one reads the previous result once, so the input
 # expression (often itself a parse of a CSV line) appears once in the plan.
 _REWRITES = (
     # text outside the grammar becomes unreadable
@@ -38,10 +41,10 @@ _REWRITES = (
 def parse_instant(text: Column | str) -> Column:
     """Parse ``text`` under the time rule into a ``TIMESTAMP`` (UTC instant) or null."""
     c = F.col(text) if isinstance(text, str) else text
-    s = F.trim(c)
+    usual = s = F.trim(c)
     for pattern, replacement in _REWRITES:
         s = F.regexp_replace(s, pattern, replacement)
-    return s.try_cast("timestamp")
+    return F.when(usual.rlike(_USUAL), F.concat(usual, F.lit("Z"))).otherwise(s).try_cast("timestamp")
 
 
 _MICROS_PER_DAY = 86_400_000_000

@@ -55,15 +55,10 @@ def scan_accepted_lines(lines: DataFrame) -> DataFrame:
 
 
 def _fields(lines: DataFrame) -> DataFrame:
-    parsed = lines.filter((F.col("line_no") > 1) & ~is_blank("line")).select(
-        "file_name",
-        "line_no",
-        split_csv_line("line", specs.CHECKIN_FIELDS).alias("f"),
-        *[c for c in lines.columns if c not in ("file_name", "line_no", "line")],
-    )
-    extra = [c for c in parsed.columns if c not in ("file_name", "line_no", "f")]
-    return parsed.select(
-        "file_name", "line_no", *[F.col(f"f.{c}").alias(c) for c in specs.CHECKIN_FIELDS], *extra
+    # A generator splits the line: filters on its columns are not pushed below it, where they would split every line again.
+    others = [c for c in lines.columns if c not in ("file_name", "line_no", "line")]
+    return lines.filter((F.col("line_no") > 1) & ~is_blank("line")).select(
+        "file_name", "line_no", F.inline(F.array(split_csv_line("line", specs.CHECKIN_FIELDS))), *others
     )
 
 
