@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from aerolake import jobs, specs
 from aerolake import reference_sql as ref
+from aerolake.operators import asof
 from aerolake.operators.asof import join_latest
 from aerolake.plans import refresh
 from aerolake.plans.bookings import read_ticket_history, update_ticket_history
@@ -163,3 +164,18 @@ def test_parts_of_a_refresh_follow_the_stored_rows(spark, monkeypatch):
         changes = start_silver(spark, lake) if changes is None else refresh_silver(spark, lake)
     stored = spark.read.parquet(f"{lake.root}/silver/refreshed/passengers/rows").count()
     assert re.search(rf"RepartitionByExpression .*\], {stored + 1}\n", changes._jdf.queryExecution().analyzed().toString())
+
+
+def _as_of(spark):
+    rows = spark.createDataFrame([(k % 3, k * 1000) for k in range(40)], "key int, s long").selectExpr("key", "timestamp_seconds(s) AS t")
+    values = spark.createDataFrame([(k % 4, k * 1700, k) for k in range(20)], "k int, s long, v int").selectExpr("k", "timestamp_seconds(s) AS since", "v")
+    return join_latest(rows, values, ("key", "k"), ("t", "since"), ("v",))
+
+
+def test_only_busy_keys_are_cut_into_bins(spark, monkeypatch):
+    whole = _as_of(spark)
+    monkeypatch.setattr(asof, "BUSY_ROWS", 1)
+    cut = _as_of(spark)
+    windows = [df._jdf.queryExecution().optimizedPlan().toString().count("Window [") for df in (whole, cut)]
+    assert windows == [1, 2]
+    assert Counter(map(tuple, whole.collect())) == Counter(map(tuple, cut.collect()))
