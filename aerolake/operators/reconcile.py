@@ -20,9 +20,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aerolake import specs
 from aerolake.functions.instants import parse_instant
 from aerolake.operators.joins import full_outer_join, stored_keys
 
+#: Weather records are broadcast up to this number (a few hundred MB of memory) and joined by a shuffle beyond it.
+MOST_BROADCAST_REPORTS = 3_000_000
+
 OUTPUT = ("passenger_id", "name", "flight_id", "origin", "destination", "ticket_price", "created_at")
 
 
@@ -128,7 +132,8 @@ def attach_weather(reconciled: DataFrame, weather: DataFrame) -> DataFrame:
     """Silver rows: every row of a *stored* reconciled table with every weather record of
     its flight, safe for hot flights on both sides.
 
-    Matched pairs come from an inner join (adaptive execution can split either side,
+    Up to ``MOST_BROADCAST_REPORTS`` records are broadcast, and the reconciled rows are read
+    once and stay where they are.  Beyond that, matched pairs come from an inner join (adaptive execution can split either side,
     so neither a flight with very many passengers nor one with very many reports
     lands in one task), rows whose flight has no report from an anti join against
     the stored distinct reported flights, and rows without a flight from a scan filter.
@@ -137,7 +142,10 @@ def attach_weather(reconciled: DataFrame, weather: DataFrame) -> DataFrame:
     """
     w = weather.filter(F.col("flight_id").isNotNull()).select(
         F.col("flight_id").alias("_w_flight"), "weather_conditions", "updated_at"
-    )
+    ).checkpoint()
+    if w.count() <= MOST_BROADCAST_REPORTS:
+        same = F.col("flight_id") == F.col("_w_flight")
+        return reconciled.join(F.broadcast(w), same, "left").select(*specs.SILVER.fieldNames())
     flights = stored_keys(w, ["_w_flight"])
     with_flight = reconciled.filter(F.col("flight_id").isNotNull())
     matched = with_flight.join(w, F.col("flight_id") == F.col("_w_flight"), "inner")
