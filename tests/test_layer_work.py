@@ -8,6 +8,7 @@ from aerolake import specs
 from aerolake.operators import reconcile
 from aerolake.operators.watermarks import newer_than
 from aerolake.plans.bronze import checkin_rows
+from aerolake.sinks.layers import overwrite_layer
 from tests.lakefixtures import GOLDEN_CHECKINS, lines_df, ts
 
 
@@ -31,3 +32,8 @@ def test_weather_is_attached_in_one_pass(spark, tmp_path, monkeypatch):
 def test_a_load_splits_every_line_once(spark):
     batch = newer_than(checkin_rows(lines_df(spark, {"a.csv": GOLDEN_CHECKINS})), "created_at", 0)
     assert _plan(batch).count("from_csv") == 1
+
+
+def test_layers_are_stored_compactly(spark, tmp_path):
+    overwrite_layer(spark.range(5), str(tmp_path / "layer"))
+    assert list((tmp_path / "layer").glob("*.zstd.parquet"))
