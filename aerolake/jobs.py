@@ -218,7 +218,8 @@ def weather_api_live_fetch(spark: SparkSession, folder: str) -> DataFrame:
 
     ingest_weather(spark, fetch, lake)
     loaded = read_bronze(spark, lake, specs.SOURCE_API)
-    return loaded.join(fetched[0].select("response_id", "endpoint", "page"), "response_id").select(
+    # Both sides grow with the API, so neither is broadcast.
+    return loaded.join(fetched[0].select("response_id", "endpoint", "page").hint("merge"), "response_id").select(
         "endpoint", "page", "record_no", "flight_id", "weather_conditions", "updated_at", "delay_minutes"
     )
 

@@ -187,7 +187,10 @@ class RecordedWeatherApi:
     def ask(self, spark: SparkSession, requests: list[tuple[str, int]], updated_after: str) -> DataFrame:
         allow_repeated_keys(spark)
         asked = _requests(spark, requests, updated_after)
-        found = self.answers.join(F.broadcast(asked), ["endpoint", "page"], "right")
+        # Only the requests are broadcast: an outer join would have to send the whole table of answers instead.
+        answered = self.answers.join(F.broadcast(asked), ["endpoint", "page"])
+        pages = answered.select("endpoint", "page").distinct()
+        found = answered.unionByName(asked.join(pages, ["endpoint", "page"], "left_anti"), allowMissingColumns=True)
         usable = F.when((F.col("status") == 200) & is_json_array("body"), F.col("attempt"))
         first = F.min(usable).over(Window.partitionBy("endpoint", "page"))
         got = found.withColumn("first", first).filter("attempt IS NULL OR first IS NULL OR attempt <= first")

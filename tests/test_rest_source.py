@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 
 import pytest
 
@@ -131,3 +132,14 @@ def test_a_body_with_nan_is_asked_for_again(spark, tmp_path):
     lake = Lake.fresh(spark, "nan")
     batch = ingest_weather(spark, lambda low, landing: fetch_every_page(spark, http(tmp_path), [BASE], low, landing), lake)
     assert batch.n_rows == 2
+
+
+def test_recorded_answers_are_not_broadcast(spark, tmp_path, capsys):
+    """Only the requests travel to every task, however small the table of answers is.  The answer is made up."""
+    path = str(tmp_path / "answers")
+    _answers(spark, {("a", 1): [(200, "[]")]}).write.parquet(path)
+    asked = RecordedWeatherApi(spark.read.parquet(path)).ask(spark, [("a", 1), ("a", 2)], "2024-01-01")
+    asked.explain("formatted")
+    sent = re.findall(r"BroadcastExchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    assert sent and not any("body" in columns for columns in sent)
+    assert sorted((r.page, r.body) for r in asked.collect()) == [(1, "[]"), (2, "[]")]
